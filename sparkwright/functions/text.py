@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 FOLD_COLLATION = "UNICODE_CI_AI"
 
 
+# Characters trimmed from warehouse values: space, tab, line feed, carriage
+# return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(col: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def fold_key(col: Column | str) -> Column:

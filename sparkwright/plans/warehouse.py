@@ -25,14 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.sales import (
-    REGION_COLUMNS,
     SALES_COLUMNS,
     SALES_DECIMAL,
     WORLD,
     normalize_region,
-    parse_year,
     region_measure,
-    sales_decimal,
 )
 from sparkwright.functions.text import fold_key, strip_ws
 from sparkwright.operators.keys import assign_surrogate_keys
@@ -67,53 +64,66 @@ def load_staging(source: DataFrame, staging_path: str) -> tuple[DataFrame, int]:
     return out, out.count()
 
 
+_TRIMMED = ["name", "genre", "platform", "publisher", "year"] + SALES_COLUMNS
+
+
 def _reject_reason() -> Column:
-    trimmed = {c: strip_ws(c) for c in ["name", "genre", "platform", "publisher", "year"] + SALES_COLUMNS}
+    """First reason that keeps a row out of the warehouse, null if none.
+    Reads the trimmed copies ``_t_<column>`` made by ``classify_staging``."""
+    t = {c: F.col(f"_t_{c}") for c in _TRIMMED}
     missing = None
     for c in ["name", "genre", "platform", "publisher"]:
-        cond = F.col(c).isNull() | (trimmed[c] == "")
+        cond = t[c].isNull() | (t[c] == "")
         missing = cond if missing is None else missing | cond
-    year = trimmed["year"]
-    bad_year = F.coalesce(~(year.rlike(r"^[0-9]{4}$") | (year == "N/A")), F.lit(True))
+    bad_year = F.coalesce(~(t["year"].rlike(r"^[0-9]{4}$") | (t["year"] == "N/A")), F.lit(True))
     bad_sales = F.lit(False)
     for c in SALES_COLUMNS:
-        t = trimmed[c]
-        bad_sales = bad_sales | F.coalesce((t != "") & ~t.rlike(_DECIMAL_TEXT), F.lit(False))
+        bad_sales = bad_sales | F.coalesce((t[c] != "") & ~t[c].rlike(_DECIMAL_TEXT), F.lit(False))
     too_long = F.lit(False)
     for c, limit in MAX_LENGTH.items():
-        too_long = too_long | (F.char_length(trimmed[c]) > limit)
+        too_long = too_long | (F.char_length(t[c]) > limit)
     return (F.when(missing, "missing_key").when(bad_year, "bad_year")
             .when(bad_sales, "bad_sales").when(too_long, "too_long"))
 
 
 def classify_staging(staging: DataFrame) -> DataFrame:
-    """Distinct staging rows (copies share a ranking) with a ``reason`` column,
-    null for rows the warehouse accepts."""
-    return staging.dropDuplicates(["ranking"]).withColumn("reason", _reject_reason())
+    """Distinct staging rows (copies share a ranking), each with ``reason``
+    (null for rows the warehouse accepts) and its typed values: trimmed
+    names, year as a date, sales as decimals and their recomputed total."""
+    distinct = staging.dropDuplicates(["ranking"])
+    trimmed = distinct.select("*", *[strip_ws(c).alias(f"_t_{c}") for c in _TRIMMED])
+    sales = {c: F.when(F.col(f"_t_{c}") != "", F.col(f"_t_{c}").try_cast(SALES_DECIMAL)) for c in SALES_COLUMNS}
+    world = None
+    for c in SALES_COLUMNS:
+        world = sales[c] if world is None else world + sales[c]
+    year = F.col("_t_year")
+    return trimmed.select(
+        "ranking", F.col("name").alias("raw_name"), _reject_reason().alias("reason"),
+        F.col("_t_name").alias("name"), F.col("_t_platform").alias("platform"), F.col("_t_genre").alias("genre"),
+        F.col("_t_publisher").alias("publisher"),
+        F.when(year.rlike(r"^[0-9]{4}$"), F.make_date(year.cast("int"), F.lit(1), F.lit(1))).alias("year"),
+        *[sales[c].alias(c) for c in SALES_COLUMNS], world.cast(SALES_DECIMAL).alias("world_sales"))
+
+
+TYPED_COLUMNS = ["ranking", "name", "platform", "genre", "publisher", "year"] + SALES_COLUMNS + ["world_sales"]
 
 
 def quarantine(staging: DataFrame) -> DataFrame:
     """Rejected distinct rows: ranking, name as given, first reason that applies."""
-    return classify_staging(staging).filter(F.col("reason").isNotNull()).select("ranking", "name", "reason")
+    return rejected(classify_staging(staging))
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull()).select("ranking", F.col("raw_name").alias("name"), "reason")
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def typed_sales(staging: DataFrame) -> DataFrame:
     """Accepted rows with trimmed names, year as a date and sales as decimals."""
-    accepted = classify_staging(staging).filter(F.col("reason").isNull())
-    sales = {c: sales_decimal(c) for c in SALES_COLUMNS}
-    world = None
-    for c in SALES_COLUMNS:
-        world = sales[c] if world is None else world + sales[c]
-    return accepted.select(
-        "ranking",
-        strip_ws("name").alias("name"),
-        strip_ws("platform").alias("platform"),
-        strip_ws("genre").alias("genre"),
-        strip_ws("publisher").alias("publisher"),
-        parse_year("year").alias("year"),
-        *[sales[c].alias(c) for c in SALES_COLUMNS],
-        world.cast(SALES_DECIMAL).alias("world_sales"),
-    )
+    return accepted(classify_staging(staging))
 
 
 # ---------------------------------------------------------------- dimensions
@@ -126,6 +136,17 @@ def build_dimension(typed: DataFrame, column: str, id_col: str, buckets: int = 6
     return assign_surrogate_keys(values.select(column), [column], id_col, buckets=buckets).select(id_col, column)
 
 
+def build_dimensions(typed: DataFrame, buckets: int = 64) -> DataFrame:
+    """All three dimensions in one pass over the typed rows, as
+    (dimension, value, id); ids are unique across dimensions."""
+    entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value"))
+                        for d, (_, _, c) in DIMENSIONS.items()])
+    values = (typed.select(F.inline(entries))
+              .groupBy("dimension", fold_key("value").alias("_k")).agg(F.min("value").alias("value")))
+    return assign_surrogate_keys(values.select("dimension", "value"), ["dimension", "value"], "id",
+                                 buckets=buckets)
+
+
 def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256) -> DataFrame:
     """One game per distinct (title, genre) under the collation, linked to its genre id."""
     pairs = typed.groupBy(fold_key("name").alias("_kn"), fold_key("genre").alias("_kg")).agg(
@@ -139,8 +160,9 @@ def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256) -> Data
 def build_releases(typed: DataFrame, genres: DataFrame, platforms: DataFrame, publishers: DataFrame,
                    games: DataFrame, buckets: int = 1024) -> DataFrame:
     """The fact table: one release per accepted row, every reference resolved."""
-    facts = typed.select(
-        "ranking", "year", *SALES_COLUMNS,
+    numbered = assign_surrogate_keys(typed, ["ranking"], "release_id", buckets=buckets)
+    facts = numbered.select(
+        "ranking", "release_id", "year", *SALES_COLUMNS,
         fold_key("name").alias("_kn"), fold_key("genre").alias("_kg"),
         fold_key("platform").alias("_kp"), fold_key("publisher").alias("_ku"))
     joined = (
@@ -149,8 +171,7 @@ def build_releases(typed: DataFrame, genres: DataFrame, platforms: DataFrame, pu
         .join(publishers.select(fold_key("publisher").alias("_ku"), "publisher_id"), "_ku")
         .join(games.select(fold_key("name").alias("_kn"), "genre_id", "game_id"), ["_kn", "genre_id"])
     )
-    with_ids = assign_surrogate_keys(joined, ["ranking"], "release_id", buckets=buckets)
-    return with_ids.select("ranking", "release_id", "game_id", "genre_id", "platform_id", "publisher_id",
+    return joined.select("ranking", "release_id", "game_id", "genre_id", "platform_id", "publisher_id",
                            "year", *SALES_COLUMNS)
 
 
@@ -181,16 +202,21 @@ def normalize_sales(staging: DataFrame, root: str) -> Warehouse:
     """Migrate the staged extract into genres, platforms, publishers, games and
     releases under ``root`` (replacing earlier tables), rejects to ``quarantine``.
 
-    Dimensions are written first and read back, so the releases refer to the
-    stored ids and a recomputation can never renumber them.
+    The extract is checked and typed in one pass and written once; every later
+    step reads that table instead of recomputing it.  Dimensions are written
+    before the releases and read back, so releases refer to the stored ids and
+    a recomputation can never renumber them.
     """
     spark = staging.sparkSession
-    classified = classify_staging(staging)
-    classified.filter(F.col("reason").isNotNull()).select("ranking", "name", "reason") \
-        .write.mode("overwrite").parquet(f"{root}/quarantine")
-    typed = typed_sales(staging)
+    classify_staging(staging).write.mode("overwrite").parquet(f"{root}/_classified")
+    classified = spark.read.parquet(f"{root}/_classified")
+    rejected(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
+    typed = accepted(classified)
+    build_dimensions(typed).write.mode("overwrite").parquet(f"{root}/_dimensions")
+    dims = spark.read.parquet(f"{root}/_dimensions")
     for dim, (table, id_col, col) in DIMENSIONS.items():
-        build_dimension(typed, col, id_col).write.mode("overwrite").parquet(f"{root}/{table}")
+        dims.filter(F.col("dimension") == dim).select(F.col("id").alias(id_col), F.col("value").alias(col)) \
+            .write.mode("overwrite").parquet(f"{root}/{table}")
     genres = spark.read.parquet(f"{root}/genres")
     build_games(typed, genres).select("game_id", "name", "genre_id") \
         .write.mode("overwrite").parquet(f"{root}/games")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "nullValue": None, "emptyValue": '""'}
+# Timestamps in CSV snapshots keep microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def _reader(spark: SparkSession, header: bool):
@@ -47,13 +48,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header, replacing what is at ``path``.
     Nested columns must be turned into text first (see ``nested_as_json``)."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by ``write_csv``: empty is null, "" is the empty string."""
     return (_reader(spark, True).option("emptyValue", "").schema(schema)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+            .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:

@@ -40,12 +40,18 @@ def python_literal_to_json(bodies: pd.Series) -> pd.Series:
 
 def decode_fetches(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``body_json`` (JSON text of the decoded object, null
-    when the fetch is not usable) and a ``usable`` flag."""
+    when the fetch is not usable) and a ``usable`` flag.
+
+    Only successful Python-literal bodies go through the Python worker; all
+    other rows are checked in the JVM."""
     ok = F.col("http_status") == 200
-    as_json = (F.when(ok & (F.col("codec") == "json"), F.col("body"))
-               .when(ok & (F.col("codec") == "pyrepr"), python_literal_to_json(F.col("body"))))
+    literal = ok & (F.col("codec") == "pyrepr")
+    in_jvm = payloads.filter(~F.coalesce(literal, F.lit(False))).withColumn(
+        "_j", F.when(ok & (F.col("codec") == "json"), F.col("body")))
+    in_python = payloads.filter(F.coalesce(literal, F.lit(False))).withColumn(
+        "_j", python_literal_to_json(F.col("body")))
     is_obj = F.ltrim(F.col("_j")).startswith("{") & F.try_parse_json(F.col("_j")).isNotNull()
-    return (payloads.withColumn("_j", as_json)
+    return (in_jvm.unionByName(in_python)
             .withColumn("usable", F.coalesce(is_obj, F.lit(False)))
             .withColumn("body_json", F.when(F.col("usable"), F.col("_j"))).drop("_j"))
 

@@ -51,10 +51,23 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
+# Stand-in the reader gives a quoted empty field, so that "" and a missing
+# (unquoted empty) field stay apart; it is turned back into "" at once.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read CSV written by ``write_csv``: empty is null, "" is the empty string."""
-    return (_reader(spark, True).option("emptyValue", "").schema(schema)
-            .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    """Read CSV written by ``write_csv``: an unquoted empty field is null, a
+    quoted empty field ("") is the empty string."""
+    df = (_reader(spark, True).option("emptyValue", _EMPTY_MARK).schema(schema)
+          .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:

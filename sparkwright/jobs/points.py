@@ -6,25 +6,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.operators import spatial
-from sparkwright.session import apply_session_defaults, job_dir, read_table, source_tag
+from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
 
 RADIUS = 0.75
 CELL_SIZE = 0.75
 
+_LOADED: dict[tuple[str, str], str] = {}
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
+
+def _load(spark: SparkSession, root: str) -> str:
+    """Write the valid points (each once) and the quarantine to a new folder."""
     apply_session_defaults(spark)
-    points, _quarantine = spatial.split_valid_points(read_table(spark, root, "geo_points"))
-    return points
+    points, quarantine = spatial.split_valid_points(read_table(spark, root, "geo_points"))
+    out = fresh_dir(spark, "points", source_tag(root))
+    points.write.parquet(f"{out}/points")
+    quarantine.write.parquet(f"{out}/quarantine")
+    _LOADED[(work_dir(spark), root)] = out
+    return out
+
+
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded points as written, so every branch of a plan scans them
+    instead of repeating the deduplication."""
+    out = _LOADED.get((work_dir(spark), root)) or _load(spark, root)
+    return spark.read.parquet(f"{out}/points")
 
 
 def load_geo_points(spark: SparkSession, root: str) -> DataFrame:
     """Valid points, each once; rows with a bad coordinate go to a quarantine
-    table (with their file name) below the work root."""
-    apply_session_defaults(spark)
-    points, quarantine = spatial.split_valid_points(read_table(spark, root, "geo_points"))
-    quarantine.write.mode("overwrite").parquet(job_dir(spark, "point-quarantine", source_tag(root)))
-    return points
+    table (with their file name) beside them."""
+    return spark.read.parquet(f"{_load(spark, root)}/points")
 
 
 def close_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.variant_schema import json_type_name, variant_schema_to_ddl
+from sparkwright.operators.keys import assign_surrogate_keys
 
 
 # ---------------------------------------------------------------- reading
@@ -149,6 +150,17 @@ def delete_one(df: DataFrame, cond: Column, key: str) -> tuple[DataFrame, DataFr
     return df.join(F.broadcast(first), key, "left_anti"), df.join(F.broadcast(first), key, "left_semi")
 
 
+def insert_documents(df: DataFrame, new: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Append ``new`` documents with ids above every existing ``key``, numbered
+    in ``order_by`` order (a unique key of ``new``).  Documents may repeat
+    existing content and may bring fields the collection lacks; a field one
+    side lacks is null in its rows."""
+    top = df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    numbered = assign_surrogate_keys(new.drop(key) if key in new.columns else new, list(order_by), key,
+                                     start=int(top) + 1, buckets=16)
+    return df.unionByName(numbered.drop(*[c for c in order_by if c not in df.columns]), allowMissingColumns=True)
+
+
 def write_collection(df: DataFrame, path: str) -> DataFrame:
     """Write a collection to ``path`` (replacing it) and read it back."""
     df.write.mode("overwrite").parquet(path)

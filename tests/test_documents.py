@@ -87,3 +87,13 @@ def test_generator_is_seeded_and_split_independent(spark):
     assert abs(az - 2 / len(STATES)) < 3 * ((2 / 50) * (48 / 50) / len(rows)) ** 0.5
     kids = [r.numChildren for r in rows if r.age > 20]
     assert abs(sum(kids) / len(kids) - 3.2) < 3 * (8 * 0.4 * 0.6 / len(kids)) ** 0.5
+
+
+def test_insert_documents_adds_ids_and_fields(spark):
+    base = spark.createDataFrame([(1, "Hugo Novak"), (2, "Hugo Novak")], "doc_id bigint, name string")
+    # Made-up documents: one repeats existing content, one brings a new field.
+    new = spark.createDataFrame([(0, "Hugo Novak", None), (1, "Ines Szabo", "f")],
+                                "seq int, name string, gender string")
+    out = {r.doc_id: r for r in docs.insert_documents(base, new, "doc_id", ["seq"]).collect()}
+    assert sorted(out) == [1, 2, 3, 4]
+    assert out[3].name == "Hugo Novak" and out[4].gender == "f" and out[1].gender is None

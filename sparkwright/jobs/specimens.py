@@ -113,3 +113,29 @@ _SPLIT = _TRAINING + """
 SPLIT_SPECIMENS_SQL = _SPLIT + "SELECT specimen_id, split FROM s"
 WRITE_STREAM_BATCHES_SQL = _SPLIT + """
 SELECT specimen_id, CAST(specimen_id % 10 AS INTEGER) AS file_no FROM s WHERE split = 'test'"""
+# The depth-1 tree: the indicator (feature = value) with the least weighted
+# Gini impurity on the train rows; each side predicts its majority label.
+TRAIN_DECISION_TREE_SQL = _SPLIT + """
+, lab AS (SELECT t.specimen_id, t.cap_shape, t.cap_surface, c.label, s.split
+          FROM t JOIN c USING (mushroom_class) JOIN s USING (specimen_id))
+, tr AS (SELECT * FROM lab WHERE split = 'train')
+, cand AS (SELECT DISTINCT 0 AS f, cap_shape AS v FROM tr UNION SELECT DISTINCT 1, cap_surface FROM tr)
+, side AS (
+  SELECT cand.f, cand.v,
+    count(*) FILTER (WHERE CASE cand.f WHEN 0 THEN tr.cap_shape ELSE tr.cap_surface END = cand.v) AS nl,
+    count(*) FILTER (WHERE CASE cand.f WHEN 0 THEN tr.cap_shape ELSE tr.cap_surface END = cand.v
+                       AND tr.label = 1) AS pl,
+    count(*) AS n, count(*) FILTER (WHERE tr.label = 1) AS p
+  FROM cand, tr GROUP BY cand.f, cand.v)
+, scored AS (
+  SELECT f, v, nl, pl, n - nl AS nr, p - pl AS pr,
+    (CASE WHEN nl = 0 THEN 0 ELSE nl * (1 - (pl * pl + (nl - pl) * (nl - pl)) / (nl * nl)) END
+     + CASE WHEN n - nl = 0 THEN 0 ELSE (n - nl) * (1 - ((p - pl) * (p - pl) + (n - nl - p + pl) * (n - nl - p + pl))
+       / ((n - nl) * (n - nl))) END) / n AS impurity
+  FROM side)
+, best AS (SELECT * FROM scored ORDER BY impurity, f, v LIMIT 1)
+SELECT lab.specimen_id, lab.label,
+  CAST(CASE WHEN CASE best.f WHEN 0 THEN lab.cap_shape ELSE lab.cap_surface END = best.v
+       THEN CASE WHEN best.pl * 2 > best.nl THEN 1.0 ELSE 0.0 END
+       ELSE CASE WHEN best.pr * 2 > best.nr THEN 1.0 ELSE 0.0 END END AS DOUBLE) AS prediction
+FROM lab, best WHERE lab.split = 'test'"""

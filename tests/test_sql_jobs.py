@@ -58,6 +58,7 @@ CASES = [
     (sj.index_specimen_categories, sj.INDEX_SPECIMEN_CATEGORIES_SQL),
     (sj.split_specimens, sj.SPLIT_SPECIMENS_SQL),
     (sj.write_stream_batches, sj.WRITE_STREAM_BATCHES_SQL),
+    (sj.train_decision_tree, sj.TRAIN_DECISION_TREE_SQL),
 ]
 
 

@@ -475,18 +475,19 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
     digest, n_pending = pending.agg(F.bit_xor(F.xxhash64("request_id")), F.count(F.lit(1))).first()
     if n_pending:
         batch = f"{(digest or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{n_pending}"
+        added_dims = f"{state_root}/dims"
+        known = sales_dimensions(wh).unionByName(
+            _read_or_empty(spark, added_dims, "dimension string, value string, id bigint")
+            .select("dimension", "value", "id"))
+        _grow_dimensions(known, pending).write.mode("overwrite").parquet(f"{added_dims}/batch={batch}")
+        stored = known.unionByName(spark.read.parquet(f"{added_dims}/batch={batch}").select("dimension", "value", "id"))
         resolved = pending
         for dim, (table, id_col, col) in DIMENSIONS.items():
-            added_path = f"{state_root}/dims/{table}"
-            known = wh.dimension(dim).select(id_col, col).unionByName(
-                _read_or_empty(spark, added_path, f"{id_col} bigint, {col} string").select(id_col, col))
-            grown = upsert_dimension(known, pending.select(F.col(dim).alias(col)), col, id_col)
-            grown.filter("is_new").drop("is_new").write.mode("overwrite").parquet(f"{added_path}/batch={batch}")
-            stored = known.unionByName(spark.read.parquet(f"{added_path}/batch={batch}").select(id_col, col))
-            resolved = resolved.join(stored.select(fold_key(col).alias(f"_k_{dim}"), id_col),
-                                     fold_key(dim) == F.col(f"_k_{dim}")).drop(f"_k_{dim}")
+            ids = stored.filter(F.col("dimension") == dim).select(fold_key("value").alias(f"_k_{dim}"),
+                                                                  F.col("id").alias(id_col))
+            resolved = resolved.join(ids, fold_key(dim) == F.col(f"_k_{dim}")).drop(f"_k_{dim}")
         games = wh.games.select(fold_key("name").alias("_kn"), "game_id")
-        new_rel = resolved.join(games, fold_key("name") == F.col("_kn")).drop("_kn")
+        new_rel = resolved.join(games, fold_key("name") == F.col("_kn")).drop("_kn").checkpoint(eager=True)
         added_rel = f"{state_root}/releases_added"
         earlier = _read_or_empty(spark, added_rel, "release_id bigint").select("release_id")
         top = wh.releases.select("release_id").unionByName(earlier).agg(
@@ -498,8 +499,10 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
             "game_id", "genre_id", "platform_id", "publisher_id",
             F.lit(None).cast("date").alias("year"),
             *[F.lit(None).cast(SALES_DECIMAL).alias(c) for c in SALES_COLUMNS],
+            "request_id",
         ).write.mode("overwrite").parquet(f"{added_rel}/batch={batch}")
-        per_request = new_rel.groupBy("request_id").agg(F.count(F.lit(1)).alias("releases_added"))
+        written = spark.read.parquet(f"{added_rel}/batch={batch}")
+        per_request = written.groupBy("request_id").agg(F.count(F.lit(1)).alias("releases_added"))
         log = pending.join(per_request, "request_id", "left").select(
             "request_id", F.coalesce("releases_added", F.lit(0)).cast("bigint").alias("releases_added"),
             release_message(pending).alias("message"))
@@ -507,13 +510,31 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
     return spark.read.parquet(f"{state_root}/applied")
 
 
+def _grow_dimensions(known: DataFrame, requests: DataFrame) -> DataFrame:
+    """(dimension, value, id) rows for request values no dimension holds yet:
+    one per value under the collation, spelled as the least trimmed request
+    spelling, with an id above every id already in its dimension."""
+    entries = F.array(*[F.struct(F.lit(d).alias("dimension"), strip_ws(d).alias("value")) for d in DIMENSIONS])
+    values = requests.select(F.inline(entries)).filter(F.col("value").isNotNull())
+    have = known.select("dimension", fold_key("value").alias("_k")).distinct()
+    unseen = (values.withColumn("_k", fold_key("value")).join(have, ["dimension", "_k"], "left_anti")
+              .groupBy("dimension", "_k").agg(F.min("value").alias("value")).drop("_k"))
+    # One row per dimension: the highest id each already holds.
+    tops = {r["dimension"]: r["top"] for r in known.groupBy("dimension").agg(F.max("id").alias("top")).collect()}
+    top = F.lit(0).cast("bigint")
+    for d in DIMENSIONS:
+        top = F.when(F.col("dimension") == d, F.lit(int(tops.get(d) or 0))).otherwise(top)
+    numbered = assign_surrogate_keys(unseen, ["dimension", "value"], "_seq", buckets=16)
+    return numbered.select("dimension", "value", (top + F.col("_seq")).cast("bigint").alias("id"))
+
+
 def all_releases(wh: Warehouse, state_root: str) -> DataFrame:
     """The releases table including every batch appended by ``add_releases``."""
     spark = wh.releases.sparkSession
     added = _read_or_empty(spark, f"{state_root}/releases_added", ", ".join(
         ["ranking string", "release_id bigint", "game_id bigint", "genre_id bigint", "platform_id bigint",
          "publisher_id bigint", "year date"] + [f"{c} {SALES_DECIMAL}" for c in SALES_COLUMNS]))
-    return wh.releases.unionByName(added.drop("batch"), allowMissingColumns=True)
+    return wh.releases.unionByName(added.drop("batch", "request_id"), allowMissingColumns=True)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

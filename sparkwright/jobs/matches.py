@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.plans import matches as mp
 from sparkwright.sources.files import nested_as_json, read_csv, write_csv
-from sparkwright.session import apply_session_defaults, fresh_dir, job_dir, read_table, source_tag, work_dir
+from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
 
 _COMPILED: dict[tuple[str, str], str] = {}
 
@@ -80,10 +80,11 @@ def match_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_matches_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Write the flat matches as CSV (nested columns as JSON text), replacing
-    an earlier snapshot, and return the rows read back from it."""
+    """Write the flat matches as CSV (nested columns as JSON text) and return
+    the rows read back from it.  Each run writes a new snapshot folder, which
+    replaces the earlier snapshot for whoever reads the returned table."""
     flat = nested_as_json(mp.flatten_matches(_matches(spark, root)))
-    path = job_dir(spark, "match-snapshot", source_tag(root))
+    path = fresh_dir(spark, "match-snapshot", source_tag(root))
     write_csv(flat, path)
     return read_csv(spark, path, flat.schema)
 

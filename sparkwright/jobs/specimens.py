@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.plans import specimens as sp
-from sparkwright.session import apply_session_defaults, job_dir, read_table, source_tag
+from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag
 
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
@@ -48,12 +48,13 @@ def split_specimens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, root: str, name: str) -> str:
-    return job_dir(spark, "models", source_tag(root), name)
+    """A new folder for one fitted model; every fit is kept under its own name."""
+    return fresh_dir(spark, "models", source_tag(root), name)
 
 
 def _fit_and_save(spark: SparkSession, root: str, name: str, classifier, rows: DataFrame):
     model = sp.fit_model(rows, classifier)
-    model.write().overwrite().save(model_dir(spark, root, name))
+    model.write().save(model_dir(spark, root, name))
     return model
 
 
@@ -83,7 +84,7 @@ def evaluate_specimen_models(spark: SparkSession, root: str) -> DataFrame:
 
 def write_stream_batches(spark: SparkSession, root: str) -> DataFrame:
     test = _split(spark, root).filter("split = 'test'")
-    return sp.write_stream_files(test, job_dir(spark, "stream-batches", source_tag(root)))
+    return sp.write_stream_files(test, fresh_dir(spark, "stream-batches", source_tag(root)))
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

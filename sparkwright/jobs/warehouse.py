@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.plans import warehouse as wh_plan
-from sparkwright.session import apply_session_defaults, job_dir, read_table, source_tag, work_dir
+from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
 
 # Sample calls of the three reports, as the original procedures were called.
 PROFIT_CALLS = [(35, "WD"), (12, "EU"), (10, "JP")]
@@ -29,7 +29,8 @@ def _staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_root(spark: SparkSession, root: str) -> str:
-    return job_dir(spark, "warehouse", source_tag(root))
+    """A new folder for one build of the warehouse of ``root``."""
+    return fresh_dir(spark, "warehouse", source_tag(root))
 
 
 def build_warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
@@ -53,7 +54,7 @@ def warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
 
 def load_sales_staging(spark: SparkSession, root: str) -> DataFrame:
     """Stage the extract as eleven text columns, replacing any earlier load."""
-    staged, _count = wh_plan.load_staging(_staging(spark, root), job_dir(spark, "staging", source_tag(root)))
+    staged, _count = wh_plan.load_staging(_staging(spark, root), fresh_dir(spark, "staging", source_tag(root)))
     return staged
 
 
@@ -112,14 +113,12 @@ def missing_dimension_values(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_dimensions(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse(spark, root)
-    out = job_dir(spark, "upserted-dimensions", source_tag(root))
+    out = fresh_dir(spark, "upserted-dimensions", source_tag(root))
     return wh_plan.write_grown_dimensions(wh, read_table(spark, root, "release_requests"), out)
 
 
 def add_releases(spark: SparkSession, root: str) -> DataFrame:
     """Apply the release requests to a freshly built warehouse."""
-    from sparkwright.session import fresh_dir
-
     wh = warehouse(spark, root)
     requests = read_table(spark, root, "release_requests")
     return wh_plan.add_releases(wh, requests, fresh_dir(spark, "release-requests", source_tag(root)))

@@ -162,6 +162,6 @@ def insert_documents(df: DataFrame, new: DataFrame, key: str, order_by: Sequence
 
 
 def write_collection(df: DataFrame, path: str) -> DataFrame:
-    """Write a collection to ``path`` (replacing it) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a collection to the new folder ``path`` and read it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

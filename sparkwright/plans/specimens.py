@@ -123,9 +123,9 @@ def file_numbers(rows: DataFrame, files: int = 10) -> Column:
 
 def write_stream_files(rows: DataFrame, path: str, files: int = 10) -> DataFrame:
     """Write test rows as CSV files with a header (cap_shape, cap_surface,
-    mushroom_classification), one folder per file number, replacing earlier
-    files; returns (specimen_id, file_no)."""
+    mushroom_classification) into the new folder ``path``, one subfolder per
+    file number; returns (specimen_id, file_no)."""
     numbered = rows.withColumn("file_no", file_numbers(rows, files))
     (numbered.select("file_no", *FEATURES, LABEL).repartition(files, "file_no")
-     .write.mode("overwrite").partitionBy("file_no").option("header", True).csv(path))
+     .write.partitionBy("file_no").option("header", True).csv(path))
     return numbered.select("specimen_id", "file_no")

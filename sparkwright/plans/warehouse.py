@@ -56,10 +56,14 @@ _DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 
 
 def load_staging(source: DataFrame, staging_path: str) -> tuple[DataFrame, int]:
-    """Write the extract, every field as text, to ``staging_path`` (replacing
-    any earlier load) and return the staged table and its row count."""
+    """Write the extract, every field as text, to the new folder
+    ``staging_path`` and return the staged table and its row count.
+
+    Each load gets its own folder and the returned table is the staging table
+    from then on, so a repeated load replaces the earlier one for its readers
+    without anything being appended to it or deleted."""
     staged = source.select([F.col(c).cast("string").alias(c) for c in STAGING_COLUMNS])
-    staged.write.mode("overwrite").parquet(staging_path)
+    staged.write.parquet(staging_path)
     out = source.sparkSession.read.parquet(staging_path)
     return out, out.count()
 
@@ -200,7 +204,8 @@ class Warehouse:
 
 def normalize_sales(staging: DataFrame, root: str) -> Warehouse:
     """Migrate the staged extract into genres, platforms, publishers, games and
-    releases under ``root`` (replacing earlier tables), rejects to ``quarantine``.
+    releases under the new folder ``root``, rejects to ``quarantine``.  A
+    rerun writes a new root; the returned tables replace the earlier ones.
 
     The extract is checked and typed in one pass and written once; every later
     step reads that table instead of recomputing it.  Dimensions are written
@@ -208,23 +213,23 @@ def normalize_sales(staging: DataFrame, root: str) -> Warehouse:
     a recomputation can never renumber them.
     """
     spark = staging.sparkSession
-    classify_staging(staging).write.mode("overwrite").parquet(f"{root}/_classified")
+    classify_staging(staging).write.parquet(f"{root}/_classified")
     classified = spark.read.parquet(f"{root}/_classified")
-    rejected(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
+    rejected(classified).write.parquet(f"{root}/quarantine")
     typed = accepted(classified)
-    build_dimensions(typed).write.mode("overwrite").parquet(f"{root}/_dimensions")
+    build_dimensions(typed).write.parquet(f"{root}/_dimensions")
     dims = spark.read.parquet(f"{root}/_dimensions")
     for dim, (table, id_col, col) in DIMENSIONS.items():
         dims.filter(F.col("dimension") == dim).select(F.col("id").alias(id_col), F.col("value").alias(col)) \
-            .write.mode("overwrite").parquet(f"{root}/{table}")
+            .write.parquet(f"{root}/{table}")
     genres = spark.read.parquet(f"{root}/genres")
     build_games(typed, genres).select("game_id", "name", "genre_id") \
-        .write.mode("overwrite").parquet(f"{root}/games")
+        .write.parquet(f"{root}/games")
     platforms = spark.read.parquet(f"{root}/platforms")
     publishers = spark.read.parquet(f"{root}/publishers")
     games = spark.read.parquet(f"{root}/games")
     build_releases(typed, genres, platforms, publishers, games) \
-        .write.mode("overwrite").parquet(f"{root}/releases")
+        .write.parquet(f"{root}/releases")
     return Warehouse.load(spark, root)
 
 
@@ -442,7 +447,7 @@ def write_grown_dimensions(wh: Warehouse, requests: DataFrame, root: str) -> Dat
     parts = []
     for dim, df in grown.items():
         table, id_col, col = DIMENSIONS[dim]
-        df.write.mode("overwrite").parquet(f"{root}/{table}")
+        df.write.parquet(f"{root}/{table}")
         back = spark.read.parquet(f"{root}/{table}")
         parts.append(back.select(F.lit(dim).alias("dimension"), F.col(col).alias("value"),
                                  F.col(id_col).alias("id"), "is_new"))
@@ -461,25 +466,27 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
     """Apply release requests: grow the dimensions, then add one release per game
     whose title matches, with null year and sales.
 
-    State below ``state_root``: the dimension rows added, the releases added
-    (one folder per batch of requests) and a log of applied requests.  Requests
-    already in the log are skipped, and a batch folder is named by the set of
-    its request ids, so a rerun after a stop neither applies a request twice
-    nor duplicates rows.  Returns the log: one row per applied request with the
-    number of releases it added.
+    State below ``state_root``, one new folder per batch of requests:
+    ``dims/batch=...`` holds the dimension values added, ``applied/batch=...``
+    one row per applied request and release (a request that matches no game
+    has one row without a release).  Requests already applied are skipped, so
+    a rerun after a stop applies none twice; dimension values written by a
+    stopped run are found again, not added twice.  Nothing is overwritten.
+    Returns the log: one row per applied request with the releases it added.
     """
+    import uuid
+
     spark = wh.genres.sparkSession
-    empty_log = "request_id bigint, releases_added bigint, message string"
-    applied = _read_or_empty(spark, f"{state_root}/applied", empty_log)
+    applied_path = f"{state_root}/applied"
+    applied = _read_or_empty(spark, applied_path, "request_id bigint, release_id bigint")
     pending = requests.join(applied.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
-    digest, n_pending = pending.agg(F.bit_xor(F.xxhash64("request_id")), F.count(F.lit(1))).first()
-    if n_pending:
-        batch = f"{(digest or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{n_pending}"
+    if pending.limit(1).count():
+        batch = uuid.uuid4().hex
         added_dims = f"{state_root}/dims"
         known = sales_dimensions(wh).unionByName(
             _read_or_empty(spark, added_dims, "dimension string, value string, id bigint")
             .select("dimension", "value", "id"))
-        _grow_dimensions(known, pending).write.mode("overwrite").parquet(f"{added_dims}/batch={batch}")
+        _grow_dimensions(known, pending).write.parquet(f"{added_dims}/batch={batch}")
         stored = known.unionByName(spark.read.parquet(f"{added_dims}/batch={batch}").select("dimension", "value", "id"))
         resolved = pending
         for dim, (table, id_col, col) in DIMENSIONS.items():
@@ -488,26 +495,17 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
             resolved = resolved.join(ids, fold_key(dim) == F.col(f"_k_{dim}")).drop(f"_k_{dim}")
         games = wh.games.select(fold_key("name").alias("_kn"), "game_id")
         new_rel = resolved.join(games, fold_key("name") == F.col("_kn")).drop("_kn").checkpoint(eager=True)
-        added_rel = f"{state_root}/releases_added"
-        earlier = _read_or_empty(spark, added_rel, "release_id bigint").select("release_id")
-        top = wh.releases.select("release_id").unionByName(earlier).agg(
+        top = wh.releases.select("release_id").unionByName(applied.select("release_id")).agg(
             F.coalesce(F.max("release_id"), F.lit(0))).first()[0]
         numbered = assign_surrogate_keys(new_rel, ["request_id", "game_id"], "release_id",
                                          start=int(top) + 1, buckets=64)
-        numbered.select(
-            F.lit(None).cast("string").alias("ranking"), "release_id",
-            "game_id", "genre_id", "platform_id", "publisher_id",
-            F.lit(None).cast("date").alias("year"),
-            *[F.lit(None).cast(SALES_DECIMAL).alias(c) for c in SALES_COLUMNS],
-            "request_id",
-        ).write.mode("overwrite").parquet(f"{added_rel}/batch={batch}")
-        written = spark.read.parquet(f"{added_rel}/batch={batch}")
-        per_request = written.groupBy("request_id").agg(F.count(F.lit(1)).alias("releases_added"))
-        log = pending.join(per_request, "request_id", "left").select(
-            "request_id", F.coalesce("releases_added", F.lit(0)).cast("bigint").alias("releases_added"),
-            release_message(pending).alias("message"))
-        log.write.mode("append").parquet(f"{state_root}/applied")
-    return spark.read.parquet(f"{state_root}/applied")
+        rows = pending.select("request_id", release_message(pending).alias("message")).join(
+            numbered.select("request_id", "release_id", "game_id", "genre_id", "platform_id", "publisher_id"),
+            "request_id", "left")
+        rows.write.parquet(f"{applied_path}/batch={batch}")
+    log = spark.read.parquet(applied_path)
+    return log.groupBy("request_id").agg(F.count("release_id").alias("releases_added"),
+                                         F.first("message").alias("message"))
 
 
 def _grow_dimensions(known: DataFrame, requests: DataFrame) -> DataFrame:
@@ -529,12 +527,16 @@ def _grow_dimensions(known: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def all_releases(wh: Warehouse, state_root: str) -> DataFrame:
-    """The releases table including every batch appended by ``add_releases``."""
+    """The releases table including every release added by ``add_releases``."""
     spark = wh.releases.sparkSession
-    added = _read_or_empty(spark, f"{state_root}/releases_added", ", ".join(
-        ["ranking string", "release_id bigint", "game_id bigint", "genre_id bigint", "platform_id bigint",
-         "publisher_id bigint", "year date"] + [f"{c} {SALES_DECIMAL}" for c in SALES_COLUMNS]))
-    return wh.releases.unionByName(added.drop("batch", "request_id"), allowMissingColumns=True)
+    applied = _read_or_empty(spark, f"{state_root}/applied", ", ".join(
+        ["request_id bigint", "release_id bigint", "game_id bigint", "genre_id bigint", "platform_id bigint",
+         "publisher_id bigint"]))
+    added = applied.filter(F.col("release_id").isNotNull()).select(
+        F.lit(None).cast("string").alias("ranking"), "release_id", "game_id", "genre_id", "platform_id",
+        "publisher_id", F.lit(None).cast("date").alias("year"),
+        *[F.lit(None).cast(SALES_DECIMAL).alias(c) for c in SALES_COLUMNS])
+    return wh.releases.unionByName(added)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -45,9 +45,9 @@ def scan_point_directory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, replacing what is at ``path``.
+    """Write ``df`` as CSV files with a header into the new folder ``path``.
     Nested columns must be turned into text first (see ``nested_as_json``)."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+    (df.write.option("header", True).option("quote", '"').option("escape", '"')
      .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 

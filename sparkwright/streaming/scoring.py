@@ -94,24 +94,12 @@ def start_console(scored: DataFrame, rows_per_batch: int = 20) -> StreamingQuery
             .option("truncate", False).trigger(availableNow=True).start())
 
 
-def accuracy_by_file_batches(scored: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Keep per-file counts (rows, correct) of every micro-batch, one folder
-    per batch id: a replayed batch overwrites its own folder, so counts are
-    never doubled.  ``accuracy_by_file`` rolls them up."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("prediction") == F.col("mushroom_classification")).alias("correct"))
-         .write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
-
-    return (scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def accuracy_by_file(spark: SparkSession, output: str) -> DataFrame:
-    """Per file: rows scored, correct predictions and their share."""
-    parts = spark.read.parquet(output)
-    return parts.groupBy("file_name").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                          F.sum("correct").cast("bigint").alias("correct")).withColumn(
+def accuracy_by_file(scored: DataFrame) -> DataFrame:
+    """Per arriving file: rows scored, correct predictions and their share.
+
+    Reads the exactly-once sink table of a scoring stream, so a replayed
+    micro-batch is never counted twice; the rollup is a partial aggregate."""
+    return scored.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("prediction") == F.col("mushroom_classification")).alias("correct")).withColumn(
         "accuracy", F.col("correct") / F.col("rows"))

@@ -107,6 +107,16 @@ def published_releases(spark: SparkSession, root: str) -> DataFrame:
     return wh_plan.published_releases(warehouse(spark, root), PUBLISHED_CALLS)
 
 
+def platform_year_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Releases and summed sales per platform and release year."""
+    return wh_plan.platform_year_sales(warehouse(spark, root))
+
+
+def publisher_share_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Each publisher's sales per region and its share of the region's total."""
+    return wh_plan.publisher_share_by_region(warehouse(spark, root))
+
+
 def missing_dimension_values(spark: SparkSession, root: str) -> DataFrame:
     return wh_plan.missing_dimension_values(warehouse(spark, root), read_table(spark, root, "release_requests"))
 
@@ -252,3 +262,20 @@ SELECT * FROM (VALUES
   ('games', 'pk_null'), ('games', 'pk_duplicate'), ('games', 'fk_orphan'), ('games', 'too_long'),
   ('releases', 'pk_null'), ('releases', 'pk_duplicate'), ('releases', 'fk_orphan')) v(table_name, rule),
   (SELECT CAST(0 AS BIGINT) AS violations FROM game_sales_raw LIMIT 1)"""
+
+PLATFORM_YEAR_SALES_SQL = _DETAIL_CTE + """
+SELECT platform, CAST(year(year) AS INTEGER) AS year, count(*) AS releases,
+  CAST(sum(na_sales) AS DECIMAL(28,2)) AS na_sales, CAST(sum(eu_sales) AS DECIMAL(28,2)) AS eu_sales,
+  CAST(sum(jp_sales) AS DECIMAL(28,2)) AS jp_sales, CAST(sum(other_sales) AS DECIMAL(28,2)) AS other_sales,
+  CAST(sum(world_sales) AS DECIMAL(28,2)) AS world_sales
+FROM rd GROUP BY platform, year(year)"""
+
+PUBLISHER_SHARE_BY_REGION_SQL = _DETAIL_CTE + """
+, r AS (
+  SELECT 'NA' AS region, publisher, na_sales AS m FROM rd UNION ALL SELECT 'EU', publisher, eu_sales FROM rd
+  UNION ALL SELECT 'JP', publisher, jp_sales FROM rd UNION ALL SELECT 'Other', publisher, other_sales FROM rd
+  UNION ALL SELECT 'WD', publisher, world_sales FROM rd)
+, per_pub AS (SELECT region, publisher, sum(m) AS profit FROM r GROUP BY 1, 2)
+SELECT region, publisher, CAST(profit AS DECIMAL(28,2)) AS profit,
+  CAST(profit AS DOUBLE) / CAST(sum(profit) OVER (PARTITION BY region) AS DOUBLE) AS share
+FROM per_pub"""

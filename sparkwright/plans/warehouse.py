@@ -390,6 +390,33 @@ def published_releases(wh: Warehouse, calls: Sequence[tuple[str, str]]) -> DataF
                            n.alias("num_releases"))
 
 
+def platform_year_sales(wh: Warehouse) -> DataFrame:
+    """Per platform and release year (null year kept as its own group): the
+    number of releases and the summed regional and world sales."""
+    world = region_measure(WORLD)
+    grouped = wh.releases.groupBy("platform_id", F.year("year").alias("year")).agg(
+        F.count(F.lit(1)).alias("releases"),
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in SALES_COLUMNS],
+        F.sum(world).cast("decimal(28,2)").alias("world_sales"))
+    return grouped.join(wh.platforms, "platform_id").select(
+        "platform", F.col("year").cast("int").alias("year"), "releases", *SALES_COLUMNS, "world_sales")
+
+
+def publisher_share_by_region(wh: Warehouse, regions: Iterable[str] = REGIONS) -> DataFrame:
+    """Each publisher's sales in each region and its share of the region's
+    total.  Publishers are grouped first, so the window that sums a region
+    runs over one row per publisher, never over releases."""
+    m = _release_measures(wh)
+    codes = [normalize_region(r) for r in regions]
+    per_pub = m.groupBy("publisher_id").agg(*[F.sum(f"_m_{c}").alias(f"_p_{c}") for c in codes])
+    entries = F.array(*[F.struct(F.lit(r).alias("region"), F.col(f"_p_{normalize_region(r)}").alias("profit"))
+                        for r in regions])
+    rows = per_pub.join(wh.publishers, "publisher_id").select("publisher", F.inline(entries))
+    total = F.sum("profit").over(Window.partitionBy("region"))
+    return rows.select("region", "publisher", F.col("profit").cast("decimal(28,2)").alias("profit"),
+                       (F.col("profit").cast("double") / total.cast("double")).alias("share"))
+
+
 # ---------------------------------------------------------------- incremental loads
 
 

@@ -18,14 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_DIR_CONF = "spark.sparkwright.work.dir"
 
 # Settings the library relies on: UTC session time, ANSI semantics, adaptive
-# execution with skew-join splitting and a size-checked broadcast threshold.
+# execution (partition coalescing to ~128 MiB, skew-join splitting of
+# partitions 5x the median and over 256 MiB) and a broadcast threshold that
+# adaptive execution checks against measured sizes.  Scan splits of 128 MiB
+# keep input partitions within executor memory at any table size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -22,6 +22,8 @@ CASES = [
     (wj.genre_profit, wj.GENRE_PROFIT_SQL),
     (wj.genre_rank, wj.GENRE_RANK_SQL),
     (wj.published_releases, wj.PUBLISHED_RELEASES_SQL),
+    (wj.platform_year_sales, wj.PLATFORM_YEAR_SALES_SQL),
+    (wj.publisher_share_by_region, wj.PUBLISHER_SHARE_BY_REGION_SQL),
     (wj.missing_dimension_values, wj.MISSING_DIMENSION_VALUES_SQL),
     (wj.add_releases, wj.ADD_RELEASES_SQL),
     (pj.people_with_seven_children, pj.PEOPLE_WITH_SEVEN_CHILDREN_SQL),

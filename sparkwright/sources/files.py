@@ -34,6 +34,20 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType | str, h
     return _reader(spark, header).schema(schema).csv(path)
 
 
+def read_inferred_csv(spark: SparkSession, path: str, header: bool, names: Sequence[str] | None = None) -> DataFrame:
+    """Read a CSV and infer column types from every row.  The caller states
+    whether the first line is a header, so no record is taken for one; for a
+    headerless file ``names`` gives the column names."""
+    df = _reader(spark, header).option("inferSchema", True).option("samplingRatio", 1.0).csv(path)
+    return df.toDF(*names) if names else df
+
+
+def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON Lines documents whose fields vary; the schema is the union of
+    the fields of every document (not a sample), absent fields are null."""
+    return spark.read.option("samplingRatio", 1.0).option("mode", "PERMISSIVE").json(path)
+
+
 POINT_SCHEMA = "point_id string, x double, y double"
 
 

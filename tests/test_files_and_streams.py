@@ -7,7 +7,8 @@ import os
 import time
 
 from sparkwright.plans import specimens as sp
-from sparkwright.sources.files import nested_as_json, read_csv, read_text_csv, scan_point_directory, write_csv
+from sparkwright.sources.files import (nested_as_json, read_csv, read_inferred_csv, read_json_documents,
+                                      read_text_csv, scan_point_directory, write_csv)
 from sparkwright.streaming import scoring
 
 
@@ -38,6 +39,17 @@ def test_text_extract_and_point_folder(spark, tmp_path):
     assert pts == {"Pt1": (0.5, 1.5, "a.csv"), "Pt2": (-1.0, 2.0, "a.csv"), "Pt3": (3.0, 4.0, "b.csv")}
 
 
+def test_inferred_csv_and_json_documents(spark, tmp_path):
+    (tmp_path / "nohead.csv").write_text("p,x,1\ne,f,2\n")
+    df = read_inferred_csv(spark, str(tmp_path / "nohead.csv"), header=False, names=["cls", "shape", "n"])
+    assert df.count() == 2 and dict(df.dtypes)["n"] == "int"
+    # Made-up documents whose fields differ from line to line.
+    (tmp_path / "docs.jsonl").write_text('{"name": "A", "birth": "1901"}\n{"name": "B", "knownFor": ["x"]}\n')
+    docs = read_json_documents(spark, str(tmp_path / "docs.jsonl"))
+    assert sorted(docs.columns) == ["birth", "knownFor", "name"]
+    assert {r.name: r.birth for r in docs.collect()} == {"A": "1901", "B": None}
+
+
 def _feed_files(folder, rows_per_file):
     folder.mkdir()
     header = "specimen_id,file_name,arrived_at,collected_at,cap_shape,cap_surface,mushroom_classification\n"

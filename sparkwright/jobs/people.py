@@ -18,7 +18,7 @@ from sparkwright.sources.generate import generate_people as _generate
 
 PEOPLE_COLUMNS = ["pid", "firstName", "MI", "lastName", "state", "age", "birth", "weight", "height", "salary",
                   "numChildren", "children"]
-# The state list of the regional report, kept as the original analysis gave it.
+# The state list of the regional report, kept as given (it holds MS but neither MO nor WI).
 MIDWEST = ["ND", "SD", "NE", "KS", "MN", "IA", "MS", "IL", "IN", "MI", "OH"]
 HIGH_SALARY = 82000
 LOOKUP_PIDS = [0, 1999, 1000000123]

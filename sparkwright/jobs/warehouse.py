@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkwright.plans import warehouse as wh_plan
 from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
 
-# Sample calls of the three reports, as the original procedures were called.
+# The standard calls of the three reports: thresholds and regions, genres and regions, publishers and genres.
 PROFIT_CALLS = [(35, "WD"), (12, "EU"), (10, "JP")]
 GENRE_PROFIT_CALLS = [("Sports", "WD"), ("Role-playing", "NA"), ("Role-playing", "JP")]
 PUBLISHED_CALLS = [("Northwind Interactive", "Sports"), ("Northwind Interactive", "Puzzle"),

@@ -43,7 +43,7 @@ def _between(u: Column, low: int, high: int) -> Column:
 
 
 def generate_people(spark: SparkSession, n: int, seed: int = 3, partitions: int | None = None) -> DataFrame:
-    """``n`` person documents, pid 0..n-1, with the reference distributions:
+    """``n`` person documents, pid 0..n-1, with these distributions:
     ages 18-117 (birth = 2019 - age), weight 40-139, height 150-199, salary
     30,000-129,999, Binomial(8, 0.4) children for anyone over 20."""
     parts = partitions or max(spark.sparkContext.defaultParallelism, n // 1_000_000 + 1)

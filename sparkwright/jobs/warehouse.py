@@ -10,7 +10,6 @@ over the input tables, as an independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkwright.plans import warehouse as wh_plan
 from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir

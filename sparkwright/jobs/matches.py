@@ -15,6 +15,7 @@ from sparkwright.sources.files import nested_as_json, read_csv, write_csv
 from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
 
 _COMPILED: dict[tuple[str, str], str] = {}
+_PATHS: dict[str, dict[str, set[str]]] = {}
 
 
 def _links(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +47,24 @@ def _matches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{path}/matches")
 
 
+def _batch_paths(spark: SparkSession, root: str) -> dict[str, set[str]]:
+    """Leaf paths per batch of the compiled matches, found once per compiled
+    version: the scan parses every body, so it is not repeated per job."""
+    matches = _matches(spark, root)
+    folder = _COMPILED[(work_dir(spark), root)]
+    if folder not in _PATHS:
+        _PATHS[folder] = mp.batch_paths(matches)
+    return _PATHS[folder]
+
+
+def _all_paths(spark: SparkSession, root: str) -> set[str]:
+    return set().union(*_batch_paths(spark, root).values())
+
+
+def _flat(spark: SparkSession, root: str, scalars_only: bool = False) -> DataFrame:
+    return mp.flatten_matches(_matches(spark, root), _all_paths(spark, root), scalars_only)
+
+
 def extract_replay_links(spark: SparkSession, root: str) -> DataFrame:
     return _links(spark, root)
 
@@ -60,30 +79,30 @@ def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_schema_diff(spark: SparkSession, root: str) -> DataFrame:
-    return mp.schema_diff(_matches(spark, root))
+    return mp.schema_diff(_matches(spark, root), _batch_paths(spark, root))
 
 
 def flatten_matches(spark: SparkSession, root: str) -> DataFrame:
-    return mp.flatten_matches(_matches(spark, root))
+    return _flat(spark, root)
 
 
 def clean_and_combine_matches(spark: SparkSession, root: str) -> DataFrame:
-    return mp.clean_match_batches(_matches(spark, root))
+    return mp.clean_match_batches(_matches(spark, root), _batch_paths(spark, root))
 
 
 def match_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return mp.null_profile(mp.flatten_matches(_matches(spark, root), scalars_only=True))
+    return mp.null_profile(_flat(spark, root, scalars_only=True))
 
 
 def match_table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return mp.table_profile(mp.flatten_matches(_matches(spark, root)))
+    return mp.table_profile(_flat(spark, root))
 
 
 def export_matches_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write the flat matches as CSV (nested columns as JSON text) and return
     the rows read back from it.  Each run writes a new snapshot folder, which
     replaces the earlier snapshot for whoever reads the returned table."""
-    flat = nested_as_json(mp.flatten_matches(_matches(spark, root)))
+    flat = nested_as_json(_flat(spark, root))
     path = fresh_dir(spark, "match-snapshot", source_tag(root))
     write_csv(flat, path)
     return read_csv(spark, path, flat.schema)

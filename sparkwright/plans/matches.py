@@ -131,9 +131,14 @@ def present_paths(matches: DataFrame, by: Column | None = None) -> dict[str, set
     return {r["_g"]: set(leaf_paths(r["_s"])) for r in rows}
 
 
-def schema_diff(matches: DataFrame) -> DataFrame:
+def batch_paths(matches: DataFrame) -> dict[str, set[str]]:
+    """Leaf paths present in the early and in the late batch (one pass)."""
+    return present_paths(matches, batch_of(matches))
+
+
+def schema_diff(matches: DataFrame, paths: dict[str, set[str]] | None = None) -> DataFrame:
     """(path, only_in): leaf paths present in only one of the early and late batches."""
-    paths = present_paths(matches, batch_of(matches))
+    paths = paths if paths is not None else batch_paths(matches)
     early, late = paths.get("early", set()), paths.get("late", set())
     rows = [(p, "early") for p in sorted(early - late)] + [(p, "late") for p in sorted(late - early)]
     return matches.sparkSession.createDataFrame(rows, "path string, only_in string")
@@ -208,10 +213,10 @@ def clean_and_combine(batches: dict[str, DataFrame], fill: dict[str, object]) ->
     return out
 
 
-def clean_match_batches(matches: DataFrame) -> DataFrame:
+def clean_match_batches(matches: DataFrame, paths: dict[str, set[str]] | None = None) -> DataFrame:
     """Early and late matches, each flattened by its own fields and cleaned."""
     tagged = matches.withColumn("_batch", batch_of(matches))
-    paths = present_paths(tagged, F.col("_batch"))
+    paths = paths if paths is not None else batch_paths(matches)
     batches = {b: flatten_matches(tagged.filter(F.col("_batch") == b), paths[b], scalars_only=True)
                for b in ["early", "late"] if b in paths}
     combined = clean_and_combine(batches, {"overtime_seconds": 0.0, "blue_name": ""})

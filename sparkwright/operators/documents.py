@@ -47,7 +47,7 @@ def field_profile(df: DataFrame, body_col: str = "body") -> DataFrame:
     """(field, json_type, documents): how many documents hold each top-level
     field with each JSON type, plus a ('*', 'object') row counting them all."""
     v = F.expr(f"try_parse_json(`{body_col}`)")
-    entries = df.select(F.explode(v.cast("map<string,variant>")).alias("field", "value"))
+    entries = df.select(F.explode(v.try_cast("map<string,variant>")).alias("field", "value"))
     per_field = entries.groupBy("field", json_type_name(F.col("value")).alias("json_type")).agg(
         F.count(F.lit(1)).alias("documents"))
     total = df.agg(F.count(F.lit(1)).alias("documents")).select(

@@ -51,6 +51,9 @@ REGIONS = ["NA", "EU", "JP", "Other", "WD"]
 
 _DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 
+# Rows numbered by one window partition when release ids are assigned.
+ROWS_PER_ID_BUCKET = 2_000_000
+
 
 # ---------------------------------------------------------------- staging
 
@@ -228,7 +231,9 @@ def normalize_sales(staging: DataFrame, root: str) -> Warehouse:
     platforms = spark.read.parquet(f"{root}/platforms")
     publishers = spark.read.parquet(f"{root}/publishers")
     games = spark.read.parquet(f"{root}/games")
-    build_releases(typed, genres, platforms, publishers, games) \
+    # Enough id buckets that each numbering window holds at most ~2M releases.
+    buckets = max(1024, typed.count() // ROWS_PER_ID_BUCKET + 1)
+    build_releases(typed, genres, platforms, publishers, games, buckets=buckets) \
         .write.parquet(f"{root}/releases")
     return Warehouse.load(spark, root)
 

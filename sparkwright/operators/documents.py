@@ -28,7 +28,8 @@ def infer_document_schema(df: DataFrame, body_col: str = "body") -> str:
     """Union of the fields of every JSON body in the collection, as a Spark DDL
     struct.  The whole collection is scanned (a distributed aggregate of the
     per-document schemas), never a sample."""
-    merged = df.select(F.expr(f"schema_of_variant_agg(try_parse_json(`{body_col}`))").alias("s")).first()[0]
+    objects = df.filter(F.ltrim(F.col(body_col)).startswith("{"))
+    merged = objects.select(F.expr(f"schema_of_variant_agg(try_parse_json(`{body_col}`))").alias("s")).first()[0]
     return variant_schema_to_ddl(merged or "OBJECT<>")
 
 

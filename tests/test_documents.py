@@ -97,3 +97,12 @@ def test_insert_documents_adds_ids_and_fields(spark):
     out = {r.doc_id: r for r in docs.insert_documents(base, new, "doc_id", ["seq"]).collect()}
     assert sorted(out) == [1, 2, 3, 4]
     assert out[3].name == "Hugo Novak" and out[4].gender == "f" and out[1].gender is None
+
+
+def test_bodies_that_are_not_objects(spark):
+    # Made-up bodies: an object, an array and one cut short.
+    df = spark.createDataFrame([(1, '{"a": 1}'), (2, "[1, 2]"), (3, '{"a":')], "doc_id bigint, body string")
+    profile = sorted(tuple(r) for r in docs.field_profile(df).collect())
+    assert profile == [("*", "object", 3), ("a", "number", 1)]
+    parsed = {r.doc_id: r.a for r in docs.parse_documents(df).collect()}
+    assert parsed == {1: 1, 2: None, 3: None}

@@ -32,10 +32,13 @@ def compile_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     key = (work_dir(spark), root)
     earlier_path = _COMPILED.get(key)
     earlier = spark.read.parquet(f"{earlier_path}/matches") if earlier_path else None
-    matches, rejects = mp.compile_matches(_links(spark, root), read_table(spark, root, "match_payloads"), earlier)
+    links = _links(spark, root)
+    payloads = read_table(spark, root, "match_payloads")
+    matches, _rejects = mp.compile_matches(links, payloads, earlier)
     out = fresh_dir(spark, "matches", source_tag(root))
     matches.write.parquet(f"{out}/matches")
-    rejects.write.parquet(f"{out}/rejects")
+    written = spark.read.parquet(f"{out}/matches")
+    mp.rejects_for(links, payloads, written).write.parquet(f"{out}/rejects")
     _COMPILED[key] = out
     return spark.read.parquet(f"{out}/matches"), spark.read.parquet(f"{out}/rejects")
 

@@ -95,12 +95,17 @@ def compile_matches(links: DataFrame, payloads: DataFrame, earlier: DataFrame |
             earlier.select("replay_id", "fetched_at", "body_json", F.lit(True).alias("usable")))
     best = latest_usable(candidates)
     matches = best.withColumn("match", F.from_json("body_json", MATCH_TYPE))
-    rejects = reject_reasons(ids, decoded)
-    if earlier is not None:
-        rejects = rejects.join(earlier.select("replay_id"), "replay_id", "left_anti")
+    rejects = reject_reasons(ids, relevant.select("replay_id", "http_status"), best.select("replay_id"))
     return matches, rejects
 
 
+def rejects_for(links: DataFrame, payloads: DataFrame, matches: DataFrame) -> DataFrame:
+    """Listed ids that ``matches`` lacks, with the reason (see ``reject_reasons``)."""
+    ids = listed_ids(links)
+    relevant = payloads.join(ids, "replay_id", "left_semi").select("replay_id", "http_status")
+    return reject_reasons(ids, relevant, matches.select("replay_id"))
+
+
 def match_summary(matches: DataFrame) -> DataFrame:
     """One row per match: timing, playlist, duration, overtime, rank, team sizes."""
     m = F.col("match")

@@ -65,13 +65,14 @@ def latest_usable(decoded: DataFrame, key: str = "replay_id") -> DataFrame:
     return best.select(key, "_best.fetched_at", "_best.body_json")
 
 
-def reject_reasons(listed_ids: DataFrame, decoded: DataFrame, key: str = "replay_id") -> DataFrame:
+def reject_reasons(listed_ids: DataFrame, payloads: DataFrame, usable_ids: DataFrame,
+                   key: str = "replay_id") -> DataFrame:
     """Listed ids without a usable fetch, with the reason: no_fetch, http_error
-    (no 200 response) or unparsable."""
-    per_id = decoded.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.max((F.col("http_status") == 200).cast("int")).alias("_ok"),
-        F.max(F.col("usable").cast("int")).alias("_usable"))
-    joined = listed_ids.join(per_id, key, "left")
-    reason = (F.when(F.col("_n").isNull(), "no_fetch").when(F.col("_ok") == 0, "http_error")
-              .when(F.col("_usable") == 0, "unparsable"))
-    return joined.select(key, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    (no 200 response) or unparsable (a 200 response that did not decode).
+
+    Needs only the ids that have a usable fetch and the status codes, so no
+    body is decoded a second time."""
+    per_id = payloads.groupBy(key).agg(F.max((F.col("http_status") == 200).cast("int")).alias("_ok"))
+    missing = listed_ids.join(usable_ids.select(key), key, "left_anti").join(per_id, key, "left")
+    reason = F.when(F.col("_ok").isNull(), "no_fetch").when(F.col("_ok") == 0, "http_error").otherwise("unparsable")
+    return missing.select(key, reason.alias("reason"))

@@ -95,6 +95,10 @@ def test_upserts_are_idempotent_and_requests_apply_once(spark, sample, tmp_path)
     new = {(d, r.platform if d == "platform" else r.genre if d == "genre" else r.publisher)
            for d, df in grown.items() for r in df.filter("is_new").collect()}
     assert new == {("platform", "Nova"), ("genre", "Rhythm"), ("publisher", "New Co")}
+    grown_platforms = grown["platform"].drop("is_new")
+    again = wh.upsert_dimension(grown_platforms, requests.select("platform"), "platform", "platform_id")
+    assert again.filter("is_new").count() == 0
+    assert sorted(map(tuple, again.drop("is_new").collect())) == sorted(map(tuple, grown_platforms.collect()))
     top = w.platforms.agg(F.max("platform_id")).first()[0]
     assert grown["platform"].filter("is_new").first().platform_id > top
     state = str(tmp_path / "requests")

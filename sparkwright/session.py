@@ -34,6 +34,9 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Landed pages and payload bodies are large: hand Python workers at most
+    # 1,000 of them per Arrow batch.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

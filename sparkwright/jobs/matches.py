@@ -69,35 +69,43 @@ def _flat(spark: SparkSession, root: str, scalars_only: bool = False) -> DataFra
 
 
 def extract_replay_links(spark: SparkSession, root: str) -> DataFrame:
+    """(page_id, pos, replay_id): one row per replay anchor of the landed listing pages."""
     return _links(spark, root)
 
 
 def compile_match_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Compile (or recompile, merging the previous version) the matches; one summary row per match."""
     return mp.match_summary(compile_matches(spark, root)[0])
 
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Listed replay ids without a usable fetch, with the reason."""
     _matches(spark, root)
     return spark.read.parquet(f"{_COMPILED[(work_dir(spark), root)]}/rejects")
 
 
 def match_schema_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf paths present in only one of the early and late batches of match records."""
     return mp.schema_diff(_matches(spark, root), _batch_paths(spark, root))
 
 
 def flatten_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The flat match table: one column per field the bodies hold, player lists as arrays."""
     return _flat(spark, root)
 
 
 def clean_and_combine_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Early and late batches cleaned separately (fill, then drop incomplete rows) and appended by name."""
     return mp.clean_match_batches(_matches(spark, root), _batch_paths(spark, root))
 
 
 def match_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values (null, or NaN in floating columns) per scalar column of the flat table."""
     return mp.null_profile(_flat(spark, root, scalars_only=True))
 
 
 def match_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Type and non-null count of every column of the flat table, with its row count."""
     return mp.table_profile(_flat(spark, root))
 
 
@@ -112,30 +120,37 @@ def export_matches_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_sides(spark: SparkSession, root: str) -> DataFrame:
+    """One row per match and side with the team's statistics under common names."""
     return mp.split_sides(_matches(spark, root))
 
 
 def compare_sides(spark: SparkSession, root: str) -> DataFrame:
+    """Per match and metric, the two teams' values and their difference."""
     return mp.compare_sides(_matches(spark, root))
 
 
 def players_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per match and side with the first three players in slot-prefixed columns."""
     return mp.players_wide(_matches(spark, root))
 
 
 def players_long(spark: SparkSession, root: str) -> DataFrame:
+    """One row per player in the first three slots of each side."""
     return mp.players_long(_matches(spark, root))
 
 
 def car_counts_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """How often each car is used in each player slot."""
     return mp.counts_by_slot(mp.players_long(_matches(spark, root)), "car_name")
 
 
 def top_participants(spark: SparkSession, root: str) -> DataFrame:
+    """The ten player names with the most appearances, with per-slot counts."""
     counts = mp.counts_by_slot(mp.players_long(_matches(spark, root)), "name")
     return mp.top_by_total(counts, "name", 10)
 
 
 def player_stat_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson r between every pair of the 34 player statistics and the mvp flag."""
     return mp.player_stat_correlation(mp.players_long(_matches(spark, root)))
 

@@ -31,6 +31,7 @@ def parse_notables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notable_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many documents hold each top-level field with each JSON type."""
     apply_session_defaults(spark)
     return docs.field_profile(read_table(spark, root, "notables"), "body")
 
@@ -86,6 +87,7 @@ def update_notables_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_notables_by_names(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose name is one of FOUND_NAMES, twins included."""
     parsed = parse_notables(spark, root)
     return parsed.filter((F.col("name") == FOUND_NAMES[0]) | (F.col("name") == FOUND_NAMES[1]))
 

@@ -33,6 +33,7 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def people_with_seven_children(spark: SparkSession, root: str) -> DataFrame:
+    """People whose numChildren field is 7, whatever their list holds."""
     return _people(spark, root).filter(F.col("numChildren") == 7)
 
 
@@ -44,10 +45,12 @@ def children_of_seven(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ca_six_children(spark: SparkSession, root: str) -> DataFrame:
+    """People in CA with six children, all fields."""
     return _people(spark, root).filter((F.col("state") == "CA") & (F.col("numChildren") == 6))
 
 
 def ca_six_or_seven_children(spark: SparkSession, root: str) -> DataFrame:
+    """People in CA with six or seven children and a list of six or seven items."""
     p = _people(spark, root)
     return p.filter((F.col("state") == "CA") & F.col("numChildren").isin(6, 7)
                     & F.coalesce(F.size("children").isin(6, 7), F.lit(False))).select(
@@ -55,40 +58,48 @@ def ca_six_or_seven_children(spark: SparkSession, root: str) -> DataFrame:
 
 
 def children_name_match(spark: SparkSession, root: str) -> DataFrame:
+    """People with any child item matching CHILD_PATTERN, with the whole list."""
     p = _people(spark, root)
     return p.filter(F.coalesce(F.exists("children", lambda x: x.rlike(CHILD_PATTERN)), F.lit(False))).select(
         "pid", "children")
 
 
 def count_by_children(spark: SparkSession, root: str) -> DataFrame:
+    """Head count per numChildren value."""
     return _people(spark, root).groupBy("numChildren").agg(F.count(F.lit(1)).alias("numInGroup"))
 
 
 def salary_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Mean salary and head count per state."""
     return docs.group_stats(_people(spark, root), "state", "salary", ("avg", "count"), names=_STATS)
 
 
 def salary_in_state(spark: SparkSession, root: str) -> DataFrame:
+    """Mean salary and head count of WI: one row, or none."""
     return docs.group_stats(_people(spark, root), "state", "salary", ("avg", "count"),
                             where=F.col("state") == "WI", names=_STATS)
 
 
 def midwest_salary_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, least and greatest salary and head count per listed state."""
     return docs.group_stats(_people(spark, root), "state", "salary", ("avg", "min", "max", "count"),
                             where=F.col("state").isin(MIDWEST), names=_STATS)
 
 
 def high_salary_states(spark: SparkSession, root: str) -> DataFrame:
+    """States whose mean salary is at least HIGH_SALARY."""
     return docs.group_stats(_people(spark, root), "state", "salary", ("avg", "count"),
                             min_avg=HIGH_SALARY, names=_STATS)
 
 
 def midwest_high_salary_states(spark: SparkSession, root: str) -> DataFrame:
+    """Listed states whose mean salary is at least HIGH_SALARY, with full statistics."""
     return docs.group_stats(_people(spark, root), "state", "salary", ("avg", "min", "max", "count"),
                             where=F.col("state").isin(MIDWEST), min_avg=HIGH_SALARY, names=_STATS)
 
 
 def find_person_by_pid(spark: SparkSession, root: str) -> DataFrame:
+    """Name, state and salary of each looked-up pid that exists."""
     return _people(spark, root).filter(F.col("pid").isin(LOOKUP_PIDS)).select(
         "pid", "firstName", "lastName", "state", "salary")
 

@@ -39,15 +39,18 @@ def load_geo_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def close_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every unordered pair of valid points within RADIUS, by the grid join."""
     return spatial.close_pairs(_valid(spark, root), RADIUS, CELL_SIZE)
 
 
 def close_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """For each valid point, the number of other points within RADIUS (0 included)."""
     points = _valid(spark, root)
     return spatial.neighbour_counts(points, spatial.close_pairs(points, RADIUS, CELL_SIZE))
 
 
 def points_by_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Per grid cell, the sorted ids of points in it or a neighbouring cell."""
     return spatial.points_by_cell(_valid(spark, root), CELL_SIZE)
 
 

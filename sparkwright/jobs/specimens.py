@@ -24,15 +24,18 @@ def _split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_specimen_training(spark: SparkSession, root: str) -> DataFrame:
+    """Complete specimens with the encoded label."""
     return _training(spark, root)
 
 
 def label_encode_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Each class letter with its label, in sorted order."""
     apply_session_defaults(spark)
     return sp.class_labels(read_table(spark, root, "specimens"))
 
 
 def index_specimen_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature value's index by falling frequency and its count."""
     return sp.category_index(_training(spark, root))
 
 
@@ -44,6 +47,7 @@ def specimen_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_specimens(spark: SparkSession, root: str) -> DataFrame:
+    """The train or test side of every training row (hash of seed and id)."""
     return _split(spark, root).select("specimen_id", "split")
 
 
@@ -59,18 +63,21 @@ def _fit_and_save(spark: SparkSession, root: str, name: str, classifier, rows: D
 
 
 def train_decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the encoders and depth-1 tree on the train rows; predict the test rows."""
     split = _split(spark, root).cache()
     model = _fit_and_save(spark, root, "decision_tree", sp.decision_tree(), split.filter("split = 'train'"))
     return sp.predictions(model, split.filter("split = 'test'"))
 
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the encoders and seeded forest on the train rows; predict the test rows."""
     split = _split(spark, root).cache()
     model = _fit_and_save(spark, root, "random_forest", sp.random_forest(), split.filter("split = 'train'"))
     return sp.predictions(model, split.filter("split = 'test'"))
 
 
 def evaluate_specimen_models(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of both models on the train and the test rows."""
     split = _split(spark, root).cache()
     train = split.filter("split = 'train'")
     out = None
@@ -83,6 +90,7 @@ def evaluate_specimen_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_stream_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Write the test rows as ten CSV file groups for a stream; returns each row's file."""
     test = _split(spark, root).filter("split = 'test'")
     return sp.write_stream_files(test, fresh_dir(spark, "stream-batches", source_tag(root)))
 

@@ -83,26 +83,32 @@ def normalize_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_detail_view(spark: SparkSession, root: str) -> DataFrame:
+    """Every release with its game, genre, platform and publisher names and world sales."""
     return wh_plan.release_detail_view(warehouse(spark, root))
 
 
 def validate_warehouse_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per table and rule; zeros on a correct build."""
     return wh_plan.validate_constraints(warehouse(spark, root))
 
 
 def profit_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Releases above each call's regional threshold (PROFIT_CALLS)."""
     return wh_plan.profit_by_region(warehouse(spark, root), PROFIT_CALLS)
 
 
 def genre_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Total regional sales of each called genre (GENRE_PROFIT_CALLS)."""
     return wh_plan.genre_profit(warehouse(spark, root), GENRE_PROFIT_CALLS)
 
 
 def genre_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every genre's total and rank in each region."""
     return wh_plan.genre_rank(warehouse(spark, root))
 
 
 def published_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Releases of each called publisher in each called genre (PUBLISHED_CALLS)."""
     return wh_plan.published_releases(warehouse(spark, root), PUBLISHED_CALLS)
 
 
@@ -117,10 +123,12 @@ def publisher_share_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_dimension_values(spark: SparkSession, root: str) -> DataFrame:
+    """Request values the warehouse does not hold yet, with request counts."""
     return wh_plan.missing_dimension_values(warehouse(spark, root), read_table(spark, root, "release_requests"))
 
 
 def upsert_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """The dimensions grown by the request values, existing ids kept."""
     wh = warehouse(spark, root)
     out = fresh_dir(spark, "upserted-dimensions", source_tag(root))
     return wh_plan.write_grown_dimensions(wh, read_table(spark, root, "release_requests"), out)

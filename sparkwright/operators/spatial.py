@@ -33,6 +33,7 @@ def split_valid_points(raw: DataFrame, id_col: str = "point_id") -> tuple[DataFr
 
 
 def with_cells(points: DataFrame, cell_size: float) -> DataFrame:
+    """Adds the home grid cell (cx, cy) of every point."""
     if not (cell_size > 0 and math.isfinite(cell_size)):
         raise ValueError("cell_size must be a positive finite number")
     return points.withColumn("cx", grid_cell("x", cell_size)).withColumn("cy", grid_cell("y", cell_size))

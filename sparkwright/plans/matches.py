@@ -76,6 +76,7 @@ def replay_links(pages: DataFrame) -> DataFrame:
 
 
 def listed_ids(links: DataFrame) -> DataFrame:
+    """Distinct replay ids named by the links."""
     return links.select("replay_id").distinct()
 
 
@@ -118,6 +119,7 @@ def match_summary(matches: DataFrame) -> DataFrame:
 
 
 def batch_of(matches: DataFrame) -> Column:
+    """'early' for matches created before FORMAT_CHANGE, else 'late'."""
     created = F.to_timestamp(F.col("match")["created"])
     return F.when(created < F.lit(FORMAT_CHANGE).cast("timestamp"), "early").otherwise("late")
 
@@ -365,6 +367,7 @@ def correlation_pairs(df: DataFrame, variables: Sequence[tuple[str, Column]]) ->
 
 
 def player_stat_correlation(players: DataFrame) -> DataFrame:
+    """Pairwise Pearson r of the core and positioning statistics and mvp (as 1.0/0.0)."""
     variables = [(s, F.col(s)) for s in CORE_STATS + POSITIONING_STATS]
     variables.append(("mvp", F.when(F.col("mvp"), 1.0).otherwise(0.0)))
     return correlation_pairs(players, variables).drop("_o")

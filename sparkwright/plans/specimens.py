@@ -73,6 +73,7 @@ def split_rows(training: DataFrame, seed: int = SPLIT_SEED, test_share: float =
 
 
 def encoder_stages() -> list:
+    """Indexers (unseen values get one extra index), one-hot encoders and the assembler."""
     idx = [f"{f}_idx" for f in FEATURES]
     vec = [f"{f}_vec" for f in FEATURES]
     return [
@@ -83,6 +84,7 @@ def encoder_stages() -> list:
 
 
 def fit_encoders(training: DataFrame) -> PipelineModel:
+    """The encoder stages fitted on ``training``."""
     return Pipeline(stages=encoder_stages()).fit(training)
 
 
@@ -92,11 +94,13 @@ def feature_arrays(encoders: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def decision_tree() -> DecisionTreeClassifier:
+    """One classification tree of depth 1 by Gini impurity."""
     return DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, maxDepth=1, maxBins=4,
                                   impurity="gini", seed=FOREST_SEED)
 
 
 def random_forest() -> RandomForestClassifier:
+    """Twenty seeded depth-1 trees on bootstrap samples, four candidate features per split."""
     return RandomForestClassifier(featuresCol="features", labelCol=LABEL, maxDepth=1, maxBins=4, numTrees=20,
                                   featureSubsetStrategy="4", bootstrap=True, impurity="gini", seed=FOREST_SEED)
 
@@ -107,10 +111,12 @@ def fit_model(training: DataFrame, classifier) -> PipelineModel:
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(specimen_id, label, prediction) for ``rows``."""
     return model.transform(rows).select("specimen_id", F.col(LABEL).alias("label"), "prediction")
 
 
 def accuracy(model_name: str, split_name: str, scored: DataFrame) -> DataFrame:
+    """One row: the number of scored rows and the share predicted right."""
     return scored.agg(F.count(F.lit(1)).alias("rows"),
                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).select(
         F.lit(model_name).alias("model"), F.lit(split_name).alias("split"), "rows", "accuracy")

@@ -121,10 +121,12 @@ def quarantine(staging: DataFrame) -> DataFrame:
 
 
 def rejected(classified: DataFrame) -> DataFrame:
+    """Rows of a classified extract that the warehouse rejects, with the reason."""
     return classified.filter(F.col("reason").isNotNull()).select("ranking", F.col("raw_name").alias("name"), "reason")
 
 
 def accepted(classified: DataFrame) -> DataFrame:
+    """Typed rows of a classified extract that the warehouse accepts."""
     return classified.filter(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
@@ -490,6 +492,7 @@ def write_grown_dimensions(wh: Warehouse, requests: DataFrame, root: str) -> Dat
 
 
 def release_message(requests: DataFrame) -> Column:
+    """The confirmation text of a release request, with its values as given."""
     return F.concat(F.lit("New release added: "), F.col("name"), F.lit(" on platform "), F.col("platform"),
                     F.lit(" in genre "), F.col("genre"), F.lit(" by publisher "), F.col("publisher"))
 

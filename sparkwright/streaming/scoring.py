@@ -34,6 +34,7 @@ def csv_file_stream(spark: SparkSession, path: str, schema: str = FEED_SCHEMA, f
 
 
 def drop_incomplete_rows(stream: DataFrame, columns: list[str] = REQUIRED) -> DataFrame:
+    """Drop arriving rows with a missing feature or label."""
     return stream.na.drop(how="any", subset=columns)
 
 

@@ -26,17 +26,21 @@ def _links(spark: SparkSession, root: str) -> DataFrame:
 def compile_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Decode and write the matches and rejects; returns both as written.
 
-    Each compile writes a new version folder and merges the previous version,
-    so the table a reader holds is never overwritten under it."""
+    Each compile writes a new version folder; a later compile in the session
+    decodes only the fetches the previous version had not seen and merges them
+    into its matches, so the table a reader holds is never overwritten."""
     apply_session_defaults(spark)
     key = (work_dir(spark), root)
     earlier_path = _COMPILED.get(key)
     earlier = spark.read.parquet(f"{earlier_path}/matches") if earlier_path else None
+    seen = spark.read.parquet(f"{earlier_path}/seen") if earlier_path else None
     links = _links(spark, root)
     payloads = read_table(spark, root, "match_payloads")
-    matches, _rejects = mp.compile_matches(links, payloads, earlier)
+    matches, _rejects = mp.compile_matches(links, payloads, earlier, seen)
     out = fresh_dir(spark, "matches", source_tag(root))
     matches.write.parquet(f"{out}/matches")
+    # The fetches this version covers, so the next compile decodes only new ones.
+    mp.fetch_keys(payloads.join(mp.listed_ids(links), "replay_id", "left_semi")).write.parquet(f"{out}/seen")
     written = spark.read.parquet(f"{out}/matches")
     mp.rejects_for(links, payloads, written).write.parquet(f"{out}/rejects")
     _COMPILED[key] = out

@@ -80,15 +80,34 @@ def listed_ids(links: DataFrame) -> DataFrame:
     return links.select("replay_id").distinct()
 
 
-def compile_matches(links: DataFrame, payloads: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+FETCH_KEY = ["replay_id", "fetched_at", "_fetch_hash"]
+
+
+def fetch_keys(payloads: DataFrame) -> DataFrame:
+    """(replay_id, fetched_at, _fetch_hash): the identity of each landed fetch."""
+    return payloads.select("replay_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+                           F.xxhash64("http_status", "codec", "body").alias("_fetch_hash"))
+
+
+def compile_matches(links: DataFrame, payloads: DataFrame, earlier: DataFrame | None = None,
+                    seen: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(matches, rejects).  ``matches``: per listed id with a usable fetch, the
     latest one: replay_id, fetched_at, body_json and the parsed ``match``
-    struct.  ``earlier`` (a previous matches table) is merged in, keeping the
-    latest usable fetch per id, so newly landed fetches update a match and a
-    rerun never repeats one.  ``rejects``: listed ids without a usable fetch."""
+    struct.  ``rejects``: listed ids without a usable fetch.
+
+    Incremental use: ``earlier`` is a previous matches table and ``seen`` the
+    fetch keys (see ``fetch_keys``) it was compiled from.  Only fetches not in
+    ``seen`` are decoded; they are merged with ``earlier`` keeping the latest
+    usable fetch per id, so newly landed fetches update a match and a rerun
+    never repeats one."""
     ids = listed_ids(links)
     relevant = payloads.join(ids, "replay_id", "left_semi")
-    decoded = decode_fetches(relevant.select("replay_id", "fetched_at", "http_status", "codec", "body"))
+    fresh = relevant
+    if seen is not None:
+        keyed = relevant.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")).withColumn(
+            "_fetch_hash", F.xxhash64("http_status", "codec", "body"))
+        fresh = keyed.join(seen.select(*FETCH_KEY), FETCH_KEY, "left_anti").drop("_fetch_hash")
+    decoded = decode_fetches(fresh.select("replay_id", "fetched_at", "http_status", "codec", "body"))
     candidates = decoded.select("replay_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
                                 "body_json", "usable")
     if earlier is not None:

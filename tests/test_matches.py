@@ -94,6 +94,16 @@ def test_compile_and_reject(spark):
                                                                  "m6": "no_fetch"}
     merged, _ = mp.compile_matches(links, pay.filter("replay_id = 'm2'"), earlier=matches)
     assert merged.count() == 3
+    # Incremental: the first compile saw all but the newest m1 fetch; the second
+    # decodes only that one and ends equal to compiling everything at once.
+    older = pay.filter("NOT (replay_id = 'm1' AND fetched_at > '2026-04-02 12:00:00')")
+    first, _ = mp.compile_matches(links, older)
+    assert {r.replay_id: r.fetched_at for r in first.collect()}["m1"] == dt.datetime(2026, 4, 2)
+    second, rej2 = mp.compile_matches(links, pay, earlier=first, seen=mp.fetch_keys(older))
+    whole = sorted((r.replay_id, r.fetched_at, r.body_json) for r in matches.collect())
+    assert sorted((r.replay_id, r.fetched_at, r.body_json) for r in second.collect()) == whole
+    assert {r.replay_id: r.reason for r in rej2.collect()} == {"m4": "http_error", "m5": "unparsable",
+                                                              "m6": "no_fetch"}
 
 
 def test_reshaping(spark):

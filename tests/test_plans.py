@@ -34,3 +34,12 @@ def test_no_python_workers(spark, data_dir, job):
 def test_python_only_for_parsing(spark, data_dir):
     links_plan = plan_of(mj.extract_replay_links(spark, f"{data_dir}/sf0.001"))
     assert "MapInPandas" in links_plan or "PythonMapInArrow" in links_plan
+
+
+def test_surrogate_key_windows_are_partitioned(spark):
+    from sparkwright.operators.keys import assign_surrogate_keys
+
+    df = spark.range(1000).selectExpr("CAST(id AS STRING) AS k")
+    plan = plan_of(assign_surrogate_keys(df, ["k"], "id", buckets=16))
+    row_windows = [line for line in plan.splitlines() if "row_number()" in line]
+    assert row_windows and all("_bucket" in line for line in row_windows)

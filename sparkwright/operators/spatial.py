@@ -73,15 +73,6 @@ def close_pairs(points: DataFrame, radius: float, cell_size: float | None = None
     return joined.select("id_a", "id_b", dist.alias("distance")).filter(F.col("distance") <= F.lit(float(radius)))
 
 
-def close_pairs_exact(points: DataFrame, radius: float, id_col: str = "point_id") -> DataFrame:
-    """The same pairs by comparing every pair (quadratic; a check for small inputs)."""
-    a = points.select(F.col(id_col).alias("id_a"), F.col("x").alias("ax"), F.col("y").alias("ay"))
-    b = points.select(F.col(id_col).alias("id_b"), F.col("x").alias("bx"), F.col("y").alias("by"))
-    dist = _distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    return a.join(b, F.col("id_a") < F.col("id_b")).select("id_a", "id_b", dist.alias("distance")).filter(
-        F.col("distance") <= F.lit(float(radius)))
-
-
 def neighbour_counts(points: DataFrame, pairs: DataFrame, id_col: str = "point_id") -> DataFrame:
     """Per point, the number of other points within the radius (0 included)."""
     ends = pairs.select(F.explode(F.array("id_a", "id_b")).alias(id_col))

@@ -138,13 +138,6 @@ def typed_sales(staging: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def build_dimension(typed: DataFrame, column: str, id_col: str, buckets: int = 64) -> DataFrame:
-    """One row per distinct value under the collation: the code-point-least
-    spelling and a stable surrogate id."""
-    values = typed.groupBy(fold_key(column).alias("_k")).agg(F.min(strip_ws(column)).alias(column))
-    return assign_surrogate_keys(values.select(column), [column], id_col, buckets=buckets).select(id_col, column)
-
-
 def build_dimensions(typed: DataFrame, buckets: int = 64) -> DataFrame:
     """All three dimensions in one pass over the typed rows, as
     (dimension, value, id); ids are unique across dimensions."""

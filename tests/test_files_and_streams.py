@@ -8,7 +8,7 @@ import time
 
 from sparkwright.plans import specimens as sp
 from sparkwright.sources.files import (nested_as_json, read_csv, read_inferred_csv, read_json_documents,
-                                      read_text_csv, scan_point_directory, write_csv)
+                                      read_text_csv, read_typed_csv, scan_point_directory, write_csv)
 from sparkwright.streaming import scoring
 
 
@@ -50,6 +50,12 @@ def test_inferred_csv_and_json_documents(spark, tmp_path):
     assert {r.name: r.birth for r in docs.collect()} == {"A": "1901", "B": None}
 
 
+def test_typed_csv_binds_by_position(spark, tmp_path):
+    (tmp_path / "typed.csv").write_text("class,shape,n\np,x,1\ne,,2\n")
+    df = read_typed_csv(spark, str(tmp_path / "typed.csv"), "cls string, cap_shape string, n int")
+    assert [tuple(r) for r in df.collect()] == [("p", "x", 1), ("e", None, 2)]
+
+
 def _feed_files(folder, rows_per_file):
     folder.mkdir()
     header = "specimen_id,file_name,arrived_at,collected_at,cap_shape,cap_surface,mushroom_classification\n"

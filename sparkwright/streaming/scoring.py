@@ -72,6 +72,23 @@ def run_to_files(scored: DataFrame, run: SinkRun, timeout_s: float = 600.0) -> D
     return scored.sparkSession.read.parquet(run.output)
 
 
+def run_together(runs: list[tuple[DataFrame, SinkRun]], timeout_s: float = 600.0) -> list[DataFrame]:
+    """Start several independent scoring queries at once (each with its own
+    checkpoint and progress) and wait for all; returns their sink tables."""
+    import time
+
+    queries = [start_to_files(scored, run) for scored, run in runs]
+    deadline = time.monotonic() + timeout_s
+    for query in queries:
+        if not query.awaitTermination(max(0.0, deadline - time.monotonic())):
+            for q in queries:
+                q.stop()
+            raise TimeoutError(f"scoring streams did not finish within {timeout_s} s")
+        if query.exception() is not None:
+            raise query.exception()
+    return [scored.sparkSession.read.parquet(run.output) for scored, run in runs]
+
+
 def run_part_way(scored: DataFrame, run: SinkRun, batches: int, timeout_s: float = 600.0) -> int:
     """Start the stream and stop it once ``batches`` micro-batches are committed
     (or it ends first).  Returns the number of committed batches seen."""

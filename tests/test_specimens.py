@@ -74,3 +74,19 @@ def test_tree_and_forest_laws(spark):
     acc = sp.accuracy("random_forest", "test", sp.predictions(forest, test)).first().accuracy
     majority = max(test.filter(F.col("mushroom_classification") == v).count() for v in (0.0, 1.0)) / test.count()
     assert acc >= majority - 0.01
+
+
+def test_stream_files(spark, tmp_path):
+    import glob
+
+    rows = sp.split_rows(sp.training_rows(specimens(spark, 600))).filter("split = 'test'")
+    out = str(tmp_path / "files")
+    assigned = {r.specimen_id: r.file_no for r in sp.write_stream_files(rows, out).collect()}
+    assert assigned == {r.specimen_id: r.specimen_id % 10 for r in rows.collect()}
+    for n in range(10):
+        files = glob.glob(f"{out}/file_no={n}/*.csv")
+        assert len(files) == 1
+        with open(files[0]) as fh:
+            assert fh.readline().strip() == "cap_shape,cap_surface,mushroom_classification"
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == len(assigned)

@@ -1,0 +1,51 @@
+"""Connected components of links between numbered rows, as Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkwright.llm.storage import stored
+
+
+def _toward_least(links: DataFrame, keep_larger: bool) -> DataFrame:
+    """One star step: link the neighbours of each node to its least neighbour.
+
+    ``links`` holds (a, b) with a > b.  The large step moves larger neighbours
+    only, the small step moves smaller ones and the node itself.
+    """
+    if keep_larger:
+        around = links.union(links.select("b", "a")).toDF("node", "other")
+    else:
+        around = links.toDF("node", "other")
+    least = around.groupBy("node").agg(F.min("other").alias("least")).select(
+        "node", F.least("node", "least").alias("least"))
+    moved = around.join(least, "node")
+    if keep_larger:
+        moved = moved.filter("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = moved.select(F.col("other").alias("a"), F.col("least").alias("b")).union(least.select("node", "least"))
+    return moved.filter("a > b").distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every linked node; the component is its least node.
+
+    ``links`` holds two long columns.  Rows with a null or with equal ends are
+    ignored; an empty table gives an empty result.  Alternating large and small
+    star steps end after a number of rounds that grows with the logarithm of
+    the longest chain.  A node with very many links is never gathered: its
+    least neighbour is pre-aggregated, and the join back can be split.
+    """
+    a, b = links.columns
+    links = stored(links.filter(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
+    state = None
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            break
+        state = now
+        links = stored(_toward_least(_toward_least(links, True), False), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct())

@@ -176,7 +176,10 @@ def _unlinked(ids: tuple) -> tuple[int, ...]:
     return tuple(out)
 
 
-piece_model = lru_cache(maxsize=1)(PieceModel)
+@lru_cache(maxsize=1)
+def piece_model(model: bytes) -> PieceModel:
+    """The model, loaded once per Python worker."""
+    return PieceModel(model)
 
 
 def _alternatives(model: PieceModel, at: list[tuple[str, tuple[int, ...], int]], score: float, n: int) -> list[dict]:

@@ -171,7 +171,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = docs.filter("doc_id is not null")
     sketch = stored(merge_sketches(sketch_windows(named, window)), "window-sketch")
-    windows = stored(candidate_windows(named, window, sketch), "windows")
+    windows = candidate_windows(named, window, sketch)
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = (windows.join(first.filter("last > first"), ["h1", "h2"]).filter("doc_id > first")
                 .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))

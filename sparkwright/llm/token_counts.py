@@ -58,7 +58,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     ``cache`` is a folder on shared storage: a table of the counts known by the
     digest of the text (null becomes empty, nothing else changes, since white
     space and letter case change the tokens) and the digest of the tokenizer
-    file.  Texts that it lacks are encoded once each and appended.  A run that
+    file.  Texts that it lacks are encoded once each (once more for a repeated
+    row) and appended.  A run that
     stops half-way leaves the cache readable; rows that two runs append at once
     are merged on reading.
     """

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.plans import matches as mp
 from sparkwright.sources.files import nested_as_json, read_csv, write_csv
-from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
+from sparkwright.session import apply_session_defaults, fresh_dir, input_version, read_table, source_tag, work_dir
 
+INPUTS = ("listing_pages", "match_payloads")
 _COMPILED: dict[tuple[str, str], str] = {}
+# The input files that each compiled version was made from.
+_COMPILED_FROM: dict[str, tuple] = {}
 _PATHS: dict[str, dict[str, set[str]]] = {}
 
 
@@ -34,6 +37,7 @@ def compile_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     earlier_path = _COMPILED.get(key)
     earlier = spark.read.parquet(f"{earlier_path}/matches") if earlier_path else None
     seen = spark.read.parquet(f"{earlier_path}/seen") if earlier_path else None
+    version = input_version(spark, root, *INPUTS)
     links = _links(spark, root)
     payloads = read_table(spark, root, "match_payloads")
     matches, _rejects = mp.compile_matches(links, payloads, earlier, seen)
@@ -44,12 +48,13 @@ def compile_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     written = spark.read.parquet(f"{out}/matches")
     mp.rejects_for(links, payloads, written).write.parquet(f"{out}/rejects")
     _COMPILED[key] = out
+    _COMPILED_FROM[out] = version
     return spark.read.parquet(f"{out}/matches"), spark.read.parquet(f"{out}/rejects")
 
 
 def _matches(spark: SparkSession, root: str) -> DataFrame:
     path = _COMPILED.get((work_dir(spark), root))
-    if path is None:
+    if path is None or _COMPILED_FROM[path] != input_version(spark, root, *INPUTS):
         return compile_matches(spark, root)[0]
     return spark.read.parquet(f"{path}/matches")
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sparkwright.operators import documents as docs
 from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag
 
-FIELD_ORDER = ["name", "birth", "death", "gender", "knownFor", "notes"]
+FIELDS = {"name": "string", "birth": "string", "death": "string", "gender": "string", "knownFor": "array<string>",
+          "notes": "string"}
 TWIN_NAME = "Hugo Novak"
 FOUND_NAMES = ["Hugo Novak", "Ines Szabo"]
 RENAME_PATTERN, NEW_NAME = "Novak", "Admiral Novak"
@@ -27,7 +28,7 @@ BIRTH_EXACT = "1949"
 def parse_notables(spark: SparkSession, root: str) -> DataFrame:
     """One row per document with a column per field found in any body."""
     apply_session_defaults(spark)
-    return docs.parse_documents(read_table(spark, root, "notables"), "body", ("doc_id",), FIELD_ORDER)
+    return docs.parse_documents(read_table(spark, root, "notables"), "body", ("doc_id",), FIELDS)
 
 
 def notable_field_profile(spark: SparkSession, root: str) -> DataFrame:

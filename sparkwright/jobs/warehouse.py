@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.plans import warehouse as wh_plan
-from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag, work_dir
+from sparkwright.session import apply_session_defaults, fresh_dir, input_version, read_table, source_tag, work_dir
 
 # The standard calls of the three reports: thresholds and regions, genres and regions, publishers and genres.
 PROFIT_CALLS = [(35, "WD"), (12, "EU"), (10, "JP")]
@@ -20,7 +20,12 @@ GENRE_PROFIT_CALLS = [("Sports", "WD"), ("Role-playing", "NA"), ("Role-playing",
 PUBLISHED_CALLS = [("Northwind Interactive", "Sports"), ("Northwind Interactive", "Puzzle"),
                    ("Nobody Such Games", "Action")]
 
-_BUILT: dict[tuple[str, str], wh_plan.Warehouse] = {}
+_BUILT: dict[tuple, wh_plan.Warehouse] = {}
+
+
+def _build_key(spark: SparkSession, root: str) -> tuple:
+    """A build serves only the session that made it and the extract it was made from."""
+    return spark.sparkContext.applicationId, work_dir(spark), root, input_version(spark, root, "game_sales_raw")
 
 
 def _staging(spark: SparkSession, root: str) -> DataFrame:
@@ -37,14 +42,14 @@ def build_warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
     for later reports in this session."""
     apply_session_defaults(spark)
     wh = wh_plan.normalize_sales(_staging(spark, root), warehouse_root(spark, root))
-    _BUILT[(work_dir(spark), root)] = wh
+    _BUILT[_build_key(spark, root)] = wh
     return wh
 
 
 def warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
-    """The written warehouse for ``root``, built on first use in this session."""
+    """The written warehouse for ``root``, built on first use in this session and again when the extract changes."""
     apply_session_defaults(spark)
-    built = _BUILT.get((work_dir(spark), root))
+    built = _BUILT.get(_build_key(spark, root))
     return built if built is not None else build_warehouse(spark, root)
 
 

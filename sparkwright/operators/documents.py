@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.variant_schema import json_type_name, variant_schema_to_ddl
-from sparkwright.operators.keys import assign_surrogate_keys
+from sparkwright.operators.keys import global_position
 
 
 # ---------------------------------------------------------------- reading
@@ -28,20 +29,24 @@ def infer_document_schema(df: DataFrame, body_col: str = "body") -> str:
     """Union of the fields of every JSON body in the collection, as a Spark DDL
     struct.  The whole collection is scanned (a distributed aggregate of the
     per-document schemas), never a sample."""
-    objects = df.filter(F.ltrim(F.col(body_col)).startswith("{"))
+    objects = df.filter(F.col(body_col).rlike(r"^\s*\{"))
     merged = objects.select(F.expr(f"schema_of_variant_agg(try_parse_json(`{body_col}`))").alias("s")).first()[0]
     return variant_schema_to_ddl(merged or "OBJECT<>")
 
 
 def parse_documents(df: DataFrame, body_col: str = "body", keep: Sequence[str] = ("doc_id",),
-                    field_order: Sequence[str] = ()) -> DataFrame:
+                    declared: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
     """One column per top-level field found in any body; absent or JSON null is
-    null.  Fields named in ``field_order`` come first, the rest by name."""
+    null.  The fields of ``declared`` (name to type) come first and
+    are there even if no body holds them; the rest follow by name."""
     ddl = infer_document_schema(df, body_col)
     parsed = df.select(*keep, F.from_json(F.col(body_col), ddl).alias("_doc"))
     fields = [f.name for f in parsed.schema["_doc"].dataType.fields]
-    ordered = [f for f in field_order if f in fields] + sorted(f for f in fields if f not in field_order)
-    return parsed.select(*keep, *[F.col("_doc").getField(f).alias(f) for f in ordered])
+    held = {f: F.col("_doc").getField(f) for f in fields}
+    absent = {f: F.lit(None).cast(kind) for f, kind in declared.items() if f not in held}
+    columns = held | absent
+    ordered = [f for f in declared if f in columns] + sorted(f for f in fields if f not in declared)
+    return parsed.select(*keep, *[columns[f].alias(f) for f in ordered])
 
 
 def field_profile(df: DataFrame, body_col: str = "body") -> DataFrame:
@@ -156,9 +161,9 @@ def insert_documents(df: DataFrame, new: DataFrame, key: str, order_by: Sequence
     in ``order_by`` order (a unique key of ``new``).  Documents may repeat
     existing content and may bring fields the collection lacks; a field one
     side lacks is null in its rows."""
-    top = df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    numbered = assign_surrogate_keys(new.drop(key) if key in new.columns else new, list(order_by), key,
-                                     start=int(top) + 1, buckets=16)
+    top = int(df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
+    numbered = global_position(new.drop(key) if key in new.columns else new, [F.col(c) for c in order_by], key)
+    numbered = numbered.withColumn(key, F.col(key) + top)
     return df.unionByName(numbered.drop(*[c for c in order_by if c not in df.columns]), allowMissingColumns=True)
 
 

@@ -112,7 +112,8 @@ def compile_matches(links: DataFrame, payloads: DataFrame, earlier: DataFrame |
                                 "body_json", "usable")
     if earlier is not None:
         candidates = candidates.unionByName(
-            earlier.select("replay_id", "fetched_at", "body_json", F.lit(True).alias("usable")))
+            earlier.join(ids, "replay_id", "left_semi")
+            .select("replay_id", "fetched_at", "body_json", F.lit(True).alias("usable")))
     best = latest_usable(candidates)
     matches = best.withColumn("match", F.from_json("body_json", MATCH_TYPE))
     rejects = reject_reasons(ids, relevant.select("replay_id", "http_status"), best.select("replay_id"))
@@ -245,6 +246,8 @@ def clean_match_batches(matches: DataFrame, paths: dict[str, set[str]] | None =
     paths = paths if paths is not None else batch_paths(matches)
     batches = {b: flatten_matches(tagged.filter(F.col("_batch") == b), paths[b], scalars_only=True)
                for b in ["early", "late"] if b in paths}
+    if not batches:
+        return flatten_matches(matches.limit(0), set(), scalars_only=True).withColumn("batch", F.lit(""))
     combined = clean_and_combine(batches, {"overtime_seconds": 0.0, "blue_name": ""})
     everything = set().union(*paths.values()) if paths else set()
     order = [c for c in flatten_matches(matches.limit(0), everything, scalars_only=True).columns]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 FEATURES = ["cap_shape", "cap_surface"]
 CLASS_COL = "mushroom_class"
 LABEL = "mushroom_classification"
+# Edible is 0.0 and poisonous 1.0, also where the training rows hold only one of them.
+CLASSES = ["e", "p"]
 SPLIT_SEED = 42
 TEST_SHARE = 0.3
 FOREST_SEED = 42
@@ -45,7 +47,10 @@ def class_labels(specimens: DataFrame) -> DataFrame:
 def training_rows(specimens: DataFrame) -> DataFrame:
     """Specimens with class and both features present, with the encoded label."""
     complete = specimens.dropna(subset=[CLASS_COL] + FEATURES)
-    return label_encoder(complete).transform(complete).select("specimen_id", *FEATURES, LABEL)
+    model = label_encoder(complete)
+    if set(model.labels) < set(CLASSES):
+        model = StringIndexerModel.from_labels(CLASSES, CLASS_COL, LABEL, handleInvalid="skip")
+    return model.transform(complete).select("specimen_id", *FEATURES, LABEL)
 
 
 def category_index(training: DataFrame) -> DataFrame:

@@ -294,10 +294,10 @@ def validate_constraints(wh: Warehouse) -> DataFrame:
     too_long("games", wh.games, "name", MAX_LENGTH["name"])
     rel = wh.releases.select("release_id", "ranking", "game_id", "genre_id", "platform_id", "publisher_id")
     orphan = (
-        rel.join(wh.games.select("game_id", F.lit(True).alias("_g")), "game_id", "left")
-        .join(wh.genres.select("genre_id", F.lit(True).alias("_ge")), "genre_id", "left")
-        .join(wh.platforms.select("platform_id", F.lit(True).alias("_p")), "platform_id", "left")
-        .join(wh.publishers.select("publisher_id", F.lit(True).alias("_u")), "publisher_id", "left")
+        rel.join(wh.games.select("game_id", F.lit(True).alias("_g")).distinct(), "game_id", "left")
+        .join(wh.genres.select("genre_id", F.lit(True).alias("_ge")).distinct(), "genre_id", "left")
+        .join(wh.platforms.select("platform_id", F.lit(True).alias("_p")).distinct(), "platform_id", "left")
+        .join(wh.publishers.select("publisher_id", F.lit(True).alias("_u")).distinct(), "publisher_id", "left")
     )
     bad = F.col("_g").isNull() | F.col("_ge").isNull() | F.col("_p").isNull() | F.col("_u").isNull()
     checks.append(orphan.agg(F.count_if(bad).alias("violations"))
@@ -404,7 +404,7 @@ def platform_year_sales(wh: Warehouse) -> DataFrame:
 
 def publisher_share_by_region(wh: Warehouse, regions: Iterable[str] = REGIONS) -> DataFrame:
     """Each publisher's sales in each region and its share of the region's
-    total.  Publishers are grouped first, so the window that sums a region
+    total (null where that is 0).  Publishers are grouped first, so the window that sums a region
     runs over one row per publisher, never over releases."""
     m = _release_measures(wh)
     codes = [normalize_region(r) for r in regions]
@@ -414,7 +414,7 @@ def publisher_share_by_region(wh: Warehouse, regions: Iterable[str] = REGIONS) -
     rows = per_pub.join(wh.publishers, "publisher_id").select("publisher", F.inline(entries))
     total = F.sum("profit").over(Window.partitionBy("region"))
     return rows.select("region", "publisher", F.col("profit").cast("decimal(28,2)").alias("profit"),
-                       (F.col("profit").cast("double") / total.cast("double")).alias("share"))
+                       F.try_divide(F.col("profit").cast("double"), total.cast("double")).alias("share"))
 
 
 # ---------------------------------------------------------------- incremental loads

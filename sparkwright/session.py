@@ -116,6 +116,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def input_version(spark: SparkSession, root: str, *names: str) -> tuple:
+    """Names, sizes and times of the files of some input tables: it changes when they do."""
+    found = []
+    for name in names:
+        table = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        files = table.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(table, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on whatever store the path names."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -62,6 +62,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header into the new folder ``path``.
     Nested columns must be turned into text first (see ``nested_as_json``)."""
     (df.write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
@@ -85,11 +86,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:
-    """Turn every struct, array or map column into JSON text."""
+    """Turn every struct, array or map column into JSON text, null fields included."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            cols.append(F.to_json(F.col(f"`{f.name}`")).alias(f.name))
+            cols.append(F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)

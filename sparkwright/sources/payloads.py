@@ -50,7 +50,7 @@ def decode_fetches(payloads: DataFrame) -> DataFrame:
         "_j", F.when(ok & (F.col("codec") == "json"), F.col("body")))
     in_python = payloads.filter(F.coalesce(literal, F.lit(False))).withColumn(
         "_j", python_literal_to_json(F.col("body")))
-    is_obj = F.ltrim(F.col("_j")).startswith("{") & F.try_parse_json(F.col("_j")).isNotNull()
+    is_obj = F.col("_j").rlike(r"^\s*\{") & F.try_parse_json(F.col("_j")).isNotNull()
     return (in_jvm.unionByName(in_python)
             .withColumn("usable", F.coalesce(is_obj, F.lit(False)))
             .withColumn("body_json", F.when(F.col("usable"), F.col("_j"))).drop("_j"))

@@ -14,6 +14,7 @@ deployment uses a processing-time trigger with the same plan.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwright.session import path_exists
+
 FEED_SCHEMA = ("specimen_id bigint, file_name string, arrived_at timestamp, collected_at timestamp, "
                "cap_shape string, cap_surface string, mushroom_classification double")
 REQUIRED = ["cap_shape", "cap_surface", "mushroom_classification"]
@@ -60,56 +63,44 @@ def start_to_files(scored: DataFrame, run: SinkRun, name: str | None = None) ->
     return writer.start(run.output)
 
 
-def run_to_files(scored: DataFrame, run: SinkRun, timeout_s: float = 600.0) -> DataFrame:
-    """Run until every available file is read (bounded wait) and return the sink table."""
-    query = start_to_files(scored, run)
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+def _finish(query: StreamingQuery, timeout_s: float | None) -> None:
+    finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination()
+    if finished is False:
         query.stop()
         raise TimeoutError(f"scoring stream did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_to_files(scored: DataFrame, run: SinkRun, timeout_s: float | None = None) -> DataFrame:
+    """Run until every available file is read and return the sink table.
+
+    The run ends by itself; it is stopped early only if the caller sets a limit."""
+    _finish(start_to_files(scored, run), timeout_s)
     return scored.sparkSession.read.parquet(run.output)
 
 
-def run_together(runs: list[tuple[DataFrame, SinkRun]], timeout_s: float = 600.0) -> list[DataFrame]:
+def run_together(runs: list[tuple[DataFrame, SinkRun]], timeout_s: float | None = None) -> list[DataFrame]:
     """Start several independent scoring queries at once (each with its own
     checkpoint and progress) and wait for all; returns their sink tables."""
-    import time
-
     queries = [start_to_files(scored, run) for scored, run in runs]
-    deadline = time.monotonic() + timeout_s
-    for query in queries:
-        if not query.awaitTermination(max(0.0, deadline - time.monotonic())):
-            for q in queries:
-                q.stop()
-            raise TimeoutError(f"scoring streams did not finish within {timeout_s} s")
-        if query.exception() is not None:
-            raise query.exception()
+    try:
+        for query in queries:
+            _finish(query, timeout_s)
+    finally:
+        for query in queries:
+            query.stop()
     return [scored.sparkSession.read.parquet(run.output) for scored, run in runs]
 
 
-def run_part_way(scored: DataFrame, run: SinkRun, batches: int, timeout_s: float = 600.0) -> int:
-    """Start the stream and stop it once ``batches`` micro-batches are committed
-    (or it ends first).  Returns the number of committed batches seen."""
-    import time
-
+def run_part_way(scored: DataFrame, run: SinkRun, batches: int) -> None:
+    """Start the stream and stop it once the checkpoint holds ``batches``
+    committed micro-batches, or it ends first."""
     query = start_to_files(scored, run)
-    deadline = time.monotonic() + timeout_s
-    done = 0
-    while query.isActive and time.monotonic() < deadline:
-        done = len(query.recentProgress)
-        if done >= batches:
-            break
+    last = f"{run.checkpoint}/commits/{batches - 1}"
+    while query.isActive and not path_exists(scored.sparkSession, last):
         time.sleep(0.05)
     query.stop()
-    return done
-
-
-def start_console(scored: DataFrame, rows_per_batch: int = 20) -> StreamingQuery:
-    """Print each micro-batch of predictions as it is scored."""
-    return (scored.writeStream.format("console").outputMode("append").option("numRows", rows_per_batch)
-            .option("truncate", False).trigger(availableNow=True).start())
 
 
 def accuracy_by_file(scored: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def test_parse_documents_unions_fields(spark):
               (3, json.dumps({"name": " Ines ", "gender": None, "knownFor": ["a", "b"], "notes": "x\ny"})),
               (4, '{"name": "Hugo Novak", "birth": "1949"}')]
     df = spark.createDataFrame(bodies, "doc_id bigint, body string")
-    parsed = docs.parse_documents(df, "body", ("doc_id",), ["name", "birth", "knownFor"])
+    parsed = docs.parse_documents(df, "body", ("doc_id",), {"name": "string", "birth": "string", "knownFor": "array<string>"})
     assert parsed.columns[:4] == ["doc_id", "name", "birth", "knownFor"]
     rows = {r.doc_id: r for r in parsed.collect()}
     assert rows[2].name == "Søren Ibarra" and rows[2].knownFor == [] and rows[2].gender is None

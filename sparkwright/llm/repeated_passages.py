@@ -173,7 +173,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     sketch = stored(merge_sketches(sketch_windows(named, window)), "window-sketch")
     windows = candidate_windows(named, window, sketch)
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = (windows.join(first.filter("last > first"), ["h1", "h2"]).filter("doc_id > first")
+    # Dealt anew, in another column order than the grouping, the join has a plain shuffle on both sides;
+    # only then can adaptive execution split a passage that very many documents share.
+    shared = first.filter("last > first").repartition("h2", "h1")
+    repeated = (windows.join(shared, ["h1", "h2"]).filter("doc_id > first")
                 .groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
     return _kept_words(docs.join(repeated, "doc_id", "left"), window)
 

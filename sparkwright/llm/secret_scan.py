@@ -129,7 +129,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each row of the documents table: counts by kind and the spans found."""
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
-    count = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-             for k in range(3)]
+    kinds = F.col("base_spans.kind")
+    count = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *count, F.sha2(_listed("base_spans"), 256).alias("base_sha256"),
                         _listed("secret_spans").alias("spans"))

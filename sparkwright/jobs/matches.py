@@ -1,7 +1,7 @@
 """Runnable match-record jobs over landed listing pages and API payloads.
 
 ``compile_match_payloads`` writes the decoded nested match table and the
-reject table below the work root; later jobs in the same session read the
+reject table below the work root; later jobs, in any session, read the
 written table instead of decoding again.  A later compile merges newly
 landed fetches into the written table, keeping the latest usable one per id.
 """
@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.plans import matches as mp
 from sparkwright.sources.files import nested_as_json, read_csv, write_csv
-from sparkwright.session import apply_session_defaults, fresh_dir, input_version, read_table, source_tag, work_dir
+from sparkwright.session import (
+    apply_session_defaults, current_version, fresh_dir, input_version, new_version_dir, publish, read_table, source_tag)
 
 INPUTS = ("listing_pages", "match_payloads")
-_COMPILED: dict[tuple[str, str], str] = {}
-# The input files that each compiled version was made from.
-_COMPILED_FROM: dict[str, tuple] = {}
+# The leaf paths found in each compiled version; a version never changes.
 _PATHS: dict[str, dict[str, set[str]]] = {}
 
 
@@ -29,43 +28,50 @@ def _links(spark: SparkSession, root: str) -> DataFrame:
 def compile_matches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Decode and write the matches and rejects; returns both as written.
 
-    Each compile writes a new version folder; a later compile in the session
+    Each compile writes a new version folder; a later compile
     decodes only the fetches the previous version had not seen and merges them
     into its matches, so the table a reader holds is never overwritten."""
+    out = _compile(spark, root)
+    return spark.read.parquet(f"{out}/matches"), spark.read.parquet(f"{out}/rejects")
+
+
+def _compile(spark: SparkSession, root: str) -> str:
+    """Write a new version of the compiled tables and return its folder."""
     apply_session_defaults(spark)
-    key = (work_dir(spark), root)
-    earlier_path = _COMPILED.get(key)
+    earlier_path = current_version(spark, "matches", source_tag(root))
     earlier = spark.read.parquet(f"{earlier_path}/matches") if earlier_path else None
     seen = spark.read.parquet(f"{earlier_path}/seen") if earlier_path else None
     version = input_version(spark, root, *INPUTS)
     links = _links(spark, root)
     payloads = read_table(spark, root, "match_payloads")
     matches, _rejects = mp.compile_matches(links, payloads, earlier, seen)
-    out = fresh_dir(spark, "matches", source_tag(root))
+    out = new_version_dir(spark, version, "matches", source_tag(root))
     matches.write.parquet(f"{out}/matches")
     # The fetches this version covers, so the next compile decodes only new ones.
     mp.fetch_keys(payloads.join(mp.listed_ids(links), "replay_id", "left_semi")).write.parquet(f"{out}/seen")
     written = spark.read.parquet(f"{out}/matches")
     mp.rejects_for(links, payloads, written).write.parquet(f"{out}/rejects")
-    _COMPILED[key] = out
-    _COMPILED_FROM[out] = version
-    return spark.read.parquet(f"{out}/matches"), spark.read.parquet(f"{out}/rejects")
+    publish(spark, out)
+    return out
+
+
+def _compiled(spark: SparkSession, root: str) -> str:
+    """The folder compiled from the input files as they are now, compiled first if there is none."""
+    apply_session_defaults(spark)
+    version = input_version(spark, root, *INPUTS)
+    return current_version(spark, "matches", source_tag(root), version=version) or _compile(spark, root)
 
 
 def _matches(spark: SparkSession, root: str) -> DataFrame:
-    path = _COMPILED.get((work_dir(spark), root))
-    if path is None or _COMPILED_FROM[path] != input_version(spark, root, *INPUTS):
-        return compile_matches(spark, root)[0]
-    return spark.read.parquet(f"{path}/matches")
+    return spark.read.parquet(f"{_compiled(spark, root)}/matches")
 
 
 def _batch_paths(spark: SparkSession, root: str) -> dict[str, set[str]]:
     """Leaf paths per batch of the compiled matches, found once per compiled
     version: the scan parses every body, so it is not repeated per job."""
-    matches = _matches(spark, root)
-    folder = _COMPILED[(work_dir(spark), root)]
+    folder = _compiled(spark, root)
     if folder not in _PATHS:
-        _PATHS[folder] = mp.batch_paths(matches)
+        _PATHS[folder] = mp.batch_paths(spark.read.parquet(f"{folder}/matches"))
     return _PATHS[folder]
 
 
@@ -89,8 +95,7 @@ def compile_match_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Listed replay ids without a usable fetch, with the reason."""
-    _matches(spark, root)
-    return spark.read.parquet(f"{_COMPILED[(work_dir(spark), root)]}/rejects")
+    return spark.read.parquet(f"{_compiled(spark, root)}/rejects")
 
 
 def match_schema_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -37,15 +37,15 @@ def notable_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return docs.field_profile(read_table(spark, root, "notables"), "body")
 
 
-def _save(spark: SparkSession, root: str, df: DataFrame, what: str) -> DataFrame:
-    return docs.write_collection(df, fresh_dir(spark, f"notables-{what}", source_tag(root)))
+def _save(spark: SparkSession, root: str, df: DataFrame, what: str, counts: DataFrame) -> DataFrame:
+    return docs.write_collection(df, fresh_dir(spark, f"notables-{what}", source_tag(root)), counts)
 
 
 def delete_first_notable_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Delete only the first document named TWIN_NAME; returns the deleted one."""
     parsed = parse_notables(spark, root)
     remaining, deleted = docs.delete_one(parsed, F.col("name") == TWIN_NAME, "doc_id")
-    _save(spark, root, remaining, "delete-first")
+    _save(spark, root, remaining, "delete-first", docs.deleted_count(deleted))
     return deleted.select("doc_id", "name")
 
 
@@ -53,7 +53,7 @@ def delete_notables_matching(spark: SparkSession, root: str) -> DataFrame:
     """Delete every document whose name matches DELETE_PATTERN; returns them."""
     parsed = parse_notables(spark, root)
     remaining, deleted = docs.delete_many(parsed, F.col("name").rlike(DELETE_PATTERN))
-    _save(spark, root, remaining, "delete-matching")
+    _save(spark, root, remaining, "delete-matching", docs.deleted_count(deleted))
     return deleted.select("doc_id", "name")
 
 
@@ -61,7 +61,7 @@ def delete_notables_born_after(spark: SparkSession, root: str) -> DataFrame:
     """Delete documents whose birth text sorts after BIRTH_AFTER (text order)."""
     parsed = parse_notables(spark, root)
     remaining, deleted = docs.delete_many(parsed, F.col("birth") > F.lit(BIRTH_AFTER))
-    _save(spark, root, remaining, "delete-born-after")
+    _save(spark, root, remaining, "delete-born-after", docs.deleted_count(deleted))
     return deleted.select("doc_id", "birth")
 
 
@@ -71,7 +71,7 @@ def rename_first_notable(spark: SparkSession, root: str) -> DataFrame:
     cond = F.col("name").rlike(RENAME_PATTERN)
     first = parsed.filter(F.coalesce(cond, F.lit(False))).agg(F.min("doc_id").alias("doc_id"))
     change = docs.update_one(parsed, cond, {"name": F.lit(NEW_NAME)}, "doc_id")
-    changed = _save(spark, root, change.collection, "rename-first")
+    changed = _save(spark, root, change.collection, "rename-first", change.counts)
     before = parsed.join(F.broadcast(first), "doc_id", "left_semi").select("doc_id", F.col("name").alias("name_before"))
     after = changed.join(F.broadcast(first), "doc_id", "left_semi").select("doc_id", F.col("name").alias("name_after"))
     return before.join(after, "doc_id").select(
@@ -83,7 +83,7 @@ def update_notables_gender(spark: SparkSession, root: str) -> DataFrame:
     """Set gender 'female' where it is 'f'; one row of matched and modified counts."""
     parsed = parse_notables(spark, root)
     change = docs.update_many(parsed, F.col("gender") == "f", {"gender": F.lit("female")})
-    _save(spark, root, change.collection, "update-gender")
+    _save(spark, root, change.collection, "update-gender", change.counts)
     return change.counts.select(F.col("matched").cast("bigint"), F.col("modified").cast("bigint"))
 
 

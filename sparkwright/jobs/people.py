@@ -126,7 +126,8 @@ def _move_state(spark: SparkSession, root: str, first_only: bool) -> DataFrame:
     cond = F.col("state") == "WI"
     change = (docs.update_one(people, cond, {"state": F.lit("CO")}, "pid") if first_only
               else docs.update_many(people, cond, {"state": F.lit("CO")}))
-    changed = docs.write_collection(change.collection, fresh_dir(spark, "people-changed", source_tag(root)))
+    changed = docs.write_collection(change.collection, fresh_dir(spark, "people-changed", source_tag(root)),
+                                    change.counts)
     return _state_stats(people, "before").unionByName(_state_stats(changed, "after"))
 
 
@@ -142,8 +143,9 @@ def update_all_people_state(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_people_in_state(spark: SparkSession, root: str) -> DataFrame:
     """Delete everyone in SD; the remaining collection, as written."""
-    remaining, _deleted = docs.delete_many(_people(spark, root), F.col("state") == "SD")
-    return docs.write_collection(remaining, fresh_dir(spark, "people-deleted", source_tag(root)))
+    remaining, deleted = docs.delete_many(_people(spark, root), F.col("state") == "SD")
+    return docs.write_collection(remaining, fresh_dir(spark, "people-deleted", source_tag(root)),
+                                 docs.deleted_count(deleted))
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

@@ -6,30 +6,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.operators import spatial
-from sparkwright.session import apply_session_defaults, fresh_dir, input_version, read_table, source_tag, work_dir
+from sparkwright.session import (
+    apply_session_defaults, current_version, input_version, new_version_dir, publish, read_table, source_tag)
 
 RADIUS = 0.75
 CELL_SIZE = 0.75
 
-_LOADED: dict[tuple, str] = {}
-
 
 def _load(spark: SparkSession, root: str) -> str:
     """Write the valid points (each once) and the quarantine to a new folder."""
     apply_session_defaults(spark)
     version = input_version(spark, root, "geo_points")
     points, quarantine = spatial.split_valid_points(read_table(spark, root, "geo_points"))
-    out = fresh_dir(spark, "points", source_tag(root))
+    out = new_version_dir(spark, version, "points", source_tag(root))
     points.write.parquet(f"{out}/points")
     quarantine.write.parquet(f"{out}/quarantine")
-    _LOADED[(work_dir(spark), root, version)] = out
+    publish(spark, out)
     return out
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
     """The loaded points as written, so every branch of a plan scans them
     instead of repeating the deduplication."""
-    out = _LOADED.get((work_dir(spark), root, input_version(spark, root, "geo_points"))) or _load(spark, root)
+    version = input_version(spark, root, "geo_points")
+    out = current_version(spark, "points", source_tag(root), version=version) or _load(spark, root)
     return spark.read.parquet(f"{out}/points")
 
 

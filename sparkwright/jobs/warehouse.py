@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.plans import warehouse as wh_plan
-from sparkwright.session import apply_session_defaults, fresh_dir, input_version, read_table, source_tag, work_dir
+from sparkwright.session import (
+    apply_session_defaults, current_version, fresh_dir, input_version, new_version_dir, publish, read_table, source_tag)
 
 # The standard calls of the three reports: thresholds and regions, genres and regions, publishers and genres.
 PROFIT_CALLS = [(35, "WD"), (12, "EU"), (10, "JP")]
@@ -20,37 +21,38 @@ GENRE_PROFIT_CALLS = [("Sports", "WD"), ("Role-playing", "NA"), ("Role-playing",
 PUBLISHED_CALLS = [("Northwind Interactive", "Sports"), ("Northwind Interactive", "Puzzle"),
                    ("Nobody Such Games", "Action")]
 
-_BUILT: dict[tuple, wh_plan.Warehouse] = {}
-
-
-def _build_key(spark: SparkSession, root: str) -> tuple:
-    """A build serves only the session that made it and the extract it was made from."""
-    return spark.sparkContext.applicationId, work_dir(spark), root, input_version(spark, root, "game_sales_raw")
-
 
 def _staging(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "game_sales_raw")
 
 
-def warehouse_root(spark: SparkSession, root: str) -> str:
-    """A new folder for one build of the warehouse of ``root``."""
-    return fresh_dir(spark, "warehouse", source_tag(root))
-
-
 def build_warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
-    """Run the migration for the extract in ``root`` and remember the result
-    for later reports in this session."""
+    """Run the migration for the extract in ``root``; once fully written, its
+    tables are the current ones for the reports of every session."""
     apply_session_defaults(spark)
-    wh = wh_plan.normalize_sales(_staging(spark, root), warehouse_root(spark, root))
-    _BUILT[_build_key(spark, root)] = wh
+    version = input_version(spark, root, "game_sales_raw")
+    folder = new_version_dir(spark, version, "warehouse", source_tag(root))
+    wh = wh_plan.normalize_sales(_staging(spark, root), folder)
+    publish(spark, folder)
     return wh
 
 
 def warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
-    """The written warehouse for ``root``, built on first use in this session and again when the extract changes."""
+    """The current warehouse for ``root``, built on first use and again when the extract changes."""
     apply_session_defaults(spark)
-    built = _BUILT.get(_build_key(spark, root))
-    return built if built is not None else build_warehouse(spark, root)
+    version = input_version(spark, root, "game_sales_raw")
+    folder = current_version(spark, "warehouse", source_tag(root), version=version)
+    return wh_plan.Warehouse.load(spark, folder) if folder else build_warehouse(spark, root)
+
+
+def grown_warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
+    """The current warehouse with all that ``add_releases`` added to it; every report function accepts it."""
+    wh = warehouse(spark, root)
+    return wh_plan.grown_warehouse(wh, _requests_root(wh))
+
+
+def _requests_root(wh: wh_plan.Warehouse) -> str:
+    return f"{wh.root}/requests"
 
 
 # ---------------------------------------------------------------- jobs
@@ -140,10 +142,10 @@ def upsert_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def add_releases(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the release requests to a freshly built warehouse."""
+    """Apply the release requests that the current warehouse has not seen yet; the log of all applied ones."""
     wh = warehouse(spark, root)
     requests = read_table(spark, root, "release_requests")
-    return wh_plan.add_releases(wh, requests, fresh_dir(spark, "release-requests", source_tag(root)))
+    return wh_plan.add_releases(wh, requests, _requests_root(wh))
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

@@ -149,6 +149,11 @@ def delete_many(df: DataFrame, cond: Column) -> tuple[DataFrame, DataFrame]:
     return df.filter(~hit), df.filter(hit)
 
 
+def deleted_count(deleted: DataFrame) -> DataFrame:
+    """One row with the number of deleted documents."""
+    return deleted.agg(F.count(F.lit(1)).alias("deleted"))
+
+
 def delete_one(df: DataFrame, cond: Column, key: str) -> tuple[DataFrame, DataFrame]:
     """Remove the first match only; returns (remaining, deleted)."""
     first = _first_key(df, cond, key).select(key)
@@ -167,7 +172,12 @@ def insert_documents(df: DataFrame, new: DataFrame, key: str, order_by: Sequence
     return df.unionByName(numbered.drop(*[c for c in order_by if c not in df.columns]), allowMissingColumns=True)
 
 
-def write_collection(df: DataFrame, path: str) -> DataFrame:
-    """Write a collection to the new folder ``path`` and read it back."""
+def write_collection(df: DataFrame, path: str, counts: DataFrame | None = None) -> DataFrame:
+    """Write a collection to the new folder ``path`` and read it back.
+
+    ``counts``, the one row that says how many documents a change matched,
+    modified or deleted, goes to ``<path>-counts`` beside it."""
     df.write.parquet(path)
+    if counts is not None:
+        counts.write.parquet(f"{path}-counts")
     return df.sparkSession.read.parquet(path)

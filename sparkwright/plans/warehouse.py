@@ -9,17 +9,17 @@ Names compare trimmed and ignoring case and accents (a collation), so
 code-point-least spelling seen.
 
 Scale notes: the extract is deduplicated by its ``ranking`` key (copies share
-it), dimensions are partial aggregates of a few thousand rows at most, and
-the fact build joins them by their collated key; adaptive execution turns
-those joins into broadcasts when the measured size allows and splits a hot
-publisher's partition otherwise.  Ids come from hash buckets, never from a
+it).  Collated keys can only be sorted, not hashed, so they are taken of the
+distinct spellings alone; releases meet their ids by plain text.  Adaptive
+execution turns those joins into broadcasts when the measured size allows and
+splits a hot publisher's partition otherwise.  Ids come from hash buckets, never from a
 single-partition window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +60,8 @@ ROWS_PER_ID_BUCKET = 2_000_000
 
 def load_staging(source: DataFrame, staging_path: str) -> tuple[DataFrame, int]:
     """Write the extract, every field as text, to the new folder
-    ``staging_path`` and return the staged table and its row count.
+    ``staging_path`` and return the staged table and its row count, which is
+    also written, as one row, to ``<staging_path>-counts``.
 
     Each load gets its own folder and the returned table is the staging table
     from then on, so a repeated load replaces the earlier one for its readers
@@ -68,7 +69,9 @@ def load_staging(source: DataFrame, staging_path: str) -> tuple[DataFrame, int]:
     staged = source.select([F.col(c).cast("string").alias(c) for c in STAGING_COLUMNS])
     staged.write.parquet(staging_path)
     out = source.sparkSession.read.parquet(staging_path)
-    return out, out.count()
+    loaded = out.count()
+    source.sparkSession.range(1).select(F.lit(loaded).cast("bigint").alias("loaded")).write.parquet(f"{staging_path}-counts")
+    return out, loaded
 
 
 _TRIMMED = ["name", "genre", "platform", "publisher", "year"] + SALES_COLUMNS
@@ -143,7 +146,7 @@ def build_dimensions(typed: DataFrame, buckets: int = 64) -> DataFrame:
     (dimension, value, id); ids are unique across dimensions."""
     entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value"))
                         for d, (_, _, c) in DIMENSIONS.items()])
-    values = (typed.select(F.inline(entries))
+    values = (typed.select(F.inline(entries)).distinct()
               .groupBy("dimension", fold_key("value").alias("_k")).agg(F.min("value").alias("value")))
     return assign_surrogate_keys(values.select("dimension", "value"), ["dimension", "value"], "id",
                                  buckets=buckets)
@@ -151,7 +154,7 @@ def build_dimensions(typed: DataFrame, buckets: int = 64) -> DataFrame:
 
 def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256) -> DataFrame:
     """One game per distinct (title, genre) under the collation, linked to its genre id."""
-    pairs = typed.groupBy(fold_key("name").alias("_kn"), fold_key("genre").alias("_kg")).agg(
+    pairs = typed.select("name", "genre").distinct().groupBy(fold_key("name").alias("_kn"), fold_key("genre").alias("_kg")).agg(
         F.min(strip_ws("name")).alias("name"))
     g = genres.select(fold_key("genre").alias("_kg"), "genre_id", "genre")
     games = pairs.join(g, "_kg").select("name", "genre", "genre_id")
@@ -163,16 +166,18 @@ def build_releases(typed: DataFrame, genres: DataFrame, platforms: DataFrame, pu
                    games: DataFrame, buckets: int = 1024) -> DataFrame:
     """The fact table: one release per accepted row, every reference resolved."""
     numbered = assign_surrogate_keys(typed, ["ranking"], "release_id", buckets=buckets)
-    facts = numbered.select(
-        "ranking", "release_id", "year", *SALES_COLUMNS,
-        fold_key("name").alias("_kn"), fold_key("genre").alias("_kg"),
-        fold_key("platform").alias("_kp"), fold_key("publisher").alias("_ku"))
-    joined = (
-        facts.join(genres.select(fold_key("genre").alias("_kg"), "genre_id"), "_kg")
-        .join(platforms.select(fold_key("platform").alias("_kp"), "platform_id"), "_kp")
-        .join(publishers.select(fold_key("publisher").alias("_ku"), "publisher_id"), "_ku")
-        .join(games.select(fold_key("name").alias("_kn"), "genre_id", "game_id"), ["_kn", "genre_id"])
-    )
+
+    def spelling_ids(table: DataFrame, col: str, id_col: str) -> DataFrame:
+        spellings = typed.select(col).distinct().withColumn("_k", fold_key(col))
+        return spellings.join(table.select(fold_key(col).alias("_k"), id_col), "_k").select(col, id_col)
+
+    titles = (typed.select("name", "genre").distinct().join(spelling_ids(genres, "genre", "genre_id"), "genre")
+              .withColumn("_kn", fold_key("name"))
+              .join(games.select(fold_key("name").alias("_kn"), "genre_id", "game_id"), ["_kn", "genre_id"])
+              .select("name", "genre", "genre_id", "game_id"))
+    joined = (numbered.join(titles, ["name", "genre"])
+              .join(spelling_ids(platforms, "platform", "platform_id"), "platform")
+              .join(spelling_ids(publishers, "publisher", "publisher_id"), "publisher"))
     return joined.select("ranking", "release_id", "game_id", "genre_id", "platform_id", "publisher_id",
                            "year", *SALES_COLUMNS)
 
@@ -567,6 +572,15 @@ def all_releases(wh: Warehouse, state_root: str) -> DataFrame:
     return wh.releases.unionByName(added)
 
 
+def grown_warehouse(wh: Warehouse, state_root: str) -> Warehouse:
+    """The warehouse with the releases and dimension values that ``add_releases`` added."""
+    added = _read_or_empty(wh.releases.sparkSession, f"{state_root}/dims", "dimension string, value string, id bigint")
+    tables = {table: wh.dimension(dim).unionByName(
+        added.filter(F.col("dimension") == dim).select(F.col("id").alias(id_col), F.col("value").alias(col)))
+        for dim, (table, id_col, col) in DIMENSIONS.items()}
+    return replace(wh, releases=all_releases(wh, state_root), **tables)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder, or an empty table of ``schema`` if it does not exist yet."""
     try:

@@ -9,6 +9,7 @@ setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -105,8 +106,6 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 def source_tag(path: str) -> str:
     """A short folder-safe tag naming an input folder, so outputs of
     different inputs never overwrite each other."""
-    import hashlib
-
     clean = os.path.normpath(path)
     return os.path.basename(clean) + "-" + hashlib.sha1(clean.encode()).hexdigest()[:8]
 
@@ -128,6 +127,41 @@ def input_version(spark: SparkSession, root: str, *names: str) -> tuple:
     return tuple(sorted(found))
 
 
+def _version_digest(version: tuple) -> str:
+    return hashlib.sha256(repr(version).encode()).hexdigest()[:16]
+
+
+def new_version_dir(spark: SparkSession, version: tuple, *parts: str) -> str:
+    """A new folder below ``parts`` for tables built from the inputs of ``version`` (see ``input_version``)."""
+    return job_dir(spark, *parts, f"{_version_digest(version)}-{uuid.uuid4().hex[:12]}")
+
+
+def publish(spark: SparkSession, folder: str) -> None:
+    """Mark a version folder as fully written, which makes it the current one for every session."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_COMPLETE")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
+
+
+def current_version(spark: SparkSession, *parts: str, version: tuple | None = None) -> str | None:
+    """The folder below ``parts`` that was published last, of the given input version if there is one.
+
+    A build that stopped half-way was never published, so it is never found.
+    """
+    root = job_dir(spark, *parts)
+    if not path_exists(spark, root):
+        return None
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    published = []
+    for folder in store.listStatus(path(root)):
+        name = folder.getPath().getName()
+        if version is None or name.startswith(_version_digest(version)):
+            mark = path(f"{root}/{name}/_COMPLETE")
+            if store.exists(mark):
+                published.append((store.getFileStatus(mark).getModificationTime(), name))
+    return f"{root}/{max(published)[1]}" if published else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on whatever store the path names."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

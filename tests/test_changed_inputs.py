@@ -23,6 +23,40 @@ def test_reports_follow_a_changed_extract(spark, tmp_path):
         assert {r.genre for r in warehouse.genre_rank(spark, str(tmp_path)).collect()} == {genre}
 
 
+def test_reports_find_the_published_tables_without_building_again(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame([("1", "A", "PC", "2001", "Racing", "P", "1", "1", "1", "1", "4")], SALES) \
+        .write.parquet(f"{root}/game_sales_raw.parquet")
+    built = warehouse.build_warehouse(spark, root)
+    assert warehouse.warehouse(spark, root).root == built.root
+    half_written = warehouse.new_version_dir(spark, warehouse.input_version(spark, root, "game_sales_raw"),
+                                             "warehouse", warehouse.source_tag(root))
+    built.genres.write.parquet(f"{half_written}/genres")
+    assert warehouse.warehouse(spark, root).root == built.root
+
+
+def test_requests_apply_once_and_show_in_reports_of_the_grown_warehouse(spark, tmp_path):
+    root = str(tmp_path)
+    spark.createDataFrame([("1", "A", "PC", "2001", "Racing", "P", "1", "1", "1", "1", "4")], SALES) \
+        .write.parquet(f"{root}/game_sales_raw.parquet")
+    spark.createDataFrame([(1, "a", "Nova", "racing", "New Co")],
+                          "request_id long, name string, platform string, genre string, publisher string") \
+        .write.parquet(f"{root}/release_requests.parquet")
+    for _ in range(2):
+        assert [tuple(r)[:2] for r in warehouse.add_releases(spark, root).collect()] == [(1, 1)]
+    grown = warehouse.grown_warehouse(spark, root)
+    found = {(r.platform, r.year): r.releases for r in warehouse.wh_plan.platform_year_sales(grown).collect()}
+    assert found == {("PC", 2001): 1, ("Nova", None): 1}
+    assert warehouse.release_detail_view(spark, root).count() == 1
+
+
+def test_changes_write_their_counts_beside_the_collection(spark, tmp_path):
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "y")], "doc_id long, a string")
+    remaining, deleted = docs.delete_many(df, F.col("a") == "y")
+    docs.write_collection(remaining, str(tmp_path / "left"), docs.deleted_count(deleted))
+    assert spark.read.parquet(str(tmp_path / "left-counts")).first().deleted == 2
+
+
 def test_pairs_follow_changed_points(spark, tmp_path):
     for y, pairs in [(0.5, 1), (5.0, 0)]:
         spark.createDataFrame([("a", 0.0, 0.0, "f"), ("b", 0.0, y, "f")], "point_id string, x double, y double, src_file string") \

@@ -64,8 +64,10 @@ class PieceModel:
         order = np.argsort(codes)
         self.codes, self.code_ids = codes[order], np.array([self.ids[x] for x in names], dtype=np.int32)[order]
         self.code_scores = np.array([self.scores[i] for i in self.code_ids.tolist()])
-        self.maybe = np.zeros(2**20, dtype=bool)
-        self.maybe[self.codes >> np.uint64(44)] = True
+        # Codes that share their first 20 bits lie side by side, from ``first_code``.
+        sharing = np.bincount((self.codes >> np.uint64(44)).astype(np.int64), minlength=2**20)
+        self.maybe, self.most_sharing = sharing > 0, int(sharing.max())
+        self.first_code = (np.cumsum(sharing) - sharing).astype(np.int32)
         self.characters = {x for x in self.ids if len(x) == 1}
         self.search = lru_cache(100_000)(self._search)
 
@@ -144,8 +146,11 @@ class PieceModel:
             for b in range(a + 1, min(width, a + self.longest) + 1):
                 code = (code + points[b - 1]) * np.uint64(0x9E3779B97F4A7C15)
                 hit = np.flatnonzero(self.maybe[code >> np.uint64(44)])
-                at = np.minimum(np.searchsorted(self.codes, code[hit]), len(self.codes) - 1)
-                same = self.codes[at] == code[hit]
+                wanted = code[hit]
+                at = self.first_code[wanted >> np.uint64(44)]
+                for _ in range(self.most_sharing - 1):
+                    at = np.minimum(at + (self.codes[at] < wanted), len(self.codes) - 1)
+                same = self.codes[at] == wanted
                 hit, at = hit[same], at[same]
                 new, runner = first[a, hit] + self.code_scores[at], second[a, hit] + self.code_scores[at]
                 old = first[b, hit]
@@ -216,7 +221,7 @@ def encode_pieces(docs: DataFrame, model_file: str, alternatives: int = 2) -> Da
         kinds[:] = 1
         kinds[0x20] = 0
         for batch in batches:
-            for first, stop, data, offsets in text_slices(batch["text"], 4_000_000):
+            for first, stop, data, offsets in text_slices(batch["text"]):
                 yield _encode_slice(model, kinds, batch.slice(first, stop - first), data, offsets, alternatives)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)

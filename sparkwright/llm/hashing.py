@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at a time: about 30 bytes of scratch memory for each.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
@@ -108,7 +108,8 @@ def _byte_codes(lower: bool) -> np.ndarray:
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool, kinds: np.ndarray = byte_kinds()) -> Words:
     """Hash each longest run of bytes of one kind other than 0; ``lower`` folds A-Z first."""
-    kind = np.concatenate([[0], kinds[data], [0]])
+    kind = np.zeros(len(data) + 2, dtype=np.uint8)
+    kind[1:-1] = kinds[data]
     edge = kind[1:] != kind[:-1]
     edge[offsets] = True
     start = np.flatnonzero(edge[:-1] & (kind[1:-1] > 0))

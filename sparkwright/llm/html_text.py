@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.llm.storage import bound_batches
 from sparkwright.session import read_table
 
 # Elements that hold no article text.
@@ -143,7 +144,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 part = batch.iloc[first:first + 200]
                 yield part[["page_id", "url"]].assign(text=[main_text(x) for x in part["html"]])
 
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
+    pages = bound_batches(pages).select(F.col("page_id").cast("long"), "url", "html")
     return pages.mapInPandas(run, "page_id long, url string, text string")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparkwright.llm.blocks import deal_blocks, links_in_blocks
 from sparkwright.llm.components import connected_components
 from sparkwright.llm.hashing import hash_windows, hash_words, mix, text_slices
-from sparkwright.llm.storage import stored
+from sparkwright.llm.storage import bound_batches, stored
 from sparkwright.session import read_table
 
 REGISTERS = 256
@@ -192,7 +192,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, similarity: float
     Documents with equal sets are merged before anything is compared, so large
     groups of copies cost one comparison.
     """
-    sketches = stored(sketch_documents(docs, words, similarity), "sketches")
+    sketches = stored(sketch_documents(bound_batches(docs), words, similarity), "sketches")
     named = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(named.groupBy("d1", "d2").agg(
         F.min("doc_id").alias("node"), F.min_by("sketches", "doc_id").alias("sketches")), "classes")

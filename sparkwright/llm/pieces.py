@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sparkwright.llm.hashing import byte_kinds, hash_ranges, hash_words, text_slices
+from sparkwright.llm.storage import bound_batches
 from sparkwright.session import read_table
 
 SPACE = "▁"
@@ -224,7 +225,7 @@ def encode_pieces(docs: DataFrame, model_file: str, alternatives: int = 2) -> Da
             for first, stop, data, offsets in text_slices(batch["text"]):
                 yield _encode_slice(model, kinds, batch.slice(first, stop - first), data, offsets, alternatives)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
+    return bound_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
 
 
 def _encode_slice(model: PieceModel, kinds: np.ndarray, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.hashing import byte_kinds, hash_word_starts, hash_words, text_slices
+from sparkwright.llm.storage import bound_batches
 from sparkwright.session import read_table
 
 FEATURE_BITS = 20
@@ -115,7 +116,7 @@ def sample_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with the largest keys, and all that tie with the last in two decimals.
     A null or empty text weighs 0 and is kept; without labels everything is.
     """
-    weighed = weigh_documents(docs, fit_log_ratios(docs, labels))
+    weighed = weigh_documents(docs, fit_log_ratios(bound_batches(docs), labels))
     level = F.greatest(F.floor(F.col("sample_key") * 100), F.lit(-10_000)).alias("level")
     levels = (weighed.groupBy(level).agg(F.count(F.lit(1)).alias("n"),
                                          F.count_if(F.col("log_weight") >= LEAST_WEIGHT).alias("wanted"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.hashing import WINDOW_BASES, Words, hash_windows, hash_words, mix, text_slices
-from sparkwright.llm.storage import stored
+from sparkwright.llm.storage import bound_batches, stored
 from sparkwright.session import read_table
 
 # Sketch rows, and cells in each as a power of two.  Merged, a cell is one bit,
@@ -168,7 +168,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     with nothing and stays whole; rows that share a doc_id are taken for the
     same row repeated.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = bound_batches(docs).select(F.col("doc_id").cast("long"), "text")
     named = docs.filter("doc_id is not null")
     sketch = stored(merge_sketches(sketch_windows(named, window)), "window-sketch")
     windows = candidate_windows(named, window, sketch)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.hashing import text_slices
+from sparkwright.llm.storage import bound_batches
 from sparkwright.session import job_dir, path_exists, read_table, source_tag
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
@@ -67,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     with open(tokenizer_file, "rb") as file:
         model = file.read()
     version = hashlib.sha256(model).hexdigest()
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+    docs = bound_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "content", F.unhex(F.sha2("text", 256)))
     light = docs.select("doc_id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
 

@@ -100,6 +100,33 @@ def first_notable_with_birth(spark: SparkSession, root: str) -> DataFrame:
     return first.select("doc_id", "name", "birth")
 
 
+def edit_notables(spark: SparkSession, root: str) -> DataFrame:
+    """Insert all people as new documents, then delete and update, each change seeing the ones before.
+
+    People come in pid order with ids above the greatest existing one.  Then
+    the first document named TWIN_NAME and all that match DELETE_PATTERN go,
+    the first that matches RENAME_PATTERN gets NEW_NAME, and gender 'f' becomes
+    'female'.  Returns the collection as written to its new folder; the counts
+    of each change (step, inserted, deleted, matched, modified) lie beside it.
+    """
+    notables = parse_notables(spark, root).select("doc_id", *FIELDS, F.lit(None).cast("string").alias("state"))
+    people = read_table(spark, root, "people").select(
+        "pid", F.concat("firstName", F.lit(" "), "lastName").alias("name"), F.col("birth").cast("string").alias("birth"),
+        "state")
+    grown = docs.write_collection(docs.insert_documents(notables, people, "doc_id", ["pid", "name", "birth", "state"]),
+                                  fresh_dir(spark, "notables-inserted", source_tag(root)))
+    rest, first_twin = docs.delete_one(grown, F.col("name") == TWIN_NAME, "doc_id")
+    rest, matching = docs.delete_many(rest, F.col("name").contains(DELETE_PATTERN))
+    renamed = docs.update_one(rest, F.col("name").contains(RENAME_PATTERN), {"name": F.lit(NEW_NAME)}, "doc_id")
+    regendered = docs.update_many(renamed.collection, F.col("gender") == "f", {"gender": F.lit("female")})
+    steps = [people.agg(F.count(F.lit(1)).alias("inserted")), docs.deleted_count(first_twin), docs.deleted_count(matching),
+             renamed.counts, regendered.counts]
+    counts = steps[0].withColumn("step", F.lit(1))
+    for number, step in enumerate(steps[1:], 2):
+        counts = counts.unionByName(step.withColumn("step", F.lit(number)), allowMissingColumns=True)
+    return _save(spark, root, regendered.collection, "edited", counts)
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 _PARSED = """
@@ -133,3 +160,20 @@ SELECT field, CASE t WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN
   CAST(count(*) AS BIGINT) AS documents
 FROM t GROUP BY 1, 2
 UNION ALL SELECT '*', 'object', CAST(count(*) AS BIGINT) FROM notables"""
+EDIT_NOTABLES_SQL = _PARSED + """,
+grown AS (
+  SELECT *, CAST(NULL AS VARCHAR) AS state FROM p
+  UNION ALL BY NAME
+  SELECT (SELECT coalesce(max(doc_id), 0) FROM p) + row_number() OVER (
+      ORDER BY pid NULLS FIRST, firstName || ' ' || lastName NULLS FIRST, CAST(birth AS VARCHAR) NULLS FIRST,
+        state NULLS FIRST) AS doc_id,
+    firstName || ' ' || lastName AS name, CAST(birth AS VARCHAR) AS birth, state
+  FROM people),
+rest AS (
+  SELECT * FROM grown
+  WHERE doc_id IS DISTINCT FROM (SELECT min(doc_id) FROM grown WHERE name = 'Hugo Novak')
+    AND NOT coalesce(contains(name, 'S'), false))
+SELECT doc_id,
+  CASE WHEN doc_id = (SELECT min(doc_id) FROM rest WHERE contains(name, 'Novak')) THEN 'Admiral Novak' ELSE name END AS name,
+  birth, death, CASE WHEN gender = 'f' THEN 'female' ELSE gender END AS gender, knownFor, notes, state
+FROM rest"""

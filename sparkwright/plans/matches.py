@@ -148,14 +148,24 @@ def batch_of(matches: DataFrame) -> Column:
 
 
 def present_paths(matches: DataFrame, by: Column | None = None) -> dict[str, set[str]]:
-    """Leaf paths that the decoded bodies hold, per group (or under '*').
+    """Leaf paths that any decoded body holds, per group (or under '*').
 
-    A distributed aggregate of the per-body schemas; only one short schema
-    text per group reaches the driver."""
+    Paths are read from each body's own schema: in a merged one, a field that
+    is null here and an object there would lose its own path.  Without their
+    scalar types the schemas are few, so the distinct ones are small, and only
+    the distinct paths reach the driver."""
     key = by if by is not None else F.lit("*")
-    rows = matches.groupBy(key.alias("_g")).agg(
-        F.expr("schema_of_variant_agg(parse_json(body_json))").alias("_s")).collect()
-    return {r["_g"]: set(leaf_paths(r["_s"])) for r in rows}
+    shape = F.regexp_replace(F.expr("schema_of_variant(parse_json(body_json))"),
+                             r"(: |<)(DECIMAL\([0-9, ]+\)|BIGINT|DOUBLE|FLOAT|STRING|BOOLEAN|VOID)(?=[,>])", "$1STRING")
+    shapes = matches.select(key.alias("_g"), shape.alias("_s")).distinct()
+    rows = (shapes.select("_g", F.explode(F.udf(lambda s: leaf_paths(s), "array<string>")("_s")).alias("path"))
+            .groupBy("_g").agg(F.collect_set("path").alias("paths")).collect())
+    return {r["_g"]: _without_empty_arrays(set(r["paths"])) for r in rows}
+
+
+def _without_empty_arrays(paths: set[str]) -> set[str]:
+    """Drop ``name[]``, which an empty array gives, where other bodies show the fields of its items."""
+    return {p for p in paths if not (p.endswith("[]") and any(q.startswith(f"{p}.") for q in paths))}
 
 
 def batch_paths(matches: DataFrame) -> dict[str, set[str]]:

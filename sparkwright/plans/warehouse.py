@@ -32,7 +32,7 @@ from sparkwright.functions.sales import (
     region_measure,
 )
 from sparkwright.functions.text import fold_key, strip_ws
-from sparkwright.operators.keys import assign_surrogate_keys
+from sparkwright.operators.keys import assign_surrogate_keys, global_position
 
 STAGING_COLUMNS = ["ranking", "name", "platform", "year", "genre", "publisher",
                    "na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales"]
@@ -530,8 +530,8 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
         new_rel = resolved.join(games, fold_key("name") == F.col("_kn")).drop("_kn").checkpoint(eager=True)
         top = wh.releases.select("release_id").unionByName(applied.select("release_id")).agg(
             F.coalesce(F.max("release_id"), F.lit(0))).first()[0]
-        numbered = assign_surrogate_keys(new_rel, ["request_id", "game_id"], "release_id",
-                                         start=int(top) + 1, buckets=64)
+        in_order = [F.col(c) for c in ("requested_at", "request_id", "game_id")]
+        numbered = global_position(new_rel, in_order, "release_id").withColumn("release_id", F.col("release_id") + int(top))
         rows = pending.select("request_id", release_message(pending).alias("message")).join(
             numbered.select("request_id", "release_id", "game_id", "genre_id", "platform_id", "publisher_id"),
             "request_id", "left")

@@ -39,8 +39,8 @@ def test_requests_apply_once_and_show_in_reports_of_the_grown_warehouse(spark, t
     root = str(tmp_path)
     spark.createDataFrame([("1", "A", "PC", "2001", "Racing", "P", "1", "1", "1", "1", "4")], SALES) \
         .write.parquet(f"{root}/game_sales_raw.parquet")
-    spark.createDataFrame([(1, "a", "Nova", "racing", "New Co")],
-                          "request_id long, name string, platform string, genre string, publisher string") \
+    spark.createDataFrame([(1, "a", "Nova", "racing", "New Co", 1)],
+                          "request_id long, name string, platform string, genre string, publisher string, requested_at long") \
         .write.parquet(f"{root}/release_requests.parquet")
     for _ in range(2):
         assert [tuple(r)[:2] for r in warehouse.add_releases(spark, root).collect()] == [(1, 1)]

@@ -175,3 +175,11 @@ def test_correlation_matches_plain_python(spark):
             er, en = pearson(i, j)
             assert n == en
             assert (r is None and er is None) or abs(r - er) < 1e-9
+
+
+def test_a_null_beside_an_object_keeps_its_path(spark):
+    bodies = [("2026-01-01", '{"rank": null, "a": 1.25, "items": []}'), ("2026-01-02", '{"rank": {"name": "x"}, "items": [{"b": 1}]}'),
+              ("2026-04-01", '{"rank": {"name": "y"}, "a": 2, "items": [{"b": null}]}')]
+    matches = spark.createDataFrame(bodies, "created string, body_json string").select(
+        F.struct("created").alias("match"), "body_json")
+    assert [tuple(r) for r in mp.schema_diff(matches).collect()] == [("rank", "early")]

@@ -51,6 +51,7 @@ CASES = [
     (nj.delete_notables_born_after, nj.DELETE_NOTABLES_BORN_AFTER_SQL),
     (nj.find_notables_by_names, nj.FIND_NOTABLES_BY_NAMES_SQL),
     (nj.first_notable_with_birth, nj.FIRST_NOTABLE_WITH_BIRTH_SQL),
+    (nj.edit_notables, nj.EDIT_NOTABLES_SQL),
     (gj.load_geo_points, gj.LOAD_GEO_POINTS_SQL),
     (gj.close_pairs, gj.CLOSE_PAIRS_SQL),
     (gj.close_pair_counts, gj.CLOSE_PAIR_COUNTS_SQL),

@@ -88,9 +88,9 @@ def test_reports(spark, sample, tmp_path):
 def test_upserts_are_idempotent_and_requests_apply_once(spark, sample, tmp_path):
     w = wh.normalize_sales(sample, str(tmp_path / "wh"))
     requests = spark.createDataFrame(
-        [(1, "Star Quest", "Nova", "Rhythm", "acme"), (2, "Unknown", "nova ", "Action", "New Co"),
-         (3, "Star Quest", "Nova", "Rhythm", "acme")],
-        "request_id bigint, name string, platform string, genre string, publisher string")
+        [(1, "Star Quest", "Nova", "Rhythm", "acme", 2), (2, "Unknown", "nova ", "Action", "New Co", 3),
+         (3, "Star Quest", "Nova", "Rhythm", "acme", 1)],
+        "request_id bigint, name string, platform string, genre string, publisher string, requested_at long")
     grown = wh.upsert_dimensions(w, requests)
     new = {(d, r.platform if d == "platform" else r.genre if d == "genre" else r.publisher)
            for d, df in grown.items() for r in df.filter("is_new").collect()}
@@ -105,6 +105,8 @@ def test_upserts_are_idempotent_and_requests_apply_once(spark, sample, tmp_path)
     log = {r.request_id: r for r in wh.add_releases(w, requests, state).collect()}
     assert log[1].releases_added == 2 and log[2].releases_added == 0 and log[3].releases_added == 2
     assert log[2].message == "New release added: Unknown on platform nova  in genre Action by publisher New Co"
+    added = spark.read.parquet(f"{state}/applied").filter("release_id is not null").orderBy("release_id").collect()
+    assert [r.request_id for r in added] == [3, 3, 1, 1]
     again = wh.add_releases(w, requests, state)
     assert again.count() == 3
     assert wh.all_releases(w, state).count() == w.releases.count() + 4

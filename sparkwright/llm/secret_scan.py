@@ -80,6 +80,24 @@ def _most_entropy(value: Column) -> Column:
                        lambda state: F.greatest(state["most"], entropy(state["counts"])))
 
 
+def _uncovered(span: Column, covers: str) -> Column:
+    """The parts of a span, at least WINDOW characters long, that none of the sorted spans ``covers`` overlaps."""
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    end = F.struct(span["end"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"), F.lit("").alias("value"))
+    hits = F.filter(covers, lambda c: (c["start"] < span["end"]) & (span["start"] < c["end"]))
+
+    def part(at: Column, c: Column) -> Column:
+        value = F.substring(span["value"], at - span["start"] + 1, c["start"] - at)
+        return F.array(F.struct(at.alias("start"), span["kind"].alias("kind"), c["start"].alias("end"), value.alias("value")))
+
+    return F.aggregate(
+        F.concat(hits, F.array(end)), F.struct(span["start"].alias("at"), none.alias("parts")),
+        lambda s, c: F.struct(
+            F.greatest(s["at"], c["end"]).alias("at"),
+            F.when(c["start"] - s["at"] >= WINDOW, F.concat(s["parts"], part(s["at"], c))).otherwise(s["parts"]).alias("parts")),
+        lambda s: s["parts"])
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``base_spans`` and ``secret_spans`` to each row: arrays of (start, kind, end, value).
 
@@ -87,8 +105,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     characters from 0, the end is exclusive, and kinds are numbered as in
     KINDS.  Base spans are named values of 12 characters or more, access keys
     and hexadecimal runs; secret spans add strings with a window of high
-    entropy that are not allow-listed and overlap no base span.  A null text
-    has no spans.
+    entropy that are not allow-listed.  Where such a string runs into base
+    spans, each part beside them is judged on its own.  A null text has no
+    spans.
     """
     text = F.coalesce("text", F.lit(""))
     named = F.filter(_spans(text, ASSIGN, 0, 2), lambda s: F.char_length(s["value"]) >= LEAST_VALUE)
@@ -99,8 +118,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return _most_entropy(s["value"]) >= least
 
     found = docs.withColumn("base_spans", F.array_sort(F.concat(named, _spans(text, ACCESS, 1), _spans(text, HEX, 2))))
-    unknown = F.filter(_spans(text, CANDIDATE, 3), lambda s: ~s["value"].rlike(ALLOWED) & ~F.exists(
-        "base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    parts = F.flatten(F.transform(_spans(text, CANDIDATE, 3), lambda s: _uncovered(s, "base_spans")))
+    unknown = F.filter(parts, lambda s: ~s["value"].rlike(ALLOWED))
     return (found.withColumn("unknown", unknown)
             .withColumn("secret_spans", F.array_sort(F.concat("base_spans", F.filter("unknown", random)))).drop("unknown"))
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from sparkwright.session import read_table
 # Elements that hold no article text.
 SKIPPED = frozenset("head script style noscript template nav footer aside form menu dialog button select "
                     "textarea iframe object svg canvas audio video".split())
-# Words in a class, id or role that mark something other than the article.
+# A class, id or role of one of these names marks something other than the article.
 MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies "
                   "consent notice alert popup modal overlay comment comments reply replies discussion sidebar menu nav "
                   "navbar navigation breadcrumb breadcrumbs footer masthead contentinfo complementary search share "
@@ -30,34 +32,56 @@ CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 SPREAD = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+class Block(NamedTuple):
+    """Visible text between two block tags; ``outer`` and ``inner`` are the article or main elements around it, or 0."""
+
+    text: str
+    tags: int
+    container: int
+    outer: int
+    inner: int
+    marks: tuple[int, ...]
+
+
+@dataclass
+class Mark:
+    """An open element whose class, id or role names something other than the article."""
+
+    number: int
+    tag: str
+    depth: int
+    tags: int
+
+
 class PageBlocks(HTMLParser):
-    """Collects the blocks of visible text with their container and number of tags."""
+    """Collects the blocks of visible text with their containers, marks and number of tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
-        self.containers = 0
+        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+        self.containers = self.articles = self.marked = 0
+        self.marks: list[Mark] = []
+        self.around: list[set[int]] = []  # the marks open at each article or main element
         self.skipping, self.depth = "", 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, container, declared = self.open[-1]
-            self.blocks.append((text, self.tags, container, declared))
+            self.blocks.append(Block(text, self.tags, *self.open[-1][1:], tuple(m.number for m in self.marks)))
             self.tags = 0
         self.text.clear()
 
-    def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or tag == "header" and not self.open[-1][2]:
-            return True
-        for name, value in attrs:
-            if name == "hidden" or name in ("class", "id", "role") and value and tag not in ("html", "body") and (
-                    not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower()))):
-                return True
-        return False
+    def end_mark(self, at: int) -> None:
+        self.end_block()
+        self.tags = self.marks[at].tags
+        del self.marks[at:]
+
+    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag not in ("html", "body", "article", "main") and any(
+            name in ("class", "id", "role") and value and not MARKS.isdisjoint(value.lower().split()) for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
@@ -67,17 +91,33 @@ class PageBlocks(HTMLParser):
                 self.depth += 1
                 return
             self.skipping = ""
+        if self.marks and self.marks[-1].tag == tag and tag in CLOSED_BY_NEXT:
+            self.end_mark(-1)
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
         if tag in VOID:
             return
-        if self.is_aside(tag, attrs):
+        for mark in self.marks:
+            mark.depth += mark.tag == tag
+        if tag in SKIPPED or tag == "header" and not self.open[-1][2] or any(name == "hidden" for name, _ in attrs):
             self.end_block()
             self.skipping, self.depth = tag, 1
-        elif tag in CONTAINERS:
+            for mark in self.marks:
+                mark.depth -= mark.tag == tag
+            return
+        if self.is_marked(tag, attrs):
+            self.end_block()
+            self.marked += 1
+            self.marks.append(Mark(self.marked, tag, 1, self.tags))
+        if tag in CONTAINERS:
             self.containers += 1
-            self.open.append((tag, self.containers, self.open[-1][2] or tag in ("article", "main")))
+            self.articles += tag == "article"
+            _, _, outer, inner = self.open[-1]
+            if tag in ("article", "main"):
+                outer, inner = outer or self.containers, self.containers
+                self.around.append({m.number for m in self.marks})
+            self.open.append((tag, self.containers, outer, inner))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -92,6 +132,11 @@ class PageBlocks(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
+        for mark in self.marks:
+            mark.depth -= mark.tag == tag
+        ended = next((i for i, mark in enumerate(self.marks) if not mark.depth), None)
+        if ended is not None:
+            self.end_mark(ended)
         if tag in CONTAINERS:
             at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
             if at:
@@ -102,6 +147,28 @@ class PageBlocks(HTMLParser):
             self.text.append(data)
 
 
+def article_candidates(blocks: list[Block], around: list[set[int]]) -> list[Block]:
+    """The blocks outside marked elements.
+
+    A marked element that holds most of the page's text is its wrapper and
+    counts as unmarked, as does one with all article and main elements inside
+    (``around`` holds the marks around each).  A
+    single block is no wrapper where other text lies in an article: an advert
+    can be longer than a short article.
+    """
+    sizes, members, wrappers = Counter(), Counter(), set()
+    for block in blocks:
+        for mark in block.marks:
+            sizes[mark] += len(block.text)
+            members[mark] += 1
+    inside_all = set.intersection(*around) if around else set()
+    total = sum(len(block.text) for block in blocks)
+    for mark, size in sizes.items():
+        if mark in inside_all or 2 * size > total and (members[mark] > 1 or not around):
+            wrappers.add(mark)
+    return [block for block in blocks if wrappers.issuperset(block.marks)]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one per line.
 
@@ -116,9 +183,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
-    if any(declared for *_, declared in blocks):
-        return "\n".join(text for text, _, _, declared in blocks if declared)
+    blocks = article_candidates(parser.blocks, parser.around)
+    if any(b.outer for b in blocks):
+        return "\n".join(b.text for b in blocks if b.outer)
     if not blocks:
         return ""
     ratio = np.log1p([len(text) / max(1, tags) for text, tags, *_ in blocks])
@@ -127,8 +194,8 @@ def main_text(html: str | None) -> str:
     for _ in range(20):
         low, high = smooth[smooth < limit], smooth[smooth >= limit]
         limit = (low.mean() + high.mean()) / 2 if len(low) and len(high) else smooth.min()
-    dense = {container for (_, _, container, _), x in zip(blocks, smooth) if x >= limit}
-    return "\n".join(text for text, _, container, _ in blocks if container in dense)
+    dense = {container for (_, _, container, *_), x in zip(blocks, smooth) if x >= limit}
+    return "\n".join(text for text, _, container, *_ in blocks if container in dense)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

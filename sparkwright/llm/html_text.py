@@ -29,6 +29,8 @@ CONTAINERS = frozenset("body article main section div td header".split())
 BLOCKS = CONTAINERS | frozenset("address blockquote br dd details dl dt fieldset figcaption figure footer form h1 h2 h3 "
                                 "h4 h5 h6 hr li nav ol p pre summary table tbody tfoot th thead tr ul aside".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+# How much denser text in an article or main element counts.
+DECLARED_WEIGHT = 2.0
 SPREAD = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -173,29 +175,32 @@ def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one per line.
 
     White space inside a block becomes one space.  Elements that are not
-    article text by name or by their class, id or role are left out.  Where the
-    page declares an article or main element, its blocks are the text.  Where
-    it does not, each block is a line with a text-to-tag ratio; the ratios are
-    smoothed with a Gaussian, split into two clusters by an iterated threshold,
-    and the containers that hold a block of the dense cluster are kept whole.
+    article text by name or by their class, id or role are left out.  Each
+    block is a line with a text-to-tag ratio, which counts more in an article
+    or main element.  The ratios are smoothed with a Gaussian and split into
+    two clusters by an iterated threshold.  The article or main elements, or
+    else the containers, that hold a block of the dense cluster are kept whole.
     """
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
     blocks = article_candidates(parser.blocks, parser.around)
-    if any(b.outer for b in blocks):
-        return "\n".join(b.text for b in blocks if b.outer)
     if not blocks:
         return ""
-    ratio = np.log1p([len(text) / max(1, tags) for text, tags, *_ in blocks])
+    ratio = np.log1p([len(b.text) / max(1, b.tags) * (DECLARED_WEIGHT if b.inner else 1) for b in blocks])
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SPREAD / SPREAD.sum(), mode="valid")
     limit = smooth.mean()
     for _ in range(20):
         low, high = smooth[smooth < limit], smooth[smooth >= limit]
         limit = (low.mean() + high.mean()) / 2 if len(low) and len(high) else smooth.min()
-    dense = {container for (_, _, container, *_), x in zip(blocks, smooth) if x >= limit}
-    return "\n".join(text for text, _, container, *_ in blocks if container in dense)
+    dense = smooth >= limit
+    if (dense & (ratio >= limit)).any():  # a sparse block beside dense ones is dense only by the smoothing
+        dense &= ratio >= limit
+    # Several articles on a page are separate texts; a single one belongs with the main element around it.
+    regions = [(b.inner if parser.articles > 1 else b.outer) or b.container for b in blocks]
+    chosen = {region for region, x in zip(regions, dense) if x}
+    return "\n".join(b.text for b, region in zip(blocks, regions) if region in chosen)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

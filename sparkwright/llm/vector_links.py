@@ -2,8 +2,8 @@
 
 A graph of nearest neighbours starts from vectors that fall on the same side
 of random planes, and improves by comparing the neighbours of each vector with
-each other.  Lists full of links are then enlarged to the whole group of linked
-vectors, within which every pair is compared exactly.
+each other.  Every link seen on the way joins two groups, also where the lists
+of neighbours are full; within a group every pair is then compared exactly.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ NEIGHBOURS = 8
 TABLES = 12
 # Vectors compared with each other at a time.
 CHUNK = 200
-# Vectors whose links are counted by brute force to audit the graph, and the recall it must reach.
+# Cosines are compared in single precision first.
+ROUNDING = 1e-5
+# Vectors whose links are listed by brute force to audit the groups, and the recall they must reach.
 AUDITED, LEAST_RECALL, MOST_ROUNDS = 1000, 0.99, 6
-EDGES = "node long, other long, cosine float"
+EDGES = "node long, other long, cosine float, joins boolean"
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -58,10 +60,12 @@ def _chunked(rows: DataFrame, seed: int) -> DataFrame:
             .withColumn("high", F.lit(0)).drop("parts"))
 
 
-def nearest_in_groups(rows: DataFrame, units: DataFrame, seed: int, count: int) -> DataFrame:
-    """Compare the members of each group; (node, other, cosine) of the nearest to each.
+def compare_groups(dealt: DataFrame, units: DataFrame, similarity: float, count: int) -> DataFrame:
+    """Compare the members of each group; (node, other, cosine, joins) of the nearest to each.
 
-    ``rows`` holds grp, node and least, the cosine that a new neighbour must beat.
+    ``dealt`` holds grp, low, high, node and least, the cosine that a new
+    neighbour must beat.  However many links a vector has, the rows marked
+    ``joins`` connect all members that links connect.
     """
     def run(table: pa.Table) -> pa.Table:
         node, least, all_units = table["node"].to_numpy(), table["least"].to_numpy(), _matrix(table["unit"])
@@ -69,24 +73,30 @@ def nearest_in_groups(rows: DataFrame, units: DataFrame, seed: int, count: int)
         for at in groups_of(table):
             cosine = all_units[at] @ all_units[at].T
             cosine[node[at][:, None] == node[at]] = -2
+            linked = np.flatnonzero(cosine.max(axis=1) >= similarity - ROUNDING)
+            if len(linked):
+                own = node[at][linked]
+                joins = spanning_links(own, own, cosine[np.ix_(linked, linked)] >= similarity - ROUNDING)
+                out.append((joins[:, 0], joins[:, 1], np.full(len(joins), -2.0), np.ones(len(joins), dtype=bool)))
             k = min(NEIGHBOURS, len(at) - 1)
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             best = np.take_along_axis(cosine, near, axis=1)
             row, column = np.nonzero(best > np.maximum(least[at], -1.5)[:, None])
-            out.append((node[at][row], node[at][near[row, column]], best[row, column]))
-        node, other, cosine = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [])
+            out.append((node[at][row], node[at][near[row, column]], best[row, column], np.zeros(len(row), dtype=bool)))
+        node, other, cosine, joins = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [], [])
         return pa.table({"node": pa.array(node, pa.int64()), "other": pa.array(other, pa.int64()),
-                         "cosine": pa.array(cosine, pa.float32())})
+                         "cosine": pa.array(cosine, pa.float32()), "joins": pa.array(joins, pa.bool_())})
 
-    bundle = F.pmod(F.xxhash64("grp", "low"), F.lit(max(1, count // 5000)))
-    return (_chunked(rows, seed).join(units, "node").withColumn("bundle", bundle)
-            .groupBy("bundle").applyInArrow(run, EDGES))
+    bundle = F.pmod(F.xxhash64("grp", "low", "high"), F.lit(max(1, count // 5000)))
+    return dealt.join(units, "node").withColumn("bundle", bundle).groupBy("bundle").applyInArrow(run, EDGES)
 
 
 def _best_neighbours(edges: DataFrame) -> DataFrame:
+    """The nearest neighbours of each vector, and all rows that join groups."""
     order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return (edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= NEIGHBOURS).drop("rank"))
+    return (edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+            .withColumn("rank", F.row_number().over(order))
+            .filter((F.col("rank") <= NEIGHBOURS) & (F.col("cosine") > -1.5) | F.col("joins")).drop("rank"))
 
 
 def _plane_codes(units: DataFrame, n: int) -> DataFrame:
@@ -105,43 +115,58 @@ def _plane_codes(units: DataFrame, n: int) -> DataFrame:
     return units.select("node", "unit").mapInArrow(run, "grp long, node long, least float")
 
 
-def audit_sample(units: DataFrame, similarity: float) -> DataFrame:
-    """(node, links): how many vectors each of at most AUDITED sampled ones links to, by brute force."""
-    sample = units.orderBy(F.xxhash64("node")).limit(AUDITED).collect()
-    ids = np.array([r["node"] for r in sample], dtype=np.int64)
-    queries = np.frombuffer(b"".join(bytes(r["unit"]) for r in sample), dtype=np.float64).reshape(len(sample), -1)
+def audit_links(units: DataFrame, linked: DataFrame, similarity: float) -> DataFrame:
+    """(node, other): all links of sampled vectors by brute force.
+
+    At most AUDITED vectors are drawn from all, and as many from ``linked``,
+    those with a link found so far.
+    """
+    order = F.xxhash64("node")
+    sample = {r["node"]: bytes(r["unit"]) for rows in (units, units.join(linked, "node", "left_semi"))
+              for r in rows.select("node", "unit").orderBy(order).limit(AUDITED).collect()}
+    ids = np.array(list(sample), dtype=np.int64)
+    queries = np.frombuffer(b"".join(sample.values()), dtype=np.float64).reshape(len(sample), -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(ids), dtype=np.int64)
         for batch in batches:
             for first in range(0, len(batch), 2000):
                 part = batch.slice(first, 2000)
-                links += ((queries @ _matrix(part["unit"], np.float64).T) >= similarity).sum(axis=1)
-        yield pa.record_batch({"node": ids, "links": links})
+                other = part["node"].to_numpy()
+                row, column = np.nonzero((queries @ _matrix(part["unit"], np.float64).T) >= similarity)
+                apart = ids[row] != other[column]
+                yield pa.record_batch({"node": pa.array(ids[row][apart]), "other": pa.array(other[column][apart])})
+
+    return units.select("node", "unit").mapInArrow(run, "node long, other long")
 
-    return (units.select("unit").mapInArrow(run, "node long, links long")
-            .groupBy("node").agg((F.sum("links") - 1).alias("links")))
 
+def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
+    """(node, grp): groups of vectors that links connect, for every vector with a link.
 
-def neighbour_graph(units: DataFrame, similarity: float) -> tuple[DataFrame, float]:
-    """The nearest neighbours found for each vector, and the audited recall of links in their lists."""
+    The graph is refined until LEAST_RECALL of the audited links lie inside the
+    groups.  Raises RuntimeError if MOST_ROUNDS do not suffice.
+    """
     n = units.count()
     light = units.select("node", "unit")
-    truth = stored(audit_sample(units, similarity).withColumn("links", F.least("links", F.lit(NEIGHBOURS))), "audit")
-    graph = stored(_best_neighbours(nearest_in_groups(_plane_codes(units, n), light, 0, TABLES * n)), "neighbours")
+
+    graph, truth, recall = stored(_best_neighbours(compare_groups(_chunked(_plane_codes(units, n), 0), light, similarity, TABLES * n)), "neighbours"), None, 0.0
     for seed in range(1, MOST_ROUNDS + 1):
-        found = (graph.filter(F.col("cosine") >= similarity - 1e-5).groupBy("node").agg(F.count(F.lit(1)).alias("found")))
-        sums = truth.join(found, "node", "left").agg(F.sum("links"), F.sum(F.least("links", F.coalesce("found", F.lit(0))))).first()
-        recall = sums[1] / sums[0] if sums[0] else 1.0
-        if seed > 1 and recall >= LEAST_RECALL:
-            break
-        least = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0)
-                                          .cast("float").alias("least"))
-        around = (graph.select(F.col("node").alias("grp"), F.col("other").alias("node"))
-                  .union(graph.select("other", "node")).union(graph.select("node", "node").distinct()).distinct())
-        better = nearest_in_groups(around.join(least, "node"), light, seed, 2 * NEIGHBOURS * n)
+        near = graph.filter(F.col("cosine") > -1.5)
+        least = near.groupBy("node").agg(F.when(F.count(F.lit(1)) >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0)
+                                         .cast("float").alias("least"))
+        around = (near.select(F.col("node").alias("grp"), F.col("other").alias("node"))
+                  .union(near.select("other", "node")).union(near.select("node", "node").distinct()).distinct())
+        better = compare_groups(_chunked(around.join(least, "node"), seed), light, similarity, 2 * NEIGHBOURS * n)
         graph = stored(_best_neighbours(graph.union(better)), "neighbours")
-    return graph, recall
+        joins = graph.filter("joins").select("node", "other")
+        groups = stored(connected_components(joins).withColumnRenamed("component", "grp"), "vector-groups")
+        if truth is None:
+            truth = stored(audit_links(units, groups, similarity), "audit")
+        ends = truth.join(groups, "node", "left").join(groups.select(F.col("node").alias("other"), F.col("grp").alias("same")), "other", "left")
+        links, found = ends.agg(F.count(F.lit(1)), F.count_if(F.col("grp") == F.col("same"))).first()
+        recall = found / links if links else 1.0
+        if recall >= LEAST_RECALL:
+            return groups
+    raise RuntimeError(f"only {recall:.1%} of the audited links were found in {MOST_ROUNDS} rounds")
 
 
 def _count_links(dealt: DataFrame, similarity: float, rows: int) -> DataFrame:
@@ -184,9 +209,7 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     rows = stored(unit_vectors(vectors).withColumn("key", F.sha2("unit", 256)), "unit-vectors")
     units = stored(rows.filter("unit is not null and vec_id is not null").groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")), "distinct-vectors")
-    graph, _ = neighbour_graph(units, similarity)
-    groups = connected_components(graph.filter(F.col("cosine") >= similarity - 1e-5).select("node", "other"))
-    groups = stored(groups.withColumnRenamed("component", "grp"), "vector-groups")
+    groups = linked_groups(units, similarity)
     sizes = groups.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
     dealt = deal_blocks(groups.join(sizes, "grp"), 500).join(units.select("node", "copies", "unit"), "node")
     counted = stored(_count_links(dealt, similarity, groups.count()), "vector-links")

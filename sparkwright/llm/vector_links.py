@@ -8,6 +8,7 @@ of neighbours are full; within a group every pair is then compared exactly.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -25,6 +26,11 @@ NEIGHBOURS = 8
 TABLES = 12
 # Vectors compared with each other at a time.
 CHUNK = 200
+# Vectors in one bin before further planes split it, by SPLIT planes at a time and at most MORE_PLANES;
+# what is still crowded then is compared in blocks.
+CROWDED, SPLIT, MORE_PLANES, MOST_PLANES = 1000, 3, 12, 48
+# Chance at which a vector may miss a link at the least similarity.
+MISSED = 0.001
 # Cosines are compared in single precision first.
 ROUNDING = 1e-5
 # Vectors whose links are listed by brute force to audit the groups, and the recall they must reach.
@@ -99,20 +105,61 @@ def _best_neighbours(edges: DataFrame) -> DataFrame:
             .filter((F.col("rank") <= NEIGHBOURS) & (F.col("cosine") > -1.5) | F.col("joins")).drop("rank"))
 
 
-def _plane_codes(units: DataFrame, n: int) -> DataFrame:
-    """(grp, node, least): the sides of random planes on which each vector lies, for each table."""
-    bits = max(0, math.ceil(math.log2(max(1, n) / CHUNK)))
-
+def _plane_codes(units: DataFrame, tables: int, seed: int) -> DataFrame:
+    """(table, code, node): the sides of MOST_PLANES random planes on which each vector lies, for each table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = _matrix(batch["unit"]) if len(batch) else np.zeros((0, 1))
-            planes = np.random.default_rng(11).standard_normal((TABLES, unit.shape[1], bits))
-            for table, plane in enumerate(planes):
-                code = ((unit @ plane) > 0) @ (1 << np.arange(bits, dtype=np.int64)) + (table << 48)
-                yield pa.record_batch({"grp": pa.array(code, pa.int64()), "node": batch["node"],
-                                       "least": pa.array(np.full(len(batch), -2.0), pa.float32())})
+            draw = np.random.default_rng(seed)
+            for table in range(tables):
+                code = ((unit @ draw.standard_normal((unit.shape[1], MOST_PLANES))) > 0) @ (1 << np.arange(MOST_PLANES, dtype=np.int64))
+                yield pa.record_batch({"table": pa.array(np.full(len(batch), table), pa.int32()),
+                                       "code": pa.array(code, pa.int64()), "node": batch["node"]})
+
+    return units.select("node", "unit").mapInArrow(run, "table int, code long, node long")
+
 
-    return units.select("node", "unit").mapInArrow(run, "grp long, node long, least float")
+def plane_bins(units: DataFrame, n: int, similarity: float, seed: int) -> DataFrame:
+    """(grp, node): vectors on the same side of random planes, in as many tables as their links need.
+
+    The planes of a table leave about CHUNK vectors in a bin; a bin of more
+    than CROWDED is split by further planes.  Two vectors at the least
+    similarity fall on the same side of a plane with a known chance, whatever
+    the data.  More planes part more of them, so vectors from crowded bins go
+    through more tables, until each misses a link with a chance of at most
+    MISSED.
+    """
+    agree = 1 - math.acos(max(-1.0, min(1.0, similarity))) / math.pi
+    planes = max(0, math.ceil(math.log2(max(1, n) / CHUNK)))
+    most = min(MOST_PLANES, planes + MORE_PLANES)
+    parted = 1 - agree ** planes
+    tables = max(TABLES, math.ceil(math.log(MISSED) / math.log(parted))) if parted > 0 else TABLES
+    todo, risks, bins = units.select("node", "unit"), None, None
+    for part in itertools.count():
+        rows = _plane_codes(todo, tables, 1000 * seed + part).withColumn("planes", F.lit(planes))
+        prefix = F.col("code").bitwiseAND(F.expr("shiftleft(1L, planes) - 1")).alias("prefix")
+        split = False
+        for depth in range(planes, most, SPLIT):
+            full = stored(rows.filter(F.col("planes") == depth).groupBy("table", prefix).agg(F.count(F.lit(1)).alias("n"))
+                          .filter(F.col("n") > CROWDED).select("table", "prefix", F.lit(True).alias("full")), "crowded-bins")
+            if full.isEmpty():
+                break
+            split = True
+            rows = (rows.withColumn("prefix", prefix).join(full, ["table", "prefix"], "left")
+                    .withColumn("planes", F.when(F.col("full") & (F.col("planes") == depth), F.least(F.lit(depth + SPLIT), F.lit(most)))
+                                .otherwise(F.col("planes"))).drop("prefix", "full"))
+        rows = rows.select(F.xxhash64(F.lit(part), "table", "planes", prefix).alias("grp"), "node", "planes")
+        rows = stored(rows, "vector-bins") if split else rows
+        bins = rows.select("grp", "node") if bins is None else bins.union(rows.select("grp", "node"))
+        if not split and part == 0:
+            return bins
+        risk = rows.groupBy("node").agg(F.sum(F.log1p(-F.pow(F.lit(agree), "planes"))).alias("risk"))
+        risks = risk if risks is None else risk.join(risks.withColumnRenamed("risk", "before"), "node").select(
+            "node", (F.col("risk") + F.col("before")).alias("risk"))
+        risks = stored(risks.filter(F.col("risk") > math.log(MISSED)), "vectors-to-go")
+        if risks.isEmpty():
+            return bins
+        todo = units.select("node", "unit").join(risks.select("node"), "node", "left_semi")
 
 
 def audit_links(units: DataFrame, linked: DataFrame, similarity: float) -> DataFrame:
@@ -143,12 +190,18 @@ def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
     """(node, grp): groups of vectors that links connect, for every vector with a link.
 
     The graph is refined until LEAST_RECALL of the audited links lie inside the
-    groups.  Raises RuntimeError if MOST_ROUNDS do not suffice.
+    groups.  Each further round also brings new tables of planes.  Raises
+    RuntimeError if MOST_ROUNDS do not suffice.
     """
     n = units.count()
     light = units.select("node", "unit")
 
-    graph, truth, recall = stored(_best_neighbours(compare_groups(_chunked(_plane_codes(units, n), 0), light, similarity, TABLES * n)), "neighbours"), None, 0.0
+    def by_planes(seed: int) -> DataFrame:
+        bins = plane_bins(units, n, similarity, seed).withColumn("least", F.lit(-2.0).cast("float"))
+        sizes = bins.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+        return compare_groups(deal_blocks(bins.join(sizes, "grp"), CROWDED), light, similarity, TABLES * n)
+
+    graph, truth, recall = stored(_best_neighbours(by_planes(0)), "neighbours"), None, 0.0
     for seed in range(1, MOST_ROUNDS + 1):
         near = graph.filter(F.col("cosine") > -1.5)
         least = near.groupBy("node").agg(F.when(F.count(F.lit(1)) >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0)
@@ -156,6 +209,7 @@ def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
         around = (near.select(F.col("node").alias("grp"), F.col("other").alias("node"))
                   .union(near.select("other", "node")).union(near.select("node", "node").distinct()).distinct())
         better = compare_groups(_chunked(around.join(least, "node"), seed), light, similarity, 2 * NEIGHBOURS * n)
+        better = better.union(by_planes(seed)) if seed > 1 else better
         graph = stored(_best_neighbours(graph.union(better)), "neighbours")
         joins = graph.filter("joins").select("node", "other")
         groups = stored(connected_components(joins).withColumnRenamed("component", "grp"), "vector-groups")

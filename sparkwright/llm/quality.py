@@ -1,8 +1,7 @@
 """Quality filter by importance resampling of hashed n-grams.
 
 Two generative models are counted over hashed text features: one of the target
-text (rows labelled good and not toxic) and one of raw text (all labelled
-rows).  The log ratio of the two is a document's importance weight, and the
+text (rows labelled good and not toxic) and one of raw text (all documents).  The log ratio of the two is a document's importance weight, and the
 documents with the largest Gumbel-perturbed weights are sampled.
 """
 
@@ -21,7 +20,7 @@ from sparkwright.session import read_table
 
 FEATURE_BITS = 20
 SLICE = 2**14
-# Labelled rows read to fit the models, drawn by hash; they are broadcast (16 bytes each).
+# Labelled rows read to fit the target model, drawn by hash; they are broadcast (16 bytes each).
 MOST_LABELLED = 500_000
 # Added to both counts, so that few sightings say little.
 PSEUDO_COUNT = 4.0
@@ -59,7 +58,7 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     sample = (labels.filter("doc_id is not null").groupBy("doc_id")
               .agg(F.min((F.coalesce("quality", F.lit(0)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
               .orderBy(F.xxhash64("doc_id")).limit(MOST_LABELLED))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "good")
+    marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").select("text", "good")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros((2, 2**FEATURE_BITS), dtype=np.int32)
@@ -83,7 +82,7 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         for first, counts in sums.items():
             yield pa.record_batch({"first": pa.array([first], pa.int32()), "counts": pa.array([counts.tobytes()])})
 
-    merged = (labelled.mapInArrow(count, "first int, raw binary, target binary").repartition("first")
+    merged = (marked.mapInArrow(count, "first int, raw binary, target binary").repartition("first")
               .mapInArrow(merge, "first int, counts binary"))
     raw, target = np.zeros((2, 2**FEATURE_BITS))
     for row in merged.collect():  # 16 bytes for each of the 2**FEATURE_BITS features

@@ -19,7 +19,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,10 @@ END_ID = 1
 # Lengths, at even steps of the histogram, that may join two others in a pattern.
 FILLERS = 8
 SOLVER_STEPS = 300
-# Words whose ids a Python worker remembers, and bytes of text it encodes at a time.
-MOST_WORDS = 400_000
+# Words whose ids a Python worker remembers (about 200 MB), and bytes of text it encodes at a time.
+MOST_WORDS = 1_000_000
 WINDOW_BYTES = 4_000_000
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -51,52 +52,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        parts, whole = self._encode(["ab", "cd,", " ab\t\n\x0b\x0c\r  cd, "])[:2], self._encode([" ab\t\n\x0b\x0c\r  cd, "])[0]
-        self.by_word = np.concatenate(parts).tolist() == whole.tolist()
+        first, second, both = self._encode(["ab", "cd,", " ab\t\n\x0b\x0c\r  cd, "])
+        self.by_word = first + second == both
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.size = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in encoded]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids that the tokenizer gives for a whole text."""
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids that the tokenizer gives for each whole text."""
         if not self.by_word:
-            return self._encode([text.decode()])[0]
-        found, start = [np.zeros(0, dtype=np.uint32)], 0
-        while start < len(text):
-            stop = start + WINDOW_BYTES
-            while stop < len(text) and text[stop] not in b" \t\n\x0b\x0c\r":
-                stop += 1
-            found.append(self._encode_words(text[start:stop].split()))
-            start = stop
-        return np.concatenate(found)
-
-    def learn(self, texts: list[bytes]) -> None:
-        """Encode the unknown words of several texts together."""
-        if self.by_word:
-            if len(self.known) > MOST_WORDS:
-                self._forget()
-            new = list(set(b" ".join(texts).split()).difference(self.known))
-            if new:
-                ids = self._encode([x.decode() for x in new])
-                self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-                self.ids = np.concatenate([self.ids, *ids])
-                self.size = np.concatenate([self.size, np.fromiter(map(len, ids), np.int64, len(ids))])
-                self.first = np.cumsum(self.size) - self.size
-
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        if not words:
-            return self.ids[:0]
-        try:
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            self.learn(words)
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            return [np.array(x, dtype=np.uint32) for x in self._encode([x.decode() for x in texts])]
+        words = [x.split() for x in texts]
+        self._learn(set(chain.from_iterable(words)))
+        return [self._look_up(x) for x in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.known) + len(words) > MOST_WORDS:
+            self._forget()
+        new = list(words.difference(self.known))
+        ids = self._encode([x.decode() for x in new])
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
+        self.size = np.concatenate([self.size, np.fromiter(map(len, ids), dtype=np.int64)])
+        self.first = np.cumsum(self.size) - self.size
+
+    def _look_up(self, words: list[bytes]) -> np.ndarray:
+        at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
         n = self.size[at]
         return self.ids[np.repeat(self.first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
@@ -107,15 +93,36 @@ def word_encoder(model: str) -> WordEncoder:
     return WordEncoder(model)
 
 
+def _portions(texts: list[bytes]) -> Iterator[list[tuple[int, bytes]]]:
+    """(row, text) in portions of about WINDOW_BYTES; longer texts are cut at white space."""
+    held, size = [], 0
+    for row, text in enumerate(texts):
+        start = 0
+        while not start or start < len(text):
+            stop = min(start + WINDOW_BYTES, len(text))
+            while stop < len(text) and text[stop] not in WHITE_SPACE:
+                stop += 1
+            held.append((row, text[start:stop]))
+            size += stop - start
+            start = max(stop, 1)
+            if size >= WINDOW_BYTES:
+                yield held
+                held, size = [], 0
+    yield held
+
+
 def _encoded(batch: pa.RecordBatch, model: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """(doc_id, ids with the end id) of each row."""
-    encoder = word_encoder(model)
-    texts = [x or b"" for x in batch["text"].cast(pa.binary()).to_pylist()]
-    ends = np.cumsum([len(x) for x in texts]) // WINDOW_BYTES
-    for window in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-        encoder.learn([texts[i] for i in window if len(texts[i]) <= WINDOW_BYTES])
-        for i in window:
-            yield batch["doc_id"][int(i)].as_py(), np.append(encoder.encode(texts[i]), np.uint32(END_ID))
+    encoder, row, parts = word_encoder(model), 0, []
+    keys, texts = batch["doc_id"].to_pylist(), [x or b"" for x in batch["text"].cast(pa.binary()).to_pylist()]
+    for portion in _portions(texts) if encoder.by_word else ([x] for x in enumerate(texts)):
+        for (at, _), ids in zip(portion, encoder.encode([text for _, text in portion])):
+            if at != row:
+                yield keys[row], np.append(np.concatenate(parts), np.uint32(END_ID))
+                row, parts = at, []
+            parts.append(ids)
+    if parts:
+        yield keys[row], np.append(np.concatenate(parts), np.uint32(END_ID))
 
 
 def _read_model(tokenizer_file: str) -> str:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,6 +59,17 @@ def test_packed_ids_are_the_tokenizers(spark, tokenizer_file):
     assert n <= 1 + -(-sum(k[3] * v for k, v in expected.items()) // 64)
 
 
+def test_long_texts_are_encoded_in_portions(monkeypatch, tokenizer_file):
+    monkeypatch.setattr(packing, "WINDOW_BYTES", 20)
+    monkeypatch.setattr(packing, "MOST_WORDS", 5)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    batch = pa.record_batch({"doc_id": pa.array(range(len(ODD_TEXTS))), "text": pa.array(ODD_TEXTS)})
+    found = list(packing._encoded(batch, packing._read_model(tokenizer_file)))
+    assert [key for key, _ in found] == list(range(len(ODD_TEXTS)))
+    for (_, ids), text in zip(found, ODD_TEXTS):
+        assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_given_documents_fill_their_sequences(spark, data_dir, tokenizer_file):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("doc_id", "text").collect()
     rows = packing.document_packing(spark, f"{data_dir}/odd").collect()
@@ -85,7 +97,7 @@ def test_words_of_tokenizers_that_keep_white_space_are_not_split():
         encoder = packing.WordEncoder(file.read())
     text = "Two  words\n\nand more"
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
-    assert not encoder.by_word and encoder.encode(text.encode()).tolist() == whole
+    assert not encoder.by_word and encoder.encode([text.encode()])[0].tolist() == whole
 
 
 @pytest.mark.parametrize("times", [1, 50_000])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkwright.plans import matches as mp
 from sparkwright.sources.files import nested_as_json, read_csv, write_csv
 from sparkwright.session import (
-    apply_session_defaults, current_version, fresh_dir, input_version, new_version_dir, publish, read_table, source_tag)
+    apply_session_defaults, current_version, input_version, new_version_dir, publish, read_table, source_tag)
 
 INPUTS = ("listing_pages", "match_payloads")
 # The leaf paths found in each compiled version; a version never changes.
@@ -125,12 +125,14 @@ def match_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def export_matches_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write the flat matches as CSV (nested columns as JSON text) and return
-    the rows read back from it.  Each run writes a new snapshot folder, which
-    replaces the earlier snapshot for whoever reads the returned table."""
+    the rows read back from it.  Once fully written, a snapshot is the current
+    one in place of the one before."""
     flat = nested_as_json(_flat(spark, root))
-    path = fresh_dir(spark, "match-snapshot", source_tag(root))
-    write_csv(flat, path)
-    return read_csv(spark, path, flat.schema)
+    version = input_version(spark, root, "listing_pages", "match_payloads")
+    folder = new_version_dir(spark, version, "match-snapshot", source_tag(root))
+    write_csv(flat, f"{folder}/files")
+    publish(spark, folder)
+    return read_csv(spark, f"{folder}/files", flat.schema)
 
 
 def split_sides(spark: SparkSession, root: str) -> DataFrame:

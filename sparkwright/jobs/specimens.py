@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.plans import specimens as sp
-from sparkwright.session import apply_session_defaults, fresh_dir, read_table, source_tag
+from sparkwright.session import (
+    apply_session_defaults, fresh_dir, input_version, new_version_dir, publish, read_table, source_tag)
 
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
@@ -90,9 +91,12 @@ def evaluate_specimen_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_stream_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Write the test rows as ten CSV file groups for a stream; returns each row's file."""
+    """Write the test rows as ten CSV file groups for a stream, which replace the earlier ones; returns each row's file."""
     test = _split(spark, root).filter("split = 'test'")
-    return sp.write_stream_files(test, fresh_dir(spark, "stream-batches", source_tag(root)))
+    folder = new_version_dir(spark, input_version(spark, root, "specimens"), "stream-batches", source_tag(root))
+    rows = sp.write_stream_files(test, f"{folder}/files")
+    publish(spark, folder)
+    return rows
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

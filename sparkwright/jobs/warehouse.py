@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkwright.jobs.landing import land_table, read_landed
 from sparkwright.plans import warehouse as wh_plan
 from sparkwright.session import (
     apply_session_defaults, current_version, fresh_dir, input_version, new_version_dir, publish, read_table, source_tag)
@@ -26,13 +27,14 @@ def _staging(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "game_sales_raw")
 
 
-def build_warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
+def build_warehouse(spark: SparkSession, root: str, staging: DataFrame | None = None) -> wh_plan.Warehouse:
     """Run the migration for the extract in ``root``; once fully written, its
-    tables are the current ones for the reports of every session."""
+    tables are the current ones for the reports of every session.  ``staging``
+    is the extract as staged text, if that was done already."""
     apply_session_defaults(spark)
     version = input_version(spark, root, "game_sales_raw")
     folder = new_version_dir(spark, version, "warehouse", source_tag(root))
-    wh = wh_plan.normalize_sales(_staging(spark, root), folder)
+    wh = wh_plan.normalize_sales(_staging(spark, root) if staging is None else staging, folder)
     publish(spark, folder)
     return wh
 
@@ -58,12 +60,18 @@ def _requests_root(wh: wh_plan.Warehouse) -> str:
 # ---------------------------------------------------------------- jobs
 
 
-def load_sales_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the extract as eleven text columns, replacing any earlier load."""
-    staged, _count = wh_plan.load_staging(_staging(spark, root), fresh_dir(spark, "staging", source_tag(root)))
+def _stage(spark: SparkSession, root: str, extract: DataFrame) -> DataFrame:
+    folder = new_version_dir(spark, input_version(spark, root, "game_sales_raw"), "staging", source_tag(root))
+    staged, _count = wh_plan.load_staging(extract, f"{folder}/rows")
+    publish(spark, folder)
     return staged
 
 
+def load_sales_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the extract as eleven text columns; once written, it is the current staging table in place of any earlier one."""
+    return _stage(spark, root, _staging(spark, root))
+
+
 def sales_staging_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected extract rows with the first reason that applies."""
     return warehouse(spark, root).quarantine
@@ -148,6 +156,37 @@ def add_releases(spark: SparkSession, root: str) -> DataFrame:
     return wh_plan.add_releases(wh, requests, _requests_root(wh))
 
 
+def run_warehouse(spark: SparkSession, root: str) -> wh_plan.Warehouse:
+    """Load the extract from CSV files, build the warehouse, apply all release requests and publish the grown tables.
+
+    Each step keeps what it finished, so a run that was stopped goes on from
+    there: the warehouse is built once for each state of the extract and no request is
+    applied twice.  The five grown tables are published together, and every
+    later session finds them until the extract or the requests change.
+    """
+    apply_session_defaults(spark)
+    version = input_version(spark, root, "game_sales_raw", "release_requests")
+    place = ("grown-warehouse", source_tag(root))
+    folder = current_version(spark, *place, version=version)
+    if folder:
+        return wh_plan.Warehouse.load(spark, folder)
+    sales_version = input_version(spark, root, "game_sales_raw")
+    if not current_version(spark, "warehouse", source_tag(root), version=sales_version):
+        files = land_table(spark, root, "game_sales_raw")
+        extract = read_landed(spark, files, "game_sales_raw", _staging(spark, root).schema)
+        build_warehouse(spark, root, _stage(spark, root, extract))
+    add_releases(spark, root)
+    folder = new_version_dir(spark, version, *place)
+    grown = wh_plan.write_warehouse(grown_warehouse(spark, root), folder)
+    publish(spark, folder)
+    return grown
+
+
+def grow_sales_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole warehouse and list its releases, those of the extract and the added ones, with their names."""
+    return wh_plan.grown_release_detail(run_warehouse(spark, root))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 # Shared DuckDB pieces: trimming, the case- and accent-blind key, the checks.
@@ -293,3 +332,20 @@ PUBLISHER_SHARE_BY_REGION_SQL = _DETAIL_CTE + """
 SELECT region, publisher, CAST(profit AS DECIMAL(28,2)) AS profit,
   CAST(profit AS DOUBLE) / CAST(sum(profit) OVER (PARTITION BY region) AS DOUBLE) AS share
 FROM per_pub"""
+
+# The release's own values are spelled as in the extract, or as in the least request where that lacks them.
+GROW_SALES_WAREHOUSE_SQL = _DETAIL_CTE + f"""
+, q AS (SELECT request_id, {", ".join(f"{_TRIM.format(c=x)} AS {x}" for x in ["name", "genre", "platform", "publisher"])}
+        FROM release_requests)
+, s AS ({" UNION ALL ".join(f"""
+  SELECT '{x}' AS dimension, k, coalesce(min(v) FILTER (known), min(v)) AS v FROM (
+    SELECT {_FOLD.format(c=x)} AS k, {x} AS v, true AS known FROM t UNION ALL SELECT {_FOLD.format(c=x)}, {x}, false FROM q)
+  GROUP BY k""" for x in ["genre", "platform", "publisher"])})
+SELECT ranking, CAST(NULL AS BIGINT) AS request_id, name, genre AS game_genre, genre, platform, publisher, year, world_sales
+FROM rd
+UNION ALL
+SELECT NULL, q.request_id, n.name, n.genre, g.v, p.v, u.v, NULL, NULL
+FROM q JOIN (SELECT DISTINCT name, genre FROM rd) n ON {_FOLD.format(c='n.name')} = {_FOLD.format(c='q.name')}
+JOIN s g ON g.dimension = 'genre' AND g.k = {_FOLD.format(c='q.genre')}
+JOIN s p ON p.dimension = 'platform' AND p.k = {_FOLD.format(c='q.platform')}
+JOIN s u ON u.dimension = 'publisher' AND u.k = {_FOLD.format(c='q.publisher')}"""

@@ -560,16 +560,16 @@ def _grow_dimensions(known: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def all_releases(wh: Warehouse, state_root: str) -> DataFrame:
-    """The releases table including every release added by ``add_releases``."""
+    """The releases table including every release added by ``add_releases``, those with their ``request_id``."""
     spark = wh.releases.sparkSession
     applied = _read_or_empty(spark, f"{state_root}/applied", ", ".join(
         ["request_id bigint", "release_id bigint", "game_id bigint", "genre_id bigint", "platform_id bigint",
          "publisher_id bigint"]))
     added = applied.filter(F.col("release_id").isNotNull()).select(
-        F.lit(None).cast("string").alias("ranking"), "release_id", "game_id", "genre_id", "platform_id",
+        "request_id", F.lit(None).cast("string").alias("ranking"), "release_id", "game_id", "genre_id", "platform_id",
         "publisher_id", F.lit(None).cast("date").alias("year"),
         *[F.lit(None).cast(SALES_DECIMAL).alias(c) for c in SALES_COLUMNS])
-    return wh.releases.unionByName(added)
+    return wh.releases.withColumn("request_id", F.lit(None).cast("bigint")).unionByName(added)
 
 
 def grown_warehouse(wh: Warehouse, state_root: str) -> Warehouse:
@@ -581,6 +581,24 @@ def grown_warehouse(wh: Warehouse, state_root: str) -> Warehouse:
     return replace(wh, releases=all_releases(wh, state_root), **tables)
 
 
+def write_warehouse(wh: Warehouse, root: str) -> Warehouse:
+    """Write all tables of a warehouse below the new folder ``root`` and load them from there."""
+    for table in [*TABLES, "quarantine"]:
+        getattr(wh, table).write.parquet(f"{root}/{table}")
+    return Warehouse.load(wh.releases.sparkSession, root)
+
+
+def grown_release_detail(wh: Warehouse) -> DataFrame:
+    """Every release of a grown warehouse with its names: those of the extract by
+    ranking, added ones by request_id.  ``game_genre`` is the genre of its game,
+    ``genre`` the one that the release itself was given."""
+    games = games_with_genre(wh).select("game_id", "name", F.col("genre").alias("game_genre"))
+    return (wh.releases.join(games, "game_id").join(wh.genres, "genre_id").join(wh.platforms, "platform_id")
+            .join(wh.publishers, "publisher_id")
+            .select("ranking", "request_id", "name", "game_genre", "genre", "platform", "publisher", "year",
+                    region_measure(WORLD).cast(SALES_DECIMAL).alias("world_sales")))
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder, or an empty table of ``schema`` if it does not exist yet."""
     try:

@@ -58,12 +58,14 @@ def scan_point_directory(spark: SparkSession, path: str) -> DataFrame:
     return df.select("point_id", "x", "y", F.col("_metadata.file_name").alias("src_file"))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header into the new folder ``path``.
-    Nested columns must be turned into text first (see ``nested_as_json``)."""
-    (df.write.option("header", True).option("quote", '"').option("escape", '"')
+def write_csv(df: DataFrame, path: str, header: bool = True, rows_per_file: int = 0) -> None:
+    """Write ``df`` as CSV files into the new folder ``path``, each with at most
+    ``rows_per_file`` rows (0 for any number).  Nested columns must be turned
+    into text first (see ``nested_as_json``)."""
+    (df.write.option("header", header).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+     .option("emptyValue", '""').option("timestampFormat", TIMESTAMP_FORMAT)
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("maxRecordsPerFile", rows_per_file).csv(path))
 
 
 # Stand-in the reader gives a quoted empty field, so that "" and a missing
@@ -71,11 +73,22 @@ def write_csv(df: DataFrame, path: str) -> None:
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read CSV written by ``write_csv``: an unquoted empty field is null, a
-    quoted empty field ("") is the empty string."""
-    df = (_reader(spark, True).option("emptyValue", _EMPTY_MARK).schema(schema)
-          .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+def infer_number_types(spark: SparkSession, path: str, names: Sequence[str], header: bool = False) -> T.StructType:
+    """A schema for CSV files whose types are not declared, judged by every row:
+    bigint or double where all values are such numbers, else string."""
+    found = (_reader(spark, header).option("emptyValue", _EMPTY_MARK).option("inferSchema", True)
+             .option("samplingRatio", 1.0).csv(path))
+    kinds = {T.IntegerType: T.LongType(), T.LongType: T.LongType(), T.DoubleType: T.DoubleType(),
+             T.DecimalType: T.DoubleType()}
+    types = [kinds.get(type(f.dataType), T.StringType()) for f in found.schema.fields] or [T.StringType()] * len(names)
+    return T.StructType([T.StructField(name, kind) for name, kind in zip(names, types)])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
+    """Read all CSV files that ``write_csv`` wrote to a folder as one table: an
+    unquoted empty field is null, a quoted empty field ("") is the empty string."""
+    df = (_reader(spark, header).option("emptyValue", _EMPTY_MARK).schema(schema)
+          .option("timestampFormat", TIMESTAMP_FORMAT).option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")

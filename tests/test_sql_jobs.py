@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from sparkwright.jobs import landing as lj
 from sparkwright.jobs import notables as nj
 from sparkwright.jobs import people as pj
 from sparkwright.jobs import points as gj
@@ -26,6 +27,8 @@ CASES = [
     (wj.publisher_share_by_region, wj.PUBLISHER_SHARE_BY_REGION_SQL),
     (wj.missing_dimension_values, wj.MISSING_DIMENSION_VALUES_SQL),
     (wj.add_releases, wj.ADD_RELEASES_SQL),
+    (wj.grow_sales_warehouse, wj.GROW_SALES_WAREHOUSE_SQL),
+    (lj.profile_landed_files, lj.PROFILE_LANDED_FILES_SQL),
     (pj.people_with_seven_children, pj.PEOPLE_WITH_SEVEN_CHILDREN_SQL),
     (pj.children_of_seven, pj.CHILDREN_OF_SEVEN_SQL),
     (pj.ca_six_children, pj.CA_SIX_CHILDREN_SQL),

@@ -41,13 +41,18 @@ def load_geo_points(spark: SparkSession, root: str) -> DataFrame:
 
 def close_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every unordered pair of valid points within RADIUS, by the grid join."""
-    return spatial.close_pairs(_valid(spark, root), RADIUS, CELL_SIZE)
+    return spatial.close_pairs(_valid(spark, root), RADIUS)
 
 
 def close_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """For each valid point, the number of other points within RADIUS (0 included)."""
     points = _valid(spark, root)
-    return spatial.neighbour_counts(points, spatial.close_pairs(points, RADIUS, CELL_SIZE))
+    return spatial.neighbour_counts(points, spatial.close_pairs(points, RADIUS))
+
+
+def point_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each valid point: points linked by a chain of pairs within RADIUS belong together."""
+    return spatial.point_clusters(_valid(spark, root), RADIUS)
 
 
 def points_by_cell(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +83,9 @@ POINTS_BY_CELL_SQL = _VALID + """
 , s AS (SELECT point_id, hx + dx AS cx, hy + dy AS cy FROM c,
           (VALUES (-1), (0), (1)) a(dx), (VALUES (-1), (0), (1)) b(dy))
 SELECT cx, cy, list_sort(list(point_id)) AS point_ids, CAST(count(*) AS BIGINT) AS n_points FROM s GROUP BY cx, cy"""
+
+POINT_CLUSTERS_SQL = _PAIRS.replace("WITH v", "WITH RECURSIVE v") + """
+, l AS (SELECT id_a AS a, id_b AS b FROM p WHERE distance <= 0.75 UNION ALL SELECT id_b, id_a FROM p WHERE distance <= 0.75)
+, r AS (SELECT point_id, point_id AS other FROM v UNION SELECT r.point_id, l.b FROM r JOIN l ON l.a = r.other)
+, c AS (SELECT point_id, min(other) AS cluster_id FROM r GROUP BY point_id)
+SELECT point_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS n_points FROM c"""

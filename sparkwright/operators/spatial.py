@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.geo import grid_cell, is_finite, neighbour_offsets
+from sparkwright.operators.graph import connected_components
+from sparkwright.session import written
 
 
 def split_valid_points(raw: DataFrame, id_col: str = "point_id") -> tuple[DataFrame, DataFrame]:
@@ -50,8 +52,10 @@ def close_pairs(points: DataFrame, radius: float, cell_size: float | None = None
     id_a < id_b.  ``points`` needs unique ids and finite x, y."""
     if not (radius >= 0 and math.isfinite(radius)):
         raise ValueError("radius must be a finite number >= 0")
-    size = float(cell_size or radius or 1.0)
-    ring = max(1, math.ceil(radius / size))
+    # Cells slightly wider than the radius, and a ring that allows for rounding: distances are rounded to
+    # doubles, so a pair at the radius can lie a little further apart than it says.
+    size = float(cell_size or radius * 1.000001 or 1.0)
+    ring = math.floor(radius * 1.0000001 / size) + 1
     cells = with_cells(points.select(F.col(id_col).alias("id"), "x", "y"), size)
     probe = cells.select(F.col("id").alias("id_a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "cx", "cy")
     copied = cells.select(F.col("id").alias("id_b"), F.col("x").alias("bx"), F.col("y").alias("by"),
@@ -88,3 +92,77 @@ def points_by_cell(points: DataFrame, cell_size: float, id_col: str = "point_id"
         id_col, (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
     return spread.groupBy("cx", "cy").agg(
         F.sort_array(F.collect_list(id_col)).alias("point_ids"), F.count(F.lit(1)).alias("n_points"))
+
+
+def _box_distance(least: bool):
+    """Least or greatest distance between any points of two boxes a and b.
+
+    It is rounded like the distance of two points, so it bounds theirs exactly.
+    """
+    def span(axis: str):
+        up, down = (F.col(f"b_min_{axis}") - F.col(f"a_max_{axis}"), F.col(f"a_min_{axis}") - F.col(f"b_max_{axis}"))
+        return F.greatest(up, down, F.lit(0.0)) if least else F.greatest(F.abs(
+            F.col(f"b_max_{axis}") - F.col(f"a_min_{axis}")), F.abs(F.col(f"a_max_{axis}") - F.col(f"b_min_{axis}")))
+
+    dx, dy = span("x"), span("y")
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def point_clusters(points: DataFrame, radius: float, id_col: str = "point_id") -> DataFrame:
+    """(id, cluster_id, n_points): points linked by a chain of pairs at distance <= radius share a cluster.
+
+    ``points`` needs unique ids and finite x, y.  A cluster is named by its least id.
+
+    Cells are so narrow that all points of one are linked, so cells are
+    clustered, not points.  Each cell is described by the bounds of its sixteen
+    parts; these alone link nearly all neighbouring cells, however many points
+    they hold.  Points are compared only where the bounds leave it open and
+    their cells aren't in one cluster anyway.
+    """
+    if not (radius > 0 and math.isfinite(radius)):
+        raise ValueError("radius must be a positive finite number")
+    parts = 4
+    here = points.select(F.col(id_col).alias("id"), "x", "y", *(
+        grid_cell(c, 0.7 * radius / parts).alias(f"s{c}") for c in "xy")).withColumns(
+        {f"c{c}": F.floor(F.col(f"s{c}") / parts).cast("bigint") for c in "xy"})
+    bounds = [f(c).alias(f"{n}_{c}") for c in "xy" for n, f in (("min", F.min), ("max", F.max))]
+    boxes = written(here.groupBy("cx", "cy", "sx", "sy").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"), *bounds),
+                    "clusters", "boxes")
+    cells = written(boxes.groupBy("cx", "cy").agg(F.min("id").alias("cell"), F.sum("n").alias("n")), "clusters", "cells")
+    known = boxes.join(cells.select("cx", "cy", "cell"), ["cx", "cy"])
+    extents = [f"{n}_{c}" for c in "xy" for n in ("min", "max")]
+
+    def side(name: str) -> DataFrame:
+        return known.select("cx", "cy", *(F.col(c).alias(f"{name}_{c}") for c in ["cell", "sx", "sy", *extents]))
+
+    # Two cells at most lie between linked points; each pair of cells is met from one side only.
+    around = side("b").select("*", F.inline(F.filter(neighbour_offsets(2), lambda o: F.struct(o.dx, o.dy) > F.struct(
+        F.lit(0), F.lit(0))))).withColumns({"cx": F.col("cx") + F.col("dx"), "cy": F.col("cy") + F.col("dy")})
+    met = written(side("a").join(around.drop("dx", "dy"), ["cx", "cy"]).filter(_box_distance(True) <= radius)
+                  .withColumn("linked", _box_distance(False) <= radius), "clusters", "met")
+    sure = connected_components(met.filter("linked").select("a_cell", "b_cell"))
+    found = written(cells.select("cell").join(sure, F.col("cell") == F.col("node"), "left")
+                    .select("cell", F.coalesce("component", "cell").alias("component")), "clusters", "sure")
+    a, b = (found.select(F.col("cell").alias(f"{x}_cell"), F.col("component").alias(f"{x}_component")) for x in "ab")
+    unsure = met.filter("not linked").join(a, "a_cell").join(b, "b_cell").filter("a_component != b_component")
+
+    def points_of(name: str) -> DataFrame:
+        return here.select(*(F.col(c).alias(f"{name}_{c}") for c in ["sx", "sy", "x", "y"]))
+
+    # Only points that are near the other box can be near one of its points.
+    compared = unsure.join(points_of("a"), ["a_sx", "a_sy"]).filter(_near("a", "b", radius))
+    compared = compared.join(points_of("b"), ["b_sx", "b_sy"]).filter(_near("b", "a", radius)).filter(
+        _distance(F.col("a_x"), F.col("a_y"), F.col("b_x"), F.col("b_y")) <= radius)
+    merged = connected_components(compared.select("a_component", "b_component").distinct()).toDF("component", "merged")
+    final = written(found.join(merged, "component", "left").select(
+        "cell", F.coalesce("merged", "component").alias("cluster_id")).join(cells, "cell"), "clusters", "cells")
+    sizes = final.groupBy("cluster_id").agg(F.sum("n").alias("n_points"))
+    named = final.join(sizes, "cluster_id").select("cx", "cy", "cluster_id", "n_points")
+    return here.join(named, ["cx", "cy"]).select(F.col("id").alias(id_col), "cluster_id", "n_points")
+
+
+def _near(point: str, box: str, radius: float):
+    """Whether a point lies within the radius of another box."""
+    dx, dy = (F.greatest(F.col(f"{box}_min_{c}") - F.col(f"{point}_{c}"), F.col(f"{point}_{c}") - F.col(f"{box}_max_{c}"),
+                         F.lit(0.0)) for c in "xy")
+    return F.sqrt(dx * dx + dy * dy) <= radius

@@ -166,3 +166,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on whatever store the path names."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def written(df: DataFrame, *parts: str) -> DataFrame:
+    """Write a table to a new folder below the work root and read it back, so that later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

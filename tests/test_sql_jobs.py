@@ -58,6 +58,7 @@ CASES = [
     (gj.load_geo_points, gj.LOAD_GEO_POINTS_SQL),
     (gj.close_pairs, gj.CLOSE_PAIRS_SQL),
     (gj.close_pair_counts, gj.CLOSE_PAIR_COUNTS_SQL),
+    (gj.point_clusters, gj.POINT_CLUSTERS_SQL),
     (gj.points_by_cell, gj.POINTS_BY_CELL_SQL),
     (sj.prepare_specimen_training, sj.PREPARE_SPECIMEN_TRAINING_SQL),
     (sj.label_encode_classes, sj.LABEL_ENCODE_CLASSES_SQL),

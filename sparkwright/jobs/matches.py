@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkwright.plans import matches as mp
+from sparkwright.plans import mvp
 from sparkwright.sources.files import nested_as_json, read_csv, write_csv
 from sparkwright.session import (
     apply_session_defaults, current_version, input_version, new_version_dir, publish, read_table, source_tag)
@@ -166,6 +167,11 @@ def top_participants(spark: SparkSession, root: str) -> DataFrame:
     return mp.top_by_total(counts, "name", 10)
 
 
+def predict_mvp(spark: SparkSession, root: str) -> DataFrame:
+    """Score every player row for being named most valuable player, by a forest learned from seven matches in ten."""
+    return mvp.predict_mvp(players_long(spark, root))
+
+
 def player_stat_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r between every pair of the 34 player statistics and the mvp flag."""
     return mp.player_stat_correlation(mp.players_long(_matches(spark, root)))

@@ -1,7 +1,12 @@
-"""N-best SentencePiece segmentations of whole texts, and their decoding.
+"""SentencePiece ids of whole texts, their likeliest other segmentations, and decoding.
 
-No piece of the supported models crosses the start of a word, so the piece
-lattice of a text is a chain of word lattices.  Forward Viterbi scores of all
+The ids are those that the library gives.  A BPE model knows in which order
+pieces merge but not how likely they are, so the probability of each piece is
+counted over all documents first; by these, the n best segmentations are found.
+
+No piece of the supported models crosses the start of a word, so the library
+encodes each distinct word once, and the piece lattice of a text is a chain of
+word lattices.  Forward Viterbi scores of all
 distinct words of a batch are computed together with numpy.  Backward A-star
 search, which takes those scores as its exact heuristic, lists the next best
 segmentations of just the words where leaving the best path costs least.
@@ -12,10 +17,13 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,16 +35,24 @@ from sparkwright.session import read_table
 SPACE = "▁"
 # Longer words are searched one by one.
 LONGEST_TOGETHER = 32
-PIECE_SCHEMA = """doc_id long, text string, ids array<int>, score double,
+# Sightings added to each piece, so that unseen ones are unlikely but possible.
+PSEUDO_COUNT = 0.5
+PIECE_SCHEMA = """doc_id long, text string, ids array<int>, likeliest array<int>, score double,
     alternatives array<struct<score: double, changes: array<struct<at: int, n: int, ids: array<int>>>>>"""
 
 
 class PieceModel:
-    """The pieces of a model, their scores, and the single-byte pieces for all else."""
+    """The pieces of a model, their log probabilities by ``counts``, and the single-byte pieces for all else."""
 
-    def __init__(self, model: bytes) -> None:
-        processor = SentencePieceProcessor(model_proto=model)
+    def __init__(self, model: bytes, counts: np.ndarray | None = None) -> None:
+        self.processor = processor = SentencePieceProcessor(model_proto=model)
         self.bytes = [processor.piece_to_id(f"<0x{i:02X}>") for i in range(256)]
+        self.blank = processor.piece_to_id(SPACE)
+        counts = (np.zeros(processor.get_piece_size()) if counts is None else counts) + PSEUDO_COUNT
+        # All bytes are equally likely, since they spell what has no piece.
+        counts[self.bytes] = counts[self.bytes].mean()
+        logs = np.log(counts / counts.sum()).tolist()
+        self.byte_score = logs[self.bytes[0]]
         special = set(self.bytes)
         self.ids, self.scores = {}, {}
         self.decoded: list[bytes] = []
@@ -51,10 +67,7 @@ class PieceModel:
                 if " " in text.lstrip(" ") or not processor.is_byte(self.bytes[0]):
                     raise ValueError("only models with byte pieces and without pieces across words are supported")
                 self.decoded.append(text.encode())
-                self.ids[text], self.scores[i] = i, processor.get_score(i)
-        # A byte costs more than any ordinary piece, so bytes are used only where no piece fits.
-        self.byte_score = min(x for x in self.scores.values() if x > -1e8) - 10
-        self.scores = {i: max(x, self.byte_score) for i, x in self.scores.items()}
+                self.ids[text], self.scores[i] = i, logs[i]
         self.longest = max(map(len, self.ids))
         for i in range(128):
             if chr(i) not in self.ids:
@@ -169,6 +182,13 @@ class PieceModel:
         best = first[lengths, every]
         return path[used], used.sum(axis=1), best, best - second[lengths, every]
 
+    def library_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, begin, size) of the library's own segmentation of each word, which begins with its spaces."""
+        # The library puts a space before each text; one alone is the space piece.
+        found = [x or [self.blank] for x in self.processor.encode([w[1:] for w in words], num_threads=1)]
+        size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.int32), np.cumsum(size) - size, size
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, without the space put before its first word."""
         return b"".join(map(self.decoded.__getitem__, ids.tolist()))[1:].decode(errors="replace")
@@ -183,9 +203,63 @@ def _unlinked(ids: tuple) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=1)
-def piece_model(model: bytes) -> PieceModel:
-    """The model, loaded once per Python worker."""
-    return PieceModel(model)
+def piece_model(model: bytes, counts: bytes | None = None) -> PieceModel:
+    """The model, loaded once per Python worker; ``counts`` holds doubles."""
+    return PieceModel(model, np.frombuffer(counts) if counts else None)
+
+
+@dataclass
+class Units:
+    """The distinct words of some texts, each with the spaces before it, and the words of text i: ``first[i]:first[i + 1]``.
+
+    Spaces at the end of a text are a word of their own.
+    """
+
+    words: list[str]
+    word: np.ndarray
+    first: np.ndarray
+
+
+def _text_units(texts: pa.Array) -> Iterator[tuple[int, int, Units]]:
+    """(first row, row after the last, words) of a text column, a bounded number of bytes at a time."""
+    kinds = byte_kinds()
+    kinds[:] = 1
+    kinds[0x20] = 0
+    # To the library, the sign that it writes for a space is one.
+    for start, stop, data, offsets in text_slices(pc.replace_substring(texts, SPACE, " ")):
+        filled = np.diff(offsets) > 0
+        data = np.insert(data, offsets[:-1][filled], 0x20)
+        offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
+        found = hash_words(data, offsets, lower=False, kinds=kinds)
+        ends = np.unique(np.concatenate([found.end, offsets[1:][filled]]))
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        _, example, word = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+        yield start, stop, Units(words, word, np.searchsorted(starts, offsets))
+
+
+def count_pieces(docs: DataFrame, model_file: str) -> np.ndarray:
+    """How often each piece occurs in the library's encoding of all texts."""
+    with open(model_file, "rb") as file:
+        proto = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(proto)
+        counts = np.zeros(len(model.decoded), dtype=np.int64)
+        for batch in batches:
+            for _, _, units in _text_units(batch["text"]):
+                ids, _, size = model.library_ids(units.words)
+                times = np.bincount(units.word, minlength=len(units.words))
+                counts += np.bincount(ids, np.repeat(times, size), minlength=len(counts)).astype(np.int64)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"id": pa.array(seen, pa.int32()), "n": pa.array(counts[seen])})
+
+    counts = np.zeros(len(piece_model(proto).decoded))
+    found = bound_batches(docs).select("text").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    for row in found.collect():  # one row for each piece of the model at most
+        counts[row["id"]] = row["n"]
+    return counts
 
 
 def _alternatives(model: PieceModel, at: list[tuple[str, tuple[int, ...], int]], score: float, n: int) -> list[dict]:
@@ -205,65 +279,61 @@ def _alternatives(model: PieceModel, at: list[tuple[str, tuple[int, ...], int]],
 
 
 def encode_pieces(docs: DataFrame, model_file: str, alternatives: int = 2) -> DataFrame:
-    """Encode each text as the piece ids with the highest total score, and list the next best ways.
+    """Encode each text as the library does, and list its likeliest segmentations.
 
     ``docs`` holds doc_id and text; other columns are dropped.  Returns doc_id,
-    text, ids, score and alternatives: each has its score and the changes that
-    turn ``ids`` into it (from piece ``at``, ``n`` pieces become others).  A null
-    or empty text has no ids.  Ties are broken the same way every time.
-    Characters without a piece are spelled in bytes, so decoding gives back
-    every text exactly.
+    text, ids (the library's), likeliest (the segmentation with the highest sum
+    of log probabilities), its score, and alternatives, the next best ones: each
+    has its score and the changes that turn ``likeliest`` into it (from piece
+    ``at``, ``n`` pieces become others).  A null or empty text has no ids.  Ties
+    are broken the same way every time.
     """
     with open(model_file, "rb") as file:
         proto = file.read()
+    counts = count_pieces(docs, model_file).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, kinds = piece_model(proto), byte_kinds()
-        kinds[:] = 1
-        kinds[0x20] = 0
+        model = piece_model(proto, counts)
         for batch in batches:
-            for first, stop, data, offsets in text_slices(batch["text"]):
-                yield _encode_slice(model, kinds, batch.slice(first, stop - first), data, offsets, alternatives)
+            for start, stop, units in _text_units(batch["text"]):
+                yield _encode_slice(model, batch.slice(start, stop - start), units, alternatives)
 
     return bound_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
 
 
-def _encode_slice(model: PieceModel, kinds: np.ndarray, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray,
-                  alternatives: int) -> pa.RecordBatch:
-    filled = np.diff(offsets) > 0
-    data = np.insert(data, offsets[:-1][filled], 0x20)
-    offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
-    found = hash_words(data, offsets, lower=False, kinds=kinds)
-    # A word takes the spaces before it; spaces at the end of a text are a word of their own.
-    ends = np.unique(np.concatenate([found.end, offsets[1:][filled]]))
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    _, example, word = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    words = [raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-    flat, begin, size, score, loss = model.best(words)
-    text_words = np.searchsorted(starts, offsets)
-    n = size[word]
+def _in_text(units: Units, flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all texts from those of their words, the place of each word's first id, and of each text's."""
+    n = size[units.word]
     place = np.cumsum(n) - n
-    ids = flat[np.repeat(begin[word] - place, n) + np.arange(n.sum())]
-    limits = np.concatenate([place, [n.sum()]])[text_words]
-    total = np.concatenate([[0], np.cumsum(score[word])])[text_words]
+    ids = flat[np.repeat(begin[units.word] - place, n) + np.arange(n.sum())]
+    return ids, place, np.concatenate([place, [n.sum()]])[units.first]
+
+
+def _encode_slice(model: PieceModel, rows: pa.RecordBatch, units: Units, alternatives: int) -> pa.RecordBatch:
+    own, _, own_limits = _in_text(units, *model.library_ids(units.words))
+    flat, begin, size, score, loss = model.best(units.words)
+    ids, place, limits = _in_text(units, flat, begin, size)
+    word, n = units.word, size[units.word]
+    total = np.concatenate([[0], np.cumsum(score[word])])[units.first]
     scores, losses, others = np.diff(total), loss[word], []
-    for i, (a, b) in enumerate(zip(text_words[:-1].tolist(), text_words[1:].tolist())):
+    for i, (a, b) in enumerate(zip(units.first[:-1].tolist(), units.first[1:].tolist())):
         lost = losses[a:b]
         least = np.arange(b - a) if b - a <= alternatives else np.sort(
             np.argpartition(lost, alternatives - 1)[:alternatives])
-        at = [(words[word[a + j]], tuple(ids[place[a + j]:place[a + j] + n[a + j]].tolist()), int(place[a + j] - limits[i]))
+        at = [(units.words[word[a + j]], tuple(ids[place[a + j]:place[a + j] + n[a + j]].tolist()), int(place[a + j] - limits[i]))
               for j in least.tolist() if np.isfinite(lost[j])]
         others.append(_alternatives(model, at, float(scores[i]), alternatives))
     return pa.record_batch({
-        "doc_id": rows["doc_id"], "text": rows["text"], "ids": pa.ListArray.from_arrays(limits.astype(np.int32), ids),
+        "doc_id": rows["doc_id"], "text": rows["text"],
+        "ids": pa.ListArray.from_arrays(own_limits.astype(np.int32), own),
+        "likeliest": pa.ListArray.from_arrays(limits.astype(np.int32), ids),
         "score": pa.array(scores), "alternatives": pa.array(others, pa.list_(pa.struct([
             ("score", pa.float64()), ("changes", pa.list_(pa.struct([
                 ("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])))])))})
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for."""
+    """Add ``decoded``, the text that ``ids`` stand for: the text itself, but for a ``▁`` in it, which becomes a space."""
     with open(model_file, "rb") as file:
         proto = file.read()
 
@@ -284,8 +354,8 @@ def document_pieces(spark: SparkSession, root: str, model_file: str | None = Non
 
 
 def encoded_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, ids, n_pieces, score, alternatives, restored) for each document."""
+    """(doc_id, ids, n_pieces, likeliest, score, alternatives, restored) for each document."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return decode_pieces(encode_pieces(docs, model_file), model_file).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "score", "alternatives",
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "likeliest", "score", "alternatives",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

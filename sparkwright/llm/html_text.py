@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +20,13 @@ from sparkwright.session import read_table
 # Elements that hold no article text.
 SKIPPED = frozenset("head script style noscript template nav footer aside form menu dialog button select "
                     "textarea iframe object svg canvas audio video".split())
-# A class, id or role of one of these names marks something other than the article.
+# A class, id or role with one of these words marks something other than the article.
 MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies "
                   "consent notice alert popup modal overlay comment comments reply replies discussion sidebar menu nav "
                   "navbar navigation breadcrumb breadcrumbs footer masthead contentinfo complementary search share "
                   "sharing social related recommended newsletter subscribe signup login pagination".split())
+# Names with these beginnings tell what an element has or lacks, not what it is.
+NOT_NAMES = ("has-", "no-", "with-", "without-")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("body article main section div td header".split())
 BLOCKS = CONTAINERS | frozenset("address blockquote br dd details dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -35,11 +38,16 @@ SPREAD = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class Block(NamedTuple):
-    """Visible text between two block tags; ``outer`` and ``inner`` are the article or main elements around it, or 0."""
+    """Visible text between two block tags.
+
+    ``inside`` lists the containers around it from the outermost; ``outer`` and
+    ``inner`` are the article or main elements around it, or 0.
+    """
 
     text: str
     tags: int
-    container: int
+    linked: int
+    inside: tuple[int, ...]
     outer: int
     inner: int
     marks: tuple[int, ...]
@@ -63,7 +71,8 @@ class PageBlocks(HTMLParser):
         self.blocks: list[Block] = []
         self.text: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+        self.links = self.linked = 0  # open links, and characters in links of this block
+        self.open: list[tuple[str, tuple[int, ...], int, int]] = [("", (), 0, 0)]
         self.containers = self.articles = self.marked = 0
         self.marks: list[Mark] = []
         self.around: list[set[int]] = []  # the marks open at each article or main element
@@ -72,9 +81,10 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append(Block(text, self.tags, *self.open[-1][1:], tuple(m.number for m in self.marks)))
+            self.blocks.append(Block(text, self.tags, self.linked, *self.open[-1][1:], tuple(m.number for m in self.marks)))
             self.tags = 0
         self.text.clear()
+        self.linked = 0
 
     def end_mark(self, at: int) -> None:
         self.end_block()
@@ -83,7 +93,8 @@ class PageBlocks(HTMLParser):
 
     def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         return tag not in ("html", "body", "article", "main") and any(
-            name in ("class", "id", "role") and value and not MARKS.isdisjoint(value.lower().split()) for name, value in attrs)
+            not x.startswith(NOT_NAMES) and not MARKS.isdisjoint(x.replace("_", "-").split("-"))
+            for name, value in attrs if name in ("class", "id", "role") for x in (value or "").lower().split())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipping:
@@ -100,6 +111,7 @@ class PageBlocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
+        self.links += tag == "a"
         for mark in self.marks:
             mark.depth += mark.tag == tag
         if tag in SKIPPED or tag == "header" and not self.open[-1][2] or any(name == "hidden" for name, _ in attrs):
@@ -115,11 +127,11 @@ class PageBlocks(HTMLParser):
         if tag in CONTAINERS:
             self.containers += 1
             self.articles += tag == "article"
-            _, _, outer, inner = self.open[-1]
+            _, inside, outer, inner = self.open[-1]
             if tag in ("article", "main"):
                 outer, inner = outer or self.containers, self.containers
                 self.around.append({m.number for m in self.marks})
-            self.open.append((tag, self.containers, outer, inner))
+            self.open.append((tag, (*inside, self.containers), outer, inner))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -134,6 +146,8 @@ class PageBlocks(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_block()
+        if tag == "a":
+            self.links = max(0, self.links - 1)
         for mark in self.marks:
             mark.depth -= mark.tag == tag
         ended = next((i for i, mark in enumerate(self.marks) if not mark.depth), None)
@@ -147,6 +161,7 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.text.append(data)
+            self.linked += len(data.strip()) if self.links else 0
 
 
 def article_candidates(blocks: list[Block], around: list[set[int]]) -> list[Block]:
@@ -178,8 +193,10 @@ def main_text(html: str | None) -> str:
     article text by name or by their class, id or role are left out.  Each
     block is a line with a text-to-tag ratio, which counts more in an article
     or main element.  The ratios are smoothed with a Gaussian and split into
-    two clusters by an iterated threshold.  The article or main elements, or
-    else the containers, that hold a block of the dense cluster are kept whole.
+    two clusters by an iterated threshold.  The article or main elements that
+    hold a block of the dense cluster are kept whole.  Elsewhere, the innermost
+    container around all dense blocks is kept whole, and so is what lies beside
+    it, such as a title or a short last section, but for lists of links.
     """
     parser = PageBlocks()
     parser.feed(html or "")
@@ -198,9 +215,18 @@ def main_text(html: str | None) -> str:
     if (dense & (ratio >= limit)).any():  # a sparse block beside dense ones is dense only by the smoothing
         dense &= ratio >= limit
     # Several articles on a page are separate texts; a single one belongs with the main element around it.
-    regions = [(b.inner if parser.articles > 1 else b.outer) or b.container for b in blocks]
-    chosen = {region for region, x in zip(regions, dense) if x}
-    return "\n".join(b.text for b, region in zip(blocks, regions) if region in chosen)
+    articles = [b.inner if parser.articles > 1 else b.outer for b in blocks]
+    chosen = {article for article, x in zip(articles, dense) if x and article}
+    inside = [b.inside for b, article, x in zip(blocks, articles, dense) if x and not article]
+    common = commonprefix(inside) if inside else None
+
+    def kept(block: Block, article: int) -> bool:
+        if article or common is None:
+            return article in chosen
+        around = block.inside[:len(common)] == common
+        return around or block.inside[:len(common) - 1] == common[:-1] and 2 * block.linked < len(block.text)
+
+    return "\n".join(b.text for b, article in zip(blocks, articles) if kept(b, article))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.blocks import deal_blocks, groups_of, spanning_links
-from sparkwright.llm.components import connected_components
 from sparkwright.llm.storage import stored
+from sparkwright.operators.graph import connected_components
 from sparkwright.session import read_table
 
 NEIGHBOURS = 8
@@ -162,28 +162,35 @@ def plane_bins(units: DataFrame, n: int, similarity: float, seed: int) -> DataFr
         todo = units.select("node", "unit").join(risks.select("node"), "node", "left_semi")
 
 
-def audit_links(units: DataFrame, linked: DataFrame, similarity: float) -> DataFrame:
-    """(node, other): all links of sampled vectors by brute force.
+def audit_recall(units: DataFrame, groups: DataFrame, similarity: float) -> float:
+    """The share of sampled vectors' links, found by brute force, that lie inside the groups.
 
-    At most AUDITED vectors are drawn from all, and as many from ``linked``,
-    those with a link found so far.
+    At most AUDITED vectors are drawn from all, and as many from those in a
+    group.  Links are counted where they are found, not listed.
     """
+    grouped = units.select("node", "unit").join(groups, "node", "left")
     order = F.xxhash64("node")
-    sample = {r["node"]: bytes(r["unit"]) for rows in (units, units.join(linked, "node", "left_semi"))
-              for r in rows.select("node", "unit").orderBy(order).limit(AUDITED).collect()}
+    sample = {r["node"]: r for rows in (grouped, grouped.filter("grp is not null"))
+              for r in rows.orderBy(order).limit(AUDITED).collect()}
     ids = np.array(list(sample), dtype=np.int64)
-    queries = np.frombuffer(b"".join(sample.values()), dtype=np.float64).reshape(len(sample), -1)
+    own = np.array([-1 if r["grp"] is None else r["grp"] for r in sample.values()], dtype=np.int64)
+    alone = np.array([r["grp"] is None for r in sample.values()])
+    queries = np.frombuffer(b"".join(bytes(r["unit"]) for r in sample.values()), dtype=np.float64).reshape(len(sample), -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = found = 0
         for batch in batches:
             for first in range(0, len(batch), 2000):
                 part = batch.slice(first, 2000)
-                other = part["node"].to_numpy()
-                row, column = np.nonzero((queries @ _matrix(part["unit"], np.float64).T) >= similarity)
-                apart = ids[row] != other[column]
-                yield pa.record_batch({"node": pa.array(ids[row][apart]), "other": pa.array(other[column][apart])})
+                near = (queries @ _matrix(part["unit"], np.float64).T) >= similarity
+                near &= ids[:, None] != part["node"].to_numpy()
+                together = own[:, None] == part["grp"].fill_null(-1).to_numpy()
+                together &= ~alone[:, None] & part["grp"].is_valid().to_numpy(zero_copy_only=False)
+                links, found = links + int(near.sum()), found + int((near & together).sum())
+        yield pa.record_batch({"links": pa.array([links]), "found": pa.array([found])})
 
-    return units.select("node", "unit").mapInArrow(run, "node long, other long")
+    links, found = grouped.mapInArrow(run, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
+    return found / links if links else 1.0
 
 
 def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
@@ -194,6 +201,8 @@ def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
     RuntimeError if MOST_ROUNDS do not suffice.
     """
     n = units.count()
+    if not n:
+        return units.select("node", F.col("node").alias("grp"))
     light = units.select("node", "unit")
 
     def by_planes(seed: int) -> DataFrame:
@@ -201,7 +210,7 @@ def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
         sizes = bins.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
         return compare_groups(deal_blocks(bins.join(sizes, "grp"), CROWDED), light, similarity, TABLES * n)
 
-    graph, truth, recall = stored(_best_neighbours(by_planes(0)), "neighbours"), None, 0.0
+    graph, recall = stored(_best_neighbours(by_planes(0)), "neighbours"), 0.0
     for seed in range(1, MOST_ROUNDS + 1):
         near = graph.filter(F.col("cosine") > -1.5)
         least = near.groupBy("node").agg(F.when(F.count(F.lit(1)) >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0)
@@ -213,11 +222,7 @@ def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
         graph = stored(_best_neighbours(graph.union(better)), "neighbours")
         joins = graph.filter("joins").select("node", "other")
         groups = stored(connected_components(joins).withColumnRenamed("component", "grp"), "vector-groups")
-        if truth is None:
-            truth = stored(audit_links(units, groups, similarity), "audit")
-        ends = truth.join(groups, "node", "left").join(groups.select(F.col("node").alias("other"), F.col("grp").alias("same")), "other", "left")
-        links, found = ends.agg(F.count(F.lit(1)), F.count_if(F.col("grp") == F.col("same"))).first()
-        recall = found / links if links else 1.0
+        recall = audit_recall(units, groups, similarity)
         if recall >= LEAST_RECALL:
             return groups
     raise RuntimeError(f"only {recall:.1%} of the audited links were found in {MOST_ROUNDS} rounds")
@@ -258,7 +263,8 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     one row per input row: vec_id, n_links (other rows linked directly, copies
     included), component_id (the least vec_id reachable over links) and kept
     (vec_id = component_id).  A vector that is null, zero, or holds a null or
-    non-finite component has no links.  All vectors have one dimension.
+    non-finite component has no links, and a table without other vectors, or
+    without rows, has none at all.  All vectors have one dimension.
     """
     rows = stored(unit_vectors(vectors).withColumn("key", F.sha2("unit", 256)), "unit-vectors")
     units = stored(rows.filter("unit is not null and vec_id is not null").groupBy("key").agg(

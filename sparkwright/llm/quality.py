@@ -15,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.hashing import byte_kinds, hash_windows, hash_words, text_slices
+from sparkwright.llm.hashing import byte_kinds, hash_windows, hash_word_starts, hash_words, text_slices
 from sparkwright.llm.storage import bound_batches
 from sparkwright.session import read_table
 
-FEATURE_BITS = 20
+# Single words, pairs of words and beginnings of words are hashed into so many features each.
+KIND_BITS = 19
+FEATURES = 3 * 2**KIND_BITS
+# Bytes of a word's beginnings: they tell inflected forms of a word that are each too rare to judge.
+BEGINNINGS = (5, 6, 7)
 SLICE = 2**14
 # Rows of the target read to fit its model, drawn by hash; their ids are broadcast (16 bytes each).
 MOST_LABELLED = 500_000
@@ -28,7 +32,7 @@ PSEUDO_COUNT = 4.0
 # Log ratios above this are within chance and count as 0.
 LEAST_EVIDENCE = -1.5
 # A document of the target is expected to weigh at least this much for every hundred words.
-LEAST_WEIGHT = -3.5
+LEAST_WEIGHT = -4.0
 # Scale of the Gumbel noise: 1 samples in proportion to the weights, 0 takes the heaviest.
 TEMPERATURE = 0.25
 
@@ -36,17 +40,19 @@ TEMPERATURE = 0.25
 def document_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
     """The hashed features of each text, one for each occurrence, and its number of words.
 
-    They are its lower-cased words and signs and its pairs of neighbouring
-    words.  Where a tenth or more of the words repeat the word before, each
+    They are its lower-cased words and signs, its pairs of neighbouring words
+    and the beginnings of its longer words.  Where a tenth or more of the words repeat the word before, each
     repetition is a feature of that tenth instead of a pair.
     """
     kinds = byte_kinds(split_signs=True)
-    shift, pair = np.uint64(65 - FEATURE_BITS), np.uint64(2**(FEATURE_BITS - 1))
+    shift, kind = np.uint64(64 - KIND_BITS), np.uint64(2**KIND_BITS)
     for _, _, data, offsets in text_slices(texts):
         words = hash_words(data, offsets, lower=True, kinds=kinds)
         pairs, at = hash_windows(words, 2)
         again = words.hashes[at] == words.hashes[at + 1]
-        singles, pairs, first = words.hashes >> shift, (pairs >> shift) | pair, np.searchsorted(at, words.first)
+        singles, pairs, first = words.hashes >> shift, (pairs >> shift) + kind, np.searchsorted(at, words.first)
+        begun = [((hash_word_starts(data, words, size, lower=True) >> shift) + kind + kind, words.end - words.start > size)
+                 for size in BEGINNINGS]
         for i in range(len(offsets) - 1):
             a, b = words.first[i:i + 2]
             own = slice(first[i], first[i + 1])
@@ -54,7 +60,8 @@ def document_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
             tenth = 10 * int(repeated.sum()) // max(1, b - a)
             if tenth:
                 features = np.where(repeated, np.uint64(tenth), features)
-            yield np.concatenate([singles[a:b], features]).astype(np.int32), int(b - a)
+            begun_here = [hashes[a:b][longer[a:b]] for hashes, longer in begun]
+            yield np.concatenate([singles[a:b], features, *begun_here]).astype(np.int32), int(b - a)
 
 
 def count_features(docs: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -65,7 +72,7 @@ def count_features(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").select("text", "good")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, 2**FEATURE_BITS), dtype=np.int64)
+        raw, target = np.zeros((2, FEATURES), dtype=np.int64)
         for batch in batches:
             for (features, _), good in zip(document_features(batch["text"]), batch["good"].to_pylist()):
                 found, times = np.unique(features, return_counts=True)
@@ -89,8 +96,8 @@ def count_features(docs: DataFrame, labels: DataFrame) -> np.ndarray:
 
     merged = (marked.mapInArrow(count, "first int, raw binary, target binary").repartition("first")
               .mapInArrow(merge, "first int, counts binary"))
-    counts = np.zeros((2, 2**FEATURE_BITS), dtype=np.int64)
-    for row in merged.collect():  # 16 bytes for each of the 2**FEATURE_BITS features
+    counts = np.zeros((2, FEATURES), dtype=np.int64)
+    for row in merged.collect():  # 16 bytes for each of the FEATURES features
         counts[:, row["first"]:row["first"] + SLICE] = np.frombuffer(row["counts"], dtype=np.int64).reshape(2, SLICE)
     return counts
 

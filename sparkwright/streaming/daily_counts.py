@@ -29,11 +29,13 @@ def daily_counts(specimens: DataFrame) -> DataFrame:
     return counts.withColumn("poisonous_share", F.col("poisonous") / F.col("specimens"))
 
 
-def start_daily_counts(stream: DataFrame, name: str) -> StreamingQuery:
+def start_daily_counts(stream: DataFrame, name: str, state_partitions: int = 8) -> StreamingQuery:
     """Start counting what has arrived; after each file the whole table of days is published below ``name``.
 
     A restart with the same name goes on from the checkpoint.  A file counted
     again after a failure gives the same table, since the counts are the state's.
+    The state is kept in ``state_partitions`` parts from the first start on: each
+    costs some time for every file, so take more only for very many specimens.
     """
     spark = stream.sparkSession
 
@@ -42,8 +44,13 @@ def start_daily_counts(stream: DataFrame, name: str) -> StreamingQuery:
         days.coalesce(1).write.parquet(folder)  # one row a day
         publish(spark, folder)
 
-    return (daily_counts(stream).writeStream.outputMode("complete").trigger(availableNow=True)
-            .option("checkpointLocation", job_dir(spark, name, "checkpoint")).foreachBatch(write).start())
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:  # a stream keeps the settings that hold when it starts
+        return (daily_counts(stream).writeStream.outputMode("complete").trigger(availableNow=True)
+                .option("checkpointLocation", job_dir(spark, name, "checkpoint")).foreachBatch(write).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def current_daily_counts(spark: SparkSession, name: str) -> DataFrame | None:

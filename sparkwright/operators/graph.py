@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from sparkwright.session import written
 
-# A node with more than this share of all links is looked up apart from the rest, so there are few of them.
+# Beyond so many links, a node with more than a thousandth of them is looked up apart from the rest.
+# There are few such nodes; below, all links of one fit into a task.
+SPLIT_FROM = 200_000
 HOT_SHARE = 1 / 1000
 
 
-def _toward_least(links: DataFrame, keep_larger: bool, hot_links: int) -> DataFrame:
+def _toward_least(links: DataFrame, keep_larger: bool, hot_links: int | None) -> DataFrame:
     """One star step: link the neighbours of each node to its least neighbour.
 
     ``links`` holds (a, b) with a > b.  The large step moves larger neighbours
@@ -20,12 +22,15 @@ def _toward_least(links: DataFrame, keep_larger: bool, hot_links: int) -> DataFr
     around = (links.union(links.select("b", "a")) if keep_larger else links).toDF("node", "other")
     least = around.groupBy("node").agg(F.min("other").alias("least"), F.count(F.lit(1)).alias("n")).select(
         "node", F.least("node", "least").alias("least"), "n")
-    # Nodes with very many links: at most 2 / HOT_SHARE rows, so their links never meet in one task.
-    hot = F.broadcast(least.filter(F.col("n") > hot_links).select("node", F.col("least").alias("hot_least")))
-    tagged = around.join(hot, "node", "left")
     columns = ["node", "other", "least"]
-    moved = tagged.filter("hot_least is not null").toDF(*columns).union(
-        tagged.filter("hot_least is null").join(least.filter(F.col("n") <= hot_links), "node").select(columns))
+    if hot_links is None:
+        moved = around.join(least, "node").select(columns)
+    else:
+        # At most 2 / HOT_SHARE nodes, so their links never meet in one task.
+        hot = F.broadcast(least.filter(F.col("n") > hot_links).select("node", F.col("least").alias("hot_least")))
+        tagged = around.join(hot, "node", "left")
+        moved = tagged.filter("hot_least is not null").toDF(*columns).union(
+            tagged.filter("hot_least is null").join(least.filter(F.col("n") <= hot_links), "node").select(columns))
     if keep_larger:
         moved = moved.filter("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:
@@ -49,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
             break
-        state, hot_links = now, max(1000, int(now[0] * HOT_SHARE))
+        state, hot_links = now, int(now[0] * HOT_SHARE) if now[0] > SPLIT_FROM else None
         links = written(_toward_least(_toward_least(links, True, hot_links), False, hot_links), "components")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from sparkwright.operators import spatial
-from sparkwright.operators.graph import connected_components
+import pytest
+
+from sparkwright.operators import graph, spatial
 
 
 def _plain(points: dict, radius: float) -> dict:
@@ -52,9 +53,11 @@ def test_a_pair_whose_distance_is_rounded_to_the_radius_is_found(spark):
         assert spatial.close_pairs(points, 0.75, cell_size).count() == 1
 
 
-def test_components_with_a_node_that_most_links_share(spark):
+@pytest.mark.parametrize("split_from", [0, graph.SPLIT_FROM])
+def test_components_with_a_node_that_most_links_share(spark, monkeypatch, split_from):
+    monkeypatch.setattr(graph, "SPLIT_FROM", split_from)
     links = [(0, i) for i in range(1, 3_000)] + [(i, i + 1) for i in range(5_000, 5_200)] + [(7, 7), (None, 3)]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(3_000)} | {i: 5_000 for i in range(5_000, 5_201)}
 
 

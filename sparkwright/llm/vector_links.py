@@ -1,9 +1,11 @@
 """Near-duplicate embeddings by NN-descent.
 
-A graph of nearest neighbours starts from vectors that fall on the same side
-of random planes, and improves by comparing the neighbours of each vector with
-each other.  Every link seen on the way joins two groups, also where the lists
-of neighbours are full; within a group every pair is then compared exactly.
+A rough graph of nearest neighbours starts from vectors that fall on the same
+side of a few random planes.  It misses many links; comparing the neighbours of
+each vector with each other finds them, round after round, until hardly any
+vector gains its first link.  A list of neighbours that is full of links grows.
+Every link seen on the way joins two groups; within a group every pair is then
+compared exactly.
 """
 
 from __future__ import annotations
@@ -22,19 +24,22 @@ from sparkwright.llm.storage import stored
 from sparkwright.operators.graph import connected_components
 from sparkwright.session import read_table
 
+# Neighbours listed for each vector; a list full of links may double in each round.
 NEIGHBOURS = 8
-TABLES = 12
 # Vectors compared with each other at a time.
 CHUNK = 200
 # Vectors in one bin before further planes split it, by SPLIT planes at a time and at most MORE_PLANES;
 # what is still crowded then is compared in blocks.
 CROWDED, SPLIT, MORE_PLANES, MOST_PLANES = 1000, 3, 12, 48
-# Chance at which a vector may miss a link at the least similarity.
-MISSED = 0.001
+# Chance at which the first graph may miss a link at the least similarity, and the fewest tables of planes
+# for it: the bins of a single table would leave no way from one to another.
+MISSED, LEAST_TABLES = 0.05, 3
 # Cosines are compared in single precision first.
 ROUNDING = 1e-5
 # Vectors whose links are listed by brute force to audit the groups, and the recall they must reach.
-AUDITED, LEAST_RECALL, MOST_ROUNDS = 1000, 0.99, 6
+AUDITED, LEAST_RECALL, MOST_ROUNDS = 1000, 0.99, 12
+# The graph is refined until a round raises the number of linked vectors by no more than this share.
+STILL = 0.0005
 EDGES = "node long, other long, cosine float, joins boolean"
 
 
@@ -66,9 +71,11 @@ def _chunked(rows: DataFrame, seed: int) -> DataFrame:
             .withColumn("high", F.lit(0)).drop("parts"))
 
 
-def compare_groups(dealt: DataFrame, units: DataFrame, similarity: float, count: int) -> DataFrame:
+def compare_groups(dealt: DataFrame, units: DataFrame, similarity: float, count: int, most: int = NEIGHBOURS) -> DataFrame:
     """Compare the members of each group; (node, other, cosine, joins) of the nearest to each.
 
+    These are NEIGHBOURS rows for each vector, or up to ``most`` if they are links.
+
     ``dealt`` holds grp, low, high, node and least, the cosine that a new
     neighbour must beat.  However many links a vector has, the rows marked
     ``joins`` connect all members that links connect.
@@ -84,10 +91,12 @@ def compare_groups(dealt: DataFrame, units: DataFrame, similarity: float, count:
                 own = node[at][linked]
                 joins = spanning_links(own, own, cosine[np.ix_(linked, linked)] >= similarity - ROUNDING)
                 out.append((joins[:, 0], joins[:, 1], np.full(len(joins), -2.0), np.ones(len(joins), dtype=bool)))
-            k = min(NEIGHBOURS, len(at) - 1)
+            k = min(most, len(at) - 1)
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+            near = np.take_along_axis(near, np.argsort(-np.take_along_axis(cosine, near, axis=1), axis=1), axis=1)
             best = np.take_along_axis(cosine, near, axis=1)
-            row, column = np.nonzero(best > np.maximum(least[at], -1.5)[:, None])
+            listed = (np.arange(k) < NEIGHBOURS) | (best >= similarity)
+            row, column = np.nonzero(listed & (best > np.maximum(least[at], -1.5)[:, None]))
             out.append((node[at][row], node[at][near[row, column]], best[row, column], np.zeros(len(row), dtype=bool)))
         node, other, cosine, joins = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [], [])
         return pa.table({"node": pa.array(node, pa.int64()), "other": pa.array(other, pa.int64()),
@@ -97,12 +106,13 @@ def compare_groups(dealt: DataFrame, units: DataFrame, similarity: float, count:
     return dealt.join(units, "node").withColumn("bundle", bundle).groupBy("bundle").applyInArrow(run, EDGES)
 
 
-def _best_neighbours(edges: DataFrame) -> DataFrame:
-    """The nearest neighbours of each vector, and all rows that join groups."""
+def _best_neighbours(edges: DataFrame, similarity: float, most: int = NEIGHBOURS) -> DataFrame:
+    """The nearest neighbours of each vector, up to ``most`` if they are links, and all rows that join groups."""
     order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     return (edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
             .withColumn("rank", F.row_number().over(order))
-            .filter((F.col("rank") <= NEIGHBOURS) & (F.col("cosine") > -1.5) | F.col("joins")).drop("rank"))
+            .filter(F.col("joins") | (F.col("cosine") > -1.5) & (
+                (F.col("rank") <= NEIGHBOURS) | (F.col("rank") <= most) & (F.col("cosine") >= similarity))).drop("rank"))
 
 
 def _plane_codes(units: DataFrame, tables: int, seed: int) -> DataFrame:
@@ -133,7 +143,7 @@ def plane_bins(units: DataFrame, n: int, similarity: float, seed: int) -> DataFr
     planes = max(0, math.ceil(math.log2(max(1, n) / CHUNK)))
     most = min(MOST_PLANES, planes + MORE_PLANES)
     parted = 1 - agree ** planes
-    tables = max(TABLES, math.ceil(math.log(MISSED) / math.log(parted))) if parted > 0 else TABLES
+    tables = max(LEAST_TABLES, math.ceil(math.log(MISSED) / math.log(parted))) if parted > 0 else 1
     todo, risks, bins = units.select("node", "unit"), None, None
     for part in itertools.count():
         rows = _plane_codes(todo, tables, 1000 * seed + part).withColumn("planes", F.lit(planes))
@@ -193,38 +203,53 @@ def audit_recall(units: DataFrame, groups: DataFrame, similarity: float) -> floa
     return found / links if links else 1.0
 
 
+def first_graph(units: DataFrame, n: int, similarity: float, seed: int = 0) -> DataFrame:
+    """Edges between vectors that share a bin of random planes."""
+    bins = plane_bins(units, n, similarity, seed).withColumn("least", F.lit(-2.0).cast("float"))
+    sizes = bins.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    return compare_groups(deal_blocks(bins.join(sizes, "grp"), CROWDED), units, similarity, NEIGHBOURS * n)
+
+
+def refined(graph: DataFrame, units: DataFrame, n: int, similarity: float, most: int, seed: int) -> DataFrame:
+    """Edges found by comparing all vectors that are neighbours of one vector, in either direction."""
+    near = graph.filter(F.col("cosine") > -1.5)
+    count, worst = F.count(F.lit(1)), F.min("cosine")
+    full = (count >= most) | (count >= NEIGHBOURS) & (worst < similarity)
+    least = near.groupBy("node").agg(F.when(full, worst).otherwise(-2.0).cast("float").alias("least"))
+    around = (near.select(F.col("node").alias("grp"), F.col("other").alias("node"))
+              .union(near.select("other", "node")).union(near.select("node", "node").distinct()).distinct())
+    around = around.join(least, "node", "left").fillna(-2.0, ["least"])
+    return compare_groups(_chunked(around, seed), units, similarity, 2 * NEIGHBOURS * n, most)
+
+
 def linked_groups(units: DataFrame, similarity: float) -> DataFrame:
     """(node, grp): groups of vectors that links connect, for every vector with a link.
 
-    The graph is refined until LEAST_RECALL of the audited links lie inside the
-    groups.  Each further round also brings new tables of planes.  Raises
-    RuntimeError if MOST_ROUNDS do not suffice.
+    Neighbours of neighbours are compared until the number of linked vectors
+    stands still.  If fewer than LEAST_RECALL of the audited links then lie
+    inside the groups, new planes widen the graph and refinement goes on.
+    Raises RuntimeError if MOST_ROUNDS do not suffice.
     """
     n = units.count()
     if not n:
         return units.select("node", F.col("node").alias("grp"))
     light = units.select("node", "unit")
-
-    def by_planes(seed: int) -> DataFrame:
-        bins = plane_bins(units, n, similarity, seed).withColumn("least", F.lit(-2.0).cast("float"))
-        sizes = bins.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-        return compare_groups(deal_blocks(bins.join(sizes, "grp"), CROWDED), light, similarity, TABLES * n)
-
-    graph, recall = stored(_best_neighbours(by_planes(0)), "neighbours"), 0.0
+    graph, linked = stored(_best_neighbours(first_graph(light, n, similarity), similarity), "neighbours"), 0
+    most, recall, widen = NEIGHBOURS, 0.0, False
     for seed in range(1, MOST_ROUNDS + 1):
-        near = graph.filter(F.col("cosine") > -1.5)
-        least = near.groupBy("node").agg(F.when(F.count(F.lit(1)) >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0)
-                                         .cast("float").alias("least"))
-        around = (near.select(F.col("node").alias("grp"), F.col("other").alias("node"))
-                  .union(near.select("other", "node")).union(near.select("node", "node").distinct()).distinct())
-        better = compare_groups(_chunked(around.join(least, "node"), seed), light, similarity, 2 * NEIGHBOURS * n)
-        better = better.union(by_planes(seed)) if seed > 1 else better
-        graph = stored(_best_neighbours(graph.union(better)), "neighbours")
+        most *= 2 if seed <= 3 else 1
+        better = refined(graph, light, n, similarity, most, seed)
+        better = better.union(first_graph(light, n, similarity, seed)) if widen else better
+        graph = stored(_best_neighbours(graph.union(better), similarity, most), "neighbours")
         joins = graph.filter("joins").select("node", "other")
-        groups = stored(connected_components(joins).withColumnRenamed("component", "grp"), "vector-groups")
-        recall = audit_recall(units, groups, similarity)
-        if recall >= LEAST_RECALL:
-            return groups
+        before, linked = linked, joins.select("node").union(joins.select("other")).distinct().count()
+        widen = False
+        if linked - before <= STILL * linked:
+            groups = stored(connected_components(joins).withColumnRenamed("component", "grp"), "vector-groups")
+            recall = audit_recall(units, groups, similarity)
+            if recall >= LEAST_RECALL:
+                return groups
+            widen = True
     raise RuntimeError(f"only {recall:.1%} of the audited links were found in {MOST_ROUNDS} rounds")
 
 

@@ -2,9 +2,9 @@
 
 ``schema_of_variant`` / ``schema_of_variant_agg`` describe JSON values as
 text such as ``OBJECT<a: BIGINT, b: ARRAY<OBJECT<c: STRING>>>``.  These
-helpers turn that text into a Spark DDL struct (to parse documents with the
-inferred union of their fields) and into leaf paths (to compare the fields of
-two batches).  They work on one short schema string, never on data.
+helpers turn that text into a Spark DDL struct, to parse documents with the
+inferred union of their fields.  They work on one short schema string, never
+on data.
 """
 
 from __future__ import annotations
@@ -111,27 +111,6 @@ def variant_schema_to_ddl(text: str) -> str:
     return ", ".join(f"`{n.replace('`', '``')}` {_ddl(ft)}" for n, ft in t[1])
 
 
-def leaf_paths(text: str) -> list[str]:
-    """Dot-joined paths from the top to every non-object value; array items add
-    paths under ``name[]``."""
-    out: list[str] = []
-
-    def walk(t, prefix: str) -> None:
-        kind, body = t
-        if kind == "object":
-            if not body and prefix:
-                out.append(prefix)
-            for n, ft in body:
-                walk(ft, f"{prefix}.{n}" if prefix else n)
-        elif kind == "array":
-            walk(body, prefix + "[]")
-        else:
-            out.append(prefix)
-
-    walk(parse_variant_type(text), "")
-    return out
-
-
 def json_type_name(v: Column) -> Column:
     """JSON type of a variant value: object, array, string, number, boolean or null."""
     s = F.schema_of_variant(v)

@@ -10,13 +10,15 @@ per-player reshaping, profiles and a pairwise correlation of player stats.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.functions.variant_schema import leaf_paths
+from sparkwright.functions.json_paths import json_leaf_paths
 from sparkwright.sources.html_links import extract_link_ids, extract_links
 from sparkwright.sources.payloads import decode_fetches, latest_usable, reject_reasons
 
@@ -150,22 +152,29 @@ def batch_of(matches: DataFrame) -> Column:
 def present_paths(matches: DataFrame, by: Column | None = None) -> dict[str, set[str]]:
     """Leaf paths that any decoded body holds, per group (or under '*').
 
-    Paths are read from each body's own schema: in a merged one, a field that
-    is null here and an object there would lose its own path.  Without their
-    scalar types the schemas are few, so the distinct ones are small, and only
-    the distinct paths reach the driver."""
+    Every array item is walked by itself: in a merged schema, a field that is
+    null in one item and an object in the next would lose its own path.  A task
+    keeps only the distinct paths of its bodies, so few rows are shuffled and
+    only the distinct paths reach the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[tuple[str, str]] = set()
+        for batch in batches:
+            for group, body in zip(batch["_g"].to_pylist(), batch["body_json"]):
+                if body.is_valid:
+                    found.update((group, path) for path in json_leaf_paths(json.loads(body.as_py())))
+        groups, paths = zip(*found) if found else ((), ())
+        yield pa.record_batch({"_g": pa.array(groups, pa.string()), "path": pa.array(paths, pa.string())})
+
     key = by if by is not None else F.lit("*")
-    shape = F.regexp_replace(F.expr("schema_of_variant(parse_json(body_json))"),
-                             r"(: |<)(DECIMAL\([0-9, ]+\)|BIGINT|DOUBLE|FLOAT|STRING|BOOLEAN|VOID)(?=[,>])", "$1STRING")
-    shapes = matches.select(key.alias("_g"), shape.alias("_s")).distinct()
-    rows = (shapes.select("_g", F.explode(F.udf(lambda s: leaf_paths(s), "array<string>")("_s")).alias("path"))
+    rows = (matches.select(key.alias("_g"), "body_json").mapInArrow(run, "_g string, path string")
             .groupBy("_g").agg(F.collect_set("path").alias("paths")).collect())
     return {r["_g"]: _without_empty_arrays(set(r["paths"])) for r in rows}
 
 
 def _without_empty_arrays(paths: set[str]) -> set[str]:
-    """Drop ``name[]``, which an empty array gives, where other bodies show the fields of its items."""
-    return {p for p in paths if not (p.endswith("[]") and any(q.startswith(f"{p}.") for q in paths))}
+    """Turn ``name[``, which an empty array gives, into ``name[]``, or drop it where other arrays show their items' paths."""
+    closed = {p for p in paths if not p.endswith("[")}
+    return closed | {f"{p}]" for p in paths - closed if not any(q.startswith(f"{p}]") for q in closed)}
 
 
 def batch_paths(matches: DataFrame) -> dict[str, set[str]]:

@@ -183,3 +183,10 @@ def test_a_null_beside_an_object_keeps_its_path(spark):
     matches = spark.createDataFrame(bodies, "created string, body_json string").select(
         F.struct("created").alias("match"), "body_json")
     assert [tuple(r) for r in mp.schema_diff(matches).collect()] == [("rank", "early")]
+
+
+def test_fields_of_array_items_keep_their_own_paths(spark):
+    bodies = [("2026-01-01", '{"a": [{"r": null}, {"r": {"n": 1}}], "e": [], "o": {}}'), ("2026-04-01", '{"a": [{"r": {"n": 2}}, 3], "o": {"x": [[1]]}}')]
+    matches = spark.createDataFrame(bodies, "created string, body_json string").withColumn("match", F.struct("created"))
+    assert mp.present_paths(matches, mp.batch_of(matches)) == {
+        "early": {"a[].r", "a[].r.n", "e[]", "o"}, "late": {"a[].r.n", "a[]", "o.x[][]"}}

@@ -15,6 +15,8 @@ deployment uses a processing-time trigger with the same plan.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -36,6 +38,20 @@ def csv_file_stream(spark: SparkSession, path: str, schema: str = FEED_SCHEMA, f
             .option("quote", '"').option("escape", '"').csv(path))
 
 
+def csv_lane_streams(spark: SparkSession, path: str, schema: str = FEED_SCHEMA) -> dict[str, DataFrame]:
+    """A stream of its own for each subfolder ``lane=...`` of ``path``, by the subfolder's name.
+
+    Most of the time that a small file takes is the bookkeeping of its
+    micro-batch.  Streams that run side by side still read one file per trigger,
+    each from its own checkpoint, but share that time.  Without subfolders there
+    is one stream, of ``path`` itself."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    lanes = sorted(f.getPath().getName() for f in found if f.getPath().getName().startswith("lane="))
+    return {lane: csv_file_stream(spark, f"{path}/{lane}", schema) for lane in lanes} or {
+        "all": csv_file_stream(spark, path, schema)}
+
+
 def drop_incomplete_rows(stream: DataFrame, columns: list[str] = REQUIRED) -> DataFrame:
     """Drop arriving rows with a missing feature or label."""
     return stream.na.drop(how="any", subset=columns)
@@ -54,13 +70,39 @@ class SinkRun:
     checkpoint: str
 
 
+@contextmanager
+def start_settings(spark: SparkSession, checkpoint: str, settings: dict[str, str] | None = None) -> Iterator[None]:
+    """Session settings for the streams started inside; a stream keeps those that hold when it starts.
+
+    On a local or mounted disk, progress is committed by plain renames.  The usual
+    way starts several processes for every small file it commits there, which
+    takes longer than counting or scoring a file's rows."""
+    wanted = dict(settings or {})
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() == "file":
+        wanted["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager")
+    usual = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def start_to_files(scored: DataFrame, run: SinkRun, name: str | None = None) -> StreamingQuery:
     """Start appending ``scored`` to Parquet files, reading what is available."""
     writer = (scored.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", run.checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    return writer.start(run.output)
+    with start_settings(scored.sparkSession, run.checkpoint):
+        return writer.start(run.output)
 
 
 def _finish(query: StreamingQuery, timeout_s: float | None) -> None:

@@ -33,6 +33,7 @@ from sparkwright.functions.sales import (
 )
 from sparkwright.functions.text import fold_key, strip_ws
 from sparkwright.operators.keys import assign_surrogate_keys, global_position
+from sparkwright.session import written
 
 STAGING_COLUMNS = ["ranking", "name", "platform", "year", "genre", "publisher",
                    "na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales"]
@@ -164,8 +165,11 @@ def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256) -> Data
 
 def build_releases(typed: DataFrame, genres: DataFrame, platforms: DataFrame, publishers: DataFrame,
                    games: DataFrame, buckets: int = 1024) -> DataFrame:
-    """The fact table: one release per accepted row, every reference resolved."""
-    numbered = assign_surrogate_keys(typed, ["ranking"], "release_id", buckets=buckets)
+    """The fact table: one release per accepted row, every reference resolved.
+
+    The ids of the distinct spellings are written first: Spark then knows how
+    small these tables are and joins them without moving the releases, which
+    are moved once, without their texts, to be numbered."""
 
     def spelling_ids(table: DataFrame, col: str, id_col: str) -> DataFrame:
         spellings = typed.select(col).distinct().withColumn("_k", fold_key(col))
@@ -175,11 +179,12 @@ def build_releases(typed: DataFrame, genres: DataFrame, platforms: DataFrame, pu
               .withColumn("_kn", fold_key("name"))
               .join(games.select(fold_key("name").alias("_kn"), "genre_id", "game_id"), ["_kn", "genre_id"])
               .select("name", "genre", "genre_id", "game_id"))
-    joined = (numbered.join(titles, ["name", "genre"])
-              .join(spelling_ids(platforms, "platform", "platform_id"), "platform")
-              .join(spelling_ids(publishers, "publisher", "publisher_id"), "publisher"))
-    return joined.select("ranking", "release_id", "game_id", "genre_id", "platform_id", "publisher_id",
-                           "year", *SALES_COLUMNS)
+    joined = (typed.join(written(titles, "spellings"), ["name", "genre"])
+              .join(written(spelling_ids(platforms, "platform", "platform_id"), "spellings"), "platform")
+              .join(written(spelling_ids(publishers, "publisher", "publisher_id"), "spellings"), "publisher")
+              .select("ranking", "game_id", "genre_id", "platform_id", "publisher_id", "year", *SALES_COLUMNS))
+    return assign_surrogate_keys(joined, ["ranking"], "release_id", buckets=buckets).select(
+        "ranking", "release_id", "game_id", "genre_id", "platform_id", "publisher_id", "year", *SALES_COLUMNS)
 
 
 @dataclass

@@ -9,6 +9,7 @@ from sparkwright.jobs import matches as mj
 from sparkwright.jobs import people as pj
 from sparkwright.jobs import points as gj
 from sparkwright.jobs import warehouse as wj
+from sparkwright.plans import warehouse as wp
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonMapInArrow")
 
@@ -43,3 +44,11 @@ def test_surrogate_key_windows_are_partitioned(spark):
     plan = plan_of(assign_surrogate_keys(df, ["k"], "id", buckets=16))
     row_windows = [line for line in plan.splitlines() if "row_number()" in line]
     assert row_windows and all("_bucket" in line for line in row_windows)
+
+
+def test_releases_move_only_to_be_numbered(spark, data_dir):
+    wh = wj.warehouse(spark, f"{data_dir}/sf0.001")
+    typed = wp.accepted(spark.read.parquet(f"{wh.root}/_classified"))
+    plan = plan_of(wp.build_releases(typed, wh.genres, wh.platforms, wh.publishers, wh.games))
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and all("hashpartitioning(_bucket" in line for line in moves)

@@ -101,7 +101,8 @@ def classify_staging(staging: DataFrame) -> DataFrame:
     """Distinct staging rows (copies share a ranking), each with ``reason``
     (null for rows the warehouse accepts) and its typed values: trimmed
     names, year as a date, sales as decimals and their recomputed total."""
-    distinct = staging.distinct()
+    # Copies meet by their ranking: looking for them before the rows are dealt would hold, and spill, nearly every row.
+    distinct = staging.repartition("ranking").distinct()
     trimmed = distinct.select("*", *[strip_ws(c).alias(f"_t_{c}") for c in _TRIMMED])
     sales = {c: F.when(F.col(f"_t_{c}") != "", F.col(f"_t_{c}").try_cast(SALES_DECIMAL)) for c in SALES_COLUMNS}
     world = None

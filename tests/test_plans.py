@@ -52,3 +52,10 @@ def test_releases_move_only_to_be_numbered(spark, data_dir):
     plan = plan_of(wp.build_releases(typed, wh.genres, wh.platforms, wh.publishers, wh.games))
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moves and all("hashpartitioning(_bucket" in line for line in moves)
+
+
+def test_extract_rows_are_dealt_before_copies_are_looked_for(spark):
+    rows = spark.createDataFrame([["1"] * 11] * 2, ", ".join(f"{c} string" for c in wp.STAGING_COLUMNS))
+    classified = wp.classify_staging(rows)
+    before_dealing = plan_of(classified).split("Exchange hashpartitioning(ranking")[1]
+    assert "Aggregate" not in before_dealing and classified.count() == 1

@@ -9,6 +9,7 @@ from sparkwright.jobs import matches as mj
 from sparkwright.jobs import people as pj
 from sparkwright.jobs import points as gj
 from sparkwright.jobs import warehouse as wj
+from sparkwright.plans import matches as mp
 from sparkwright.plans import warehouse as wp
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonMapInArrow")
@@ -59,3 +60,15 @@ def test_extract_rows_are_dealt_before_copies_are_looked_for(spark):
     classified = wp.classify_staging(rows)
     before_dealing = plan_of(classified).split("Exchange hashpartitioning(ranking")[1]
     assert "Aggregate" not in before_dealing and classified.count() == 1
+
+
+def test_python_workers_get_few_bodies_at_a_time(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        bodies = spark.createDataFrame([('{"a": {"b": 1}}',)], "body_json string")
+        assert mp.present_paths(bodies) == {"*": {"a.b"}}
+        assert spark.conf.get(key) == "1000"
+    finally:
+        spark.conf.set(key, usual)

@@ -145,18 +145,24 @@ def typed_sales(staging: DataFrame) -> DataFrame:
 
 def build_dimensions(typed: DataFrame, buckets: int = 64) -> DataFrame:
     """All three dimensions in one pass over the typed rows, as
-    (dimension, value, id); ids are unique across dimensions."""
+    (dimension, value, id); ids are unique across dimensions.
+
+    The distinct spellings are written first: Spark drops a ``distinct`` right
+    below a minimum, and would then sort the collated keys of every row."""
     entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("value"))
                         for d, (_, _, c) in DIMENSIONS.items()])
-    values = (typed.select(F.inline(entries)).distinct()
+    values = (written(typed.select(F.inline(entries)).distinct(), "spellings")
               .groupBy("dimension", fold_key("value").alias("_k")).agg(F.min("value").alias("value")))
     return assign_surrogate_keys(values.select("dimension", "value"), ["dimension", "value"], "id",
                                  buckets=buckets)
 
 
 def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256) -> DataFrame:
-    """One game per distinct (title, genre) under the collation, linked to its genre id."""
-    pairs = typed.select("name", "genre").distinct().groupBy(fold_key("name").alias("_kn"), fold_key("genre").alias("_kg")).agg(
+    """One game per distinct (title, genre) under the collation, linked to its genre id.
+
+    As for the dimensions, the distinct spellings are written before they are collated."""
+    spellings = written(typed.select("name", "genre").distinct(), "spellings")
+    pairs = spellings.groupBy(fold_key("name").alias("_kn"), fold_key("genre").alias("_kg")).agg(
         F.min(strip_ws("name")).alias("name"))
     g = genres.select(fold_key("genre").alias("_kg"), "genre_id", "genre")
     games = pairs.join(g, "_kg").select("name", "genre", "genre_id")
@@ -533,7 +539,9 @@ def add_releases(wh: Warehouse, requests: DataFrame, state_root: str) -> DataFra
                                                                   F.col("id").alias(id_col))
             resolved = resolved.join(ids, fold_key(dim) == F.col(f"_k_{dim}")).drop(f"_k_{dim}")
         games = wh.games.select(fold_key("name").alias("_kn"), "game_id")
-        new_rel = resolved.join(games, fold_key("name") == F.col("_kn")).drop("_kn").checkpoint(eager=True)
+        # Every game of the title becomes a release, so the request's texts stay behind.
+        new_rel = resolved.join(games, fold_key("name") == F.col("_kn")).select(
+            "requested_at", "request_id", "game_id", "genre_id", "platform_id", "publisher_id").checkpoint(eager=True)
         top = wh.releases.select("release_id").unionByName(applied.select("release_id")).agg(
             F.coalesce(F.max("release_id"), F.lit(0))).first()[0]
         in_order = [F.col(c) for c in ("requested_at", "request_id", "game_id")]

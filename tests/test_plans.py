@@ -55,6 +55,13 @@ def test_releases_move_only_to_be_numbered(spark, data_dir):
     assert moves and all("hashpartitioning(_bucket" in line for line in moves)
 
 
+def test_only_distinct_spellings_are_collated(spark, data_dir):
+    wh = wj.warehouse(spark, f"{data_dir}/sf0.001")
+    typed = wp.accepted(spark.read.parquet(f"{wh.root}/_classified"))
+    for plan in (plan_of(wp.build_dimensions(typed)), plan_of(wp.build_games(typed, wh.genres))):
+        assert "collat" in plan.lower() and "spellings" in plan and "_classified" not in plan
+
+
 def test_extract_rows_are_dealt_before_copies_are_looked_for(spark):
     rows = spark.createDataFrame([["1"] * 11] * 2, ", ".join(f"{c} string" for c in wp.STAGING_COLUMNS))
     classified = wp.classify_staging(rows)

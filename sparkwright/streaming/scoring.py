@@ -73,6 +73,7 @@ class SinkRun:
 @contextmanager
 def start_settings(spark: SparkSession, checkpoint: str, settings: dict[str, str] | None = None) -> Iterator[None]:
     """Session settings for the streams started inside; a stream keeps those that hold when it starts.
+    Its source reads them a little later, so wait for that inside too (``wait_for_source``).
 
     On a local or mounted disk, progress is committed by plain renames.  The usual
     way starts several processes for every small file it commits there, which
@@ -95,6 +96,13 @@ def start_settings(spark: SparkSession, checkpoint: str, settings: dict[str, str
                 spark.conf.set(key, value)
 
 
+def wait_for_source(query: StreamingQuery) -> StreamingQuery:
+    """Return once the stream has opened its source, or ended."""
+    while query.isActive and query.status["message"].startswith("Initializing"):
+        time.sleep(0.01)
+    return query
+
+
 def start_to_files(scored: DataFrame, run: SinkRun, name: str | None = None) -> StreamingQuery:
     """Start appending ``scored`` to Parquet files, reading what is available."""
     writer = (scored.writeStream.format("parquet").outputMode("append")
@@ -102,7 +110,7 @@ def start_to_files(scored: DataFrame, run: SinkRun, name: str | None = None) ->
     if name:
         writer = writer.queryName(name)
     with start_settings(scored.sparkSession, run.checkpoint):
-        return writer.start(run.output)
+        return wait_for_source(writer.start(run.output))
 
 
 def _finish(query: StreamingQuery, timeout_s: float | None) -> None:

@@ -96,3 +96,19 @@ def test_stream_equals_batch_and_resumes(spark, tmp_path):
     scoring.run_part_way(scored(), run, batches=2)
     resumed = scoring.run_to_files(scored(), run)
     assert key(resumed) == key(full)
+
+
+def test_settings_hold_until_the_source_is_open(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    _feed_files(inbox, ["xf"])
+    seen = []
+    unset = type(spark.conf).unset
+
+    def noted(conf, key):
+        seen.extend(q.status["message"] for q in spark.streams.active)
+        unset(conf, key)
+
+    monkeypatch.setattr(type(spark.conf), "unset", noted)
+    rows = scoring.run_to_files(scoring.csv_file_stream(spark, str(inbox)),
+                                scoring.SinkRun(str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    assert rows.count() == 3 and seen and not any(message.startswith("Initializing") for message in seen)

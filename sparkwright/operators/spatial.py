@@ -133,12 +133,20 @@ def point_clusters(points: DataFrame, radius: float, id_col: str = "point_id") -
     extents = [f"{n}_{c}" for c in "xy" for n in ("min", "max")]
 
     def side(name: str) -> DataFrame:
-        return known.select("cx", "cy", *(F.col(c).alias(f"{name}_{c}") for c in ["cell", "sx", "sy", *extents]))
-
-    # Two cells at most lie between linked points; each pair of cells is met from one side only.
-    around = side("b").select("*", F.inline(F.filter(neighbour_offsets(2), lambda o: F.struct(o.dx, o.dy) > F.struct(
-        F.lit(0), F.lit(0))))).withColumns({"cx": F.col("cx") + F.col("dx"), "cy": F.col("cy") + F.col("dy")})
-    met = written(side("a").join(around.drop("dx", "dy"), ["cx", "cy"]).filter(_box_distance(True) <= radius)
+        return known.select(*(F.col(c).alias(f"{name}_{c}") for c in ["cx", "cy", "cell", "sx", "sy", *extents]))
+
+    # Two cells at most lie between linked points; each pair of cells is met from one side only.  Cells meet in
+    # tiles of four by four, so that a part is copied to the few tiles around it, not to each cell.
+    def tile(cell):
+        return F.shiftright(cell, 2)
+
+    a_side = side("a").withColumns({"tx": tile(F.col("a_cx")), "ty": tile(F.col("a_cy"))})
+    around = side("b").withColumn("tx", F.explode(F.sequence(tile(F.col("b_cx")), tile(F.col("b_cx") + 2)))).withColumn(
+        "ty", F.explode(F.sequence(tile(F.col("b_cy") - 2), tile(F.col("b_cy") + 2))))
+    dx, dy = F.col("a_cx") - F.col("b_cx"), F.col("a_cy") - F.col("b_cy")
+    met = written(a_side.join(around, ["tx", "ty"])
+                  .filter(dx.between(0, 2) & dy.between(-2, 2) & ((dx > 0) | (dy > 0)) & (_box_distance(True) <= radius))
+                  .drop("tx", "ty", "a_cx", "a_cy", "b_cx", "b_cy")
                   .withColumn("linked", _box_distance(False) <= radius), "clusters", "met")
     sure = connected_components(met.filter("linked").select("a_cell", "b_cell"))
     found = written(cells.select("cell").join(sure, F.col("cell") == F.col("node"), "left")

@@ -63,3 +63,30 @@ def test_components_with_a_node_that_most_links_share(spark, monkeypatch, split_
 
 def test_no_points(spark):
     assert spatial.point_clusters(_table(spark, {}), 0.75).count() == 0
+
+
+def _generated_rows(plan) -> list[int]:
+    """Output rows of each step of an executed plan that copies rows."""
+    rows = [plan.metrics().apply("numOutputRows").value()] if plan.nodeName().startswith("Generate") else []
+    children = plan.children()
+    return rows + [n for i in range(children.size()) for n in _generated_rows(children.apply(i))]
+
+
+def test_each_part_of_a_cell_is_copied_to_few_tiles(spark, monkeypatch):
+    points = spark.range(400).selectExpr("concat('p', id) AS point_id", "(id % 20) * 0.7D AS x", "floor(id / 20) * 0.7D AS y")
+    copies, usual = [], spatial.written
+
+    def noted(df, *parts):
+        if parts[-1] == "met":
+            adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+            spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then stays as it is while it runs
+            try:
+                df.collect()
+            finally:
+                spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            copies.extend(_generated_rows(df._jdf.queryExecution().executedPlan()))
+        return usual(df, *parts)
+
+    monkeypatch.setattr(spatial, "written", noted)
+    assert spatial.point_clusters(points, 0.75).select("cluster_id").distinct().count() == 1
+    assert 400 <= max(copies) <= 4 * 400

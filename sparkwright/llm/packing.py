@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, combinations_with_replacement
+from itertools import chain, combinations_with_replacement, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,13 @@ END_ID = 1
 # Lengths, at even steps of the histogram, that may join two others in a pattern.
 FILLERS = 8
 SOLVER_STEPS = 300
-# Words whose ids a Python worker remembers (about 200 MB), and bytes of text it encodes at a time.
+# Words whose ids a Python worker remembers before it starts afresh (about 200 MB), and bytes of text it encodes at a time.
 MOST_WORDS = 1_000_000
 WINDOW_BYTES = 4_000_000
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# New words are encoded this many at a time, each followed by a sign that texts hardly ever hold.
+WORDS_TOGETHER = 64
+WORD_MARK = "\x1e"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -54,10 +58,13 @@ class WordEncoder:
         self.tokenizer.no_padding()
         first, second, both = self._encode(["ab", "cd,", " ab\t\n\x0b\x0c\r  cd, "])
         self.by_word = first + second == both
+        mark, marked = self._encode([WORD_MARK, f"ab {WORD_MARK} cd, {WORD_MARK} "])
+        self.mark = mark[0] if len(mark) == 1 and marked == first + mark + second + mark else None
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        # A word that is looked up for the first time gets the next number.
+        self.known: dict[bytes, int] = defaultdict(count().__next__)
         self.ids, self.size = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -67,24 +74,39 @@ class WordEncoder:
         """The ids that the tokenizer gives for each whole text."""
         if not self.by_word:
             return [np.array(x, dtype=np.uint32) for x in self._encode([x.decode() for x in texts])]
-        words = [x.split() for x in texts]
-        self._learn(set(chain.from_iterable(words)))
-        return [self._look_up(x) for x in words]
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > MOST_WORDS:
+        if len(self.known) > MOST_WORDS:
             self._forget()
-        new = list(words.difference(self.known))
-        ids = self._encode([x.decode() for x in new])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
-        self.size = np.concatenate([self.size, np.fromiter(map(len, ids), dtype=np.int64)])
-        self.first = np.cumsum(self.size) - self.size
-
-    def _look_up(self, words: list[bytes]) -> np.ndarray:
-        at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        words = [x.split() for x in texts]
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+        self._learn()
         n = self.size[at]
-        return self.ids[np.repeat(self.first[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        place = np.concatenate([[0], np.cumsum(n)])
+        ids = self.ids[np.repeat(self.first[at] - place[:-1], n) + np.arange(place[-1])]
+        return np.split(ids, place[np.cumsum([len(x) for x in words], dtype=np.int64)[:-1]])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, size): the ids of all words one after another, and how many each word has."""
+        ids, size = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
+        groups = [words[i:i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        joined = self._encode([f" {WORD_MARK} ".join([*x, ""]) for x in groups]) if self.mark is not None else [[]] * len(groups)
+        for group, found in zip(groups, joined):
+            found = np.array(found, dtype=np.uint32)
+            ends = np.flatnonzero(found == self.mark) if self.mark is not None else []
+            if len(ends) == len(group):
+                ids.append(found[found != self.mark])
+                size.append(np.diff(ends, prepend=-1) - 1)
+            else:  # a word holds the sign itself
+                alone = self._encode(group)
+                ids.append(np.fromiter(chain.from_iterable(alone), dtype=np.uint32))
+                size.append(np.fromiter(map(len, alone), dtype=np.int64))
+        return np.concatenate(ids), np.concatenate(size)
+
+    def _learn(self) -> None:
+        """Encode the words numbered since the last call."""
+        new = [x.decode() for x in islice(reversed(self.known), len(self.known) - len(self.size))]
+        ids, size = self._encode_words(new[::-1])
+        self.ids, self.size = np.concatenate([self.ids, ids]), np.concatenate([self.size, size])
+        self.first = np.cumsum(self.size) - self.size
 
 
 @lru_cache(maxsize=1)

@@ -122,3 +122,15 @@ def test_fitted_patterns_use_up_lengths_that_match():
 
 def test_empty_table(spark, tokenizer_file):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file).count() == 0
+
+
+def test_new_words_are_encoded_together(monkeypatch, tokenizer_file):
+    encoder, handed = packing.WordEncoder(packing._read_model(tokenizer_file)), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: handed.extend(texts) or encode(texts))
+    # Made-up words; one holds the sign that is put between words, and so does one text as a word of its own.
+    texts = [" ".join(f"word{i}, x" for i in range(500)), "a\x1eb plain", "\x1e word7, again"]
+    found = encoder.encode([x.encode() for x in texts])
+    assert len(handed) < 500 / 4
+    whole = Tokenizer.from_file(tokenizer_file)
+    assert [x.tolist() for x in found] == [whole.encode(x, add_special_tokens=False).ids for x in texts]

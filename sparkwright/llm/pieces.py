@@ -6,7 +6,7 @@ counted over all documents first; by these, the n best segmentations are found.
 
 No piece of the supported models crosses the start of a word, so the library
 encodes each distinct word once, and the piece lattice of a text is a chain of
-word lattices.  Forward Viterbi scores of all
+word lattices.  What was found for a word is kept for the texts that follow.  Forward Viterbi scores of all
 distinct words of a batch are computed together with numpy.  Backward A-star
 search, which takes those scores as its exact heuristic, lists the next best
 segmentations of just the words where leaving the best path costs least.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -35,6 +35,8 @@ from sparkwright.session import read_table
 SPACE = "▁"
 # Longer words are searched one by one.
 LONGEST_TOGETHER = 32
+# Words that a Python worker remembers before it starts afresh (about 30 MB).
+MOST_WORDS = 300_000
 # Sightings added to each piece, so that unseen ones are unlikely but possible.
 PSEUDO_COUNT = 0.5
 PIECE_SCHEMA = """doc_id long, text string, ids array<int>, likeliest array<int>, score double,
@@ -55,19 +57,23 @@ class PieceModel:
         self.byte_score = logs[self.bytes[0]]
         special = set(self.bytes)
         self.ids, self.scores = {}, {}
-        self.decoded: list[bytes] = []
+        decoded: list[bytes] = []
         for i in range(processor.get_piece_size()):
             piece = processor.id_to_piece(i)
             if i in special and processor.is_byte(i):
-                self.decoded.append(bytes([int(piece[3:5], 16)]))
+                decoded.append(bytes([int(piece[3:5], 16)]))
             elif processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
-                self.decoded.append(b"")
+                decoded.append(b"")
             else:
                 text = piece.replace(SPACE, " ")
                 if " " in text.lstrip(" ") or not processor.is_byte(self.bytes[0]):
                     raise ValueError("only models with byte pieces and without pieces across words are supported")
-                self.decoded.append(text.encode())
+                decoded.append(text.encode())
                 self.ids[text], self.scores[i] = i, logs[i]
+        # The bytes of all pieces one after another, where each piece's begin, and how many it has.
+        self.decoded = np.frombuffer(b"".join(decoded), dtype=np.uint8)
+        self.decoded_size = np.fromiter(map(len, decoded), dtype=np.int64)
+        self.decoded_first = np.cumsum(self.decoded_size) - self.decoded_size
         self.longest = max(map(len, self.ids))
         for i in range(128):
             if chr(i) not in self.ids:
@@ -84,6 +90,7 @@ class PieceModel:
         self.first_code = (np.cumsum(sharing) - sharing).astype(np.int32)
         self.characters = {x for x in self.ids if len(x) == 1}
         self.search = lru_cache(100_000)(self._search)
+        self.own, self.likeliest = KnownWords(self.library_ids), KnownWords(self.best)
 
     @staticmethod
     def _code(points: list[int]) -> int:
@@ -104,9 +111,10 @@ class PieceModel:
 
     def _search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, best first."""
-        forward = [0.0]
+        forward, edges = [0.0], [[]]
         for end in range(1, len(word) + 1):
-            forward.append(max(forward[start] + score for start, _, score in self.edges(word, end)))
+            edges.append(list(self.edges(word, end)))
+            forward.append(max(forward[start] + score for start, _, score in edges[end]))
         found: list[tuple[float, tuple[int, ...]]] = []
         # What lies behind is exact: the best score up to a position is its heuristic.
         agenda = [(-forward[-1], len(word), 0.0, ())]
@@ -115,7 +123,7 @@ class PieceModel:
             if not at:
                 found.append((-total, _unlinked(ids)))
                 continue
-            for start, piece, score in self.edges(word, at):
+            for start, piece, score in edges[at]:
                 heapq.heappush(agenda, (-(forward[start] + score + behind), start, score + behind, (piece, ids)))
         return found
 
@@ -191,7 +199,10 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, without the space put before its first word."""
-        return b"".join(map(self.decoded.__getitem__, ids.tolist()))[1:].decode(errors="replace")
+        size = self.decoded_size[ids]
+        place = np.cumsum(size) - size
+        found = self.decoded[np.repeat(self.decoded_first[ids] - place, size) + np.arange(size.sum())]
+        return found[1:].tobytes().decode(errors="replace")
 
 
 def _unlinked(ids: tuple) -> tuple[int, ...]:
@@ -212,13 +223,60 @@ def piece_model(model: bytes, counts: bytes | None = None) -> PieceModel:
 class Units:
     """The distinct words of some texts, each with the spaces before it, and the words of text i: ``first[i]:first[i + 1]``.
 
-    Spaces at the end of a text are a word of their own.
+    Spaces at the end of a text are a word of their own.  Distinct words are in
+    the order of their hashes; word i is ``raw[start[i]:end[i]]``.
     """
 
-    words: list[str]
+    hashes: np.ndarray
+    raw: bytes
+    start: np.ndarray
+    end: np.ndarray
     word: np.ndarray
     first: np.ndarray
 
+    def words(self, at: np.ndarray) -> list[str]:
+        return [self.raw[a:b].decode() for a, b in zip(self.start[at].tolist(), self.end[at].tolist())]
+
+
+class KnownWords:
+    """Segmentations of distinct words, found once and kept for later texts.
+
+    ``find`` gives (ids, begin, size) of some words, and any further numbers of
+    each.  Word i has the ids ``ids[begin[i]:begin[i] + size[i]]``, where
+    ``begin`` and ``size`` are the first two ``columns``.
+    """
+
+    def __init__(self, find: Callable[[list[str]], tuple[np.ndarray, ...]]) -> None:
+        self.find = find
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.ids, *self.columns = self.find([])
+
+    def places(self, units: Units) -> np.ndarray:
+        """Where each distinct word of the texts stands in ``columns``, until the next call."""
+        if len(self.hashes) > MOST_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, units.hashes)
+        new = np.ones(len(at), dtype=bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != units.hashes[inside]
+        if new.any():
+            ids, begin, *others = self.find(units.words(new))
+            self.columns = [np.insert(old, at[new], more)
+                            for old, more in zip(self.columns, [begin + len(self.ids), *others])]
+            self.ids = np.concatenate([self.ids, ids])
+            self.hashes = np.insert(self.hashes, at[new], units.hashes[new])
+            at = np.searchsorted(self.hashes, units.hashes)
+        return at
+
+    def in_order(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, place, size): the ids of the words at these places one after another, where each word's begin, and how many it has."""
+        begin, size = self.columns[0][at], self.columns[1][at]
+        place = np.cumsum(size) - size
+        return self.ids[np.repeat(begin - place, size) + np.arange(size.sum())], place, size
+
 
 def _text_units(texts: pa.Array) -> Iterator[tuple[int, int, Units]]:
     """(first row, row after the last, words) of a text column, a bounded number of bytes at a time."""
@@ -231,12 +289,13 @@ def _text_units(texts: pa.Array) -> Iterator[tuple[int, int, Units]]:
         data = np.insert(data, offsets[:-1][filled], 0x20)
         offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
         found = hash_words(data, offsets, lower=False, kinds=kinds)
-        ends = np.unique(np.concatenate([found.end, offsets[1:][filled]]))
+        is_end = np.zeros(len(data) + 1, dtype=bool)
+        is_end[found.end] = is_end[offsets[1:][filled]] = True
+        ends = np.flatnonzero(is_end)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        _, example, word = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-        yield start, stop, Units(words, word, np.searchsorted(starts, offsets))
+        hashes, example, word = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
+        yield start, stop, Units(hashes, data.tobytes(), starts[example], ends[example], word,
+                                 np.searchsorted(starts, offsets))
 
 
 def count_pieces(docs: DataFrame, model_file: str) -> np.ndarray:
@@ -246,16 +305,16 @@ def count_pieces(docs: DataFrame, model_file: str) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(proto)
-        counts = np.zeros(len(model.decoded), dtype=np.int64)
+        counts = np.zeros(len(model.decoded_size), dtype=np.int64)
         for batch in batches:
             for _, _, units in _text_units(batch["text"]):
-                ids, _, size = model.library_ids(units.words)
-                times = np.bincount(units.word, minlength=len(units.words))
+                ids, _, size = model.own.in_order(model.own.places(units))
+                times = np.bincount(units.word, minlength=len(units.hashes))
                 counts += np.bincount(ids, np.repeat(times, size), minlength=len(counts)).astype(np.int64)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": pa.array(seen, pa.int32()), "n": pa.array(counts[seen])})
 
-    counts = np.zeros(len(piece_model(proto).decoded))
+    counts = np.zeros(len(piece_model(proto).decoded_size))
     found = bound_batches(docs).select("text").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
     for row in found.collect():  # one row for each piece of the model at most
         counts[row["id"]] = row["n"]
@@ -301,27 +360,24 @@ def encode_pieces(docs: DataFrame, model_file: str, alternatives: int = 2) -> Da
     return bound_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
 
 
-def _in_text(units: Units, flat: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all texts from those of their words, the place of each word's first id, and of each text's."""
-    n = size[units.word]
-    place = np.cumsum(n) - n
-    ids = flat[np.repeat(begin[units.word] - place, n) + np.arange(n.sum())]
-    return ids, place, np.concatenate([place, [n.sum()]])[units.first]
-
-
 def _encode_slice(model: PieceModel, rows: pa.RecordBatch, units: Units, alternatives: int) -> pa.RecordBatch:
-    own, _, own_limits = _in_text(units, *model.library_ids(units.words))
-    flat, begin, size, score, loss = model.best(units.words)
-    ids, place, limits = _in_text(units, flat, begin, size)
-    word, n = units.word, size[units.word]
-    total = np.concatenate([[0], np.cumsum(score[word])])[units.first]
-    scores, losses, others = np.diff(total), loss[word], []
+    def limits_of(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return np.concatenate([place, [len(ids)]])[units.first]
+
+    own, own_place, _ = model.own.in_order(model.own.places(units)[units.word])
+    at_words = model.likeliest.places(units)[units.word]
+    ids, place, n = model.likeliest.in_order(at_words)
+    score, loss = (x[at_words] for x in model.likeliest.columns[2:])
+    own_limits, limits, word = limits_of(own, own_place), limits_of(ids, place), units.word
+    total = np.concatenate([[0], np.cumsum(score)])[units.first]
+    scores, others = np.diff(total), []
     for i, (a, b) in enumerate(zip(units.first[:-1].tolist(), units.first[1:].tolist())):
-        lost = losses[a:b]
+        lost = loss[a:b]
         least = np.arange(b - a) if b - a <= alternatives else np.sort(
             np.argpartition(lost, alternatives - 1)[:alternatives])
-        at = [(units.words[word[a + j]], tuple(ids[place[a + j]:place[a + j] + n[a + j]].tolist()), int(place[a + j] - limits[i]))
-              for j in least.tolist() if np.isfinite(lost[j])]
+        least = a + least[np.isfinite(lost[least])]
+        at = [(text, tuple(ids[place[j]:place[j] + n[j]].tolist()), int(place[j] - limits[i]))
+              for j, text in zip(least.tolist(), units.words(word[least]))]
         others.append(_alternatives(model, at, float(scores[i]), alternatives))
     return pa.record_batch({
         "doc_id": rows["doc_id"], "text": rows["text"],

@@ -57,23 +57,20 @@ class PieceModel:
         self.byte_score = logs[self.bytes[0]]
         special = set(self.bytes)
         self.ids, self.scores = {}, {}
-        decoded: list[bytes] = []
+        # The bytes that each piece stands for.
+        self.decoded: list[bytes] = []
         for i in range(processor.get_piece_size()):
             piece = processor.id_to_piece(i)
             if i in special and processor.is_byte(i):
-                decoded.append(bytes([int(piece[3:5], 16)]))
+                self.decoded.append(bytes([int(piece[3:5], 16)]))
             elif processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
-                decoded.append(b"")
+                self.decoded.append(b"")
             else:
                 text = piece.replace(SPACE, " ")
                 if " " in text.lstrip(" ") or not processor.is_byte(self.bytes[0]):
                     raise ValueError("only models with byte pieces and without pieces across words are supported")
-                decoded.append(text.encode())
+                self.decoded.append(text.encode())
                 self.ids[text], self.scores[i] = i, logs[i]
-        # The bytes of all pieces one after another, where each piece's begin, and how many it has.
-        self.decoded = np.frombuffer(b"".join(decoded), dtype=np.uint8)
-        self.decoded_size = np.fromiter(map(len, decoded), dtype=np.int64)
-        self.decoded_first = np.cumsum(self.decoded_size) - self.decoded_size
         self.longest = max(map(len, self.ids))
         for i in range(128):
             if chr(i) not in self.ids:
@@ -197,13 +194,6 @@ class PieceModel:
         size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         return np.fromiter(chain.from_iterable(found), dtype=np.int32), np.cumsum(size) - size, size
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that the ids stand for, without the space put before its first word."""
-        size = self.decoded_size[ids]
-        place = np.cumsum(size) - size
-        found = self.decoded[np.repeat(self.decoded_first[ids] - place, size) + np.arange(size.sum())]
-        return found[1:].tobytes().decode(errors="replace")
-
 
 def _unlinked(ids: tuple) -> tuple[int, ...]:
     out: list[int] = []
@@ -305,7 +295,7 @@ def count_pieces(docs: DataFrame, model_file: str) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(proto)
-        counts = np.zeros(len(model.decoded_size), dtype=np.int64)
+        counts = np.zeros(len(model.decoded), dtype=np.int64)
         for batch in batches:
             for _, _, units in _text_units(batch["text"]):
                 ids, _, size = model.own.in_order(model.own.places(units))
@@ -314,7 +304,7 @@ def count_pieces(docs: DataFrame, model_file: str) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"id": pa.array(seen, pa.int32()), "n": pa.array(counts[seen])})
 
-    counts = np.zeros(len(piece_model(proto).decoded_size))
+    counts = np.zeros(len(piece_model(proto).decoded))
     found = bound_batches(docs).select("text").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
     for row in found.collect():  # one row for each piece of the model at most
         counts[row["id"]] = row["n"]
@@ -389,16 +379,18 @@ def _encode_slice(model: PieceModel, rows: pa.RecordBatch, units: Units, alterna
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for: the text itself, but for a ``▁`` in it, which becomes a space."""
-    with open(model_file, "rb") as file:
-        proto = file.read()
+    """Add ``decoded``, the text that ``ids`` stand for: the text itself, but for a ``▁`` in it, which becomes a space.
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        model = piece_model(proto)
-        return pa.array([model.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
-
-    return encoded.withColumn("decoded", decode("ids"))
+    Spark looks the pieces up itself: a second Python worker for each task, next to the
+    one that encodes, would hold as much memory again.
+    """
+    with open(model_file, "rb") as file:
+        pieces = piece_model(file.read()).decoded
+    # In hexadecimal digits, since a piece can be a part of a character.
+    digits = F.split(F.lit(",".join(piece.hex() for piece in pieces)), ",")
+    spelt = F.array_join(F.transform("ids", lambda i: F.element_at(digits, i + 1)), "")
+    # The first byte is the space that the library puts before each text.
+    return encoded.withColumn("decoded", F.make_valid_utf8(F.unhex(F.substr(spelt, F.lit(3))).cast("string")))
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:

close_pairs: copy points only to the cells where they can meet others

Symptom: finding close pairs shuffled many times the size of the points table: 478 MB for 0.02 GB of points.
Evidence: each point was copied to all nine cells around it, and the copies were shuffled and sorted once to mark crowded cells and again to meet the points.
Fix: two points of different cells now meet in the lesser cell only, cells are 1.75 radii wide, and the short list of crowded cells is written first, so that marking moves no points.
Effect: at 1 GB of input CPU 468 -> 235 s, shuffle 5.29 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 277 -> 252 MB; at 6 GB of input CPU 2110 -> 875 s, shuffle 32.20 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 5.00 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 638 -> 243 s, shuffle 5.29 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 277 -> 252 MB.

@@ -1,10 +1,11 @@
 """Proximity joins on planar points.
 
 ``close_pairs`` finds every unordered pair of points within a radius without
-comparing all pairs: points are keyed by grid cell, one side is copied to the
-cells around its own, and an equi-join on the cell meets each point only with
-its neighbours; a residual filter keeps pairs within the radius, once each
-(lesser id first).  The join needs no Python worker and no per-cell lists.
+comparing all pairs: points are keyed by grid cell, and an equi-join on the cell
+meets each point only with its neighbours.  Two points of different cells meet
+in the lesser of the two, so a point is copied only to the lesser cells that its
+radius reaches; a residual filter keeps pairs within the radius, lesser id
+first.  The join needs no Python worker and no per-cell lists.
 
 Skew: a cell holding very many points would put all of its comparisons in
 one task.  Cells above ``hot_cell_rows`` points are split: their points on
@@ -52,29 +53,36 @@ def close_pairs(points: DataFrame, radius: float, cell_size: float | None = None
     id_a < id_b.  ``points`` needs unique ids and finite x, y."""
     if not (radius >= 0 and math.isfinite(radius)):
         raise ValueError("radius must be a finite number >= 0")
-    # Cells slightly wider than the radius, and a ring that allows for rounding: distances are rounded to
-    # doubles, so a pair at the radius can lie a little further apart than it says.
-    size = float(cell_size or radius * 1.000001 or 1.0)
-    ring = math.floor(radius * 1.0000001 / size) + 1
-    cells = with_cells(points.select(F.col(id_col).alias("id"), "x", "y"), size)
-    probe = cells.select(F.col("id").alias("id_a"), F.col("x").alias("ax"), F.col("y").alias("ay"), "cx", "cy")
-    copied = cells.select(F.col("id").alias("id_b"), F.col("x").alias("bx"), F.col("y").alias("by"),
-                          F.inline(neighbour_offsets(ring)), "cx", "cy").select(
-        "id_b", "bx", "by", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
+    # Wider cells need fewer copies of points but compare more of them: at 1.75 radii a point has 2.8 copies on average.
+    size = float(cell_size or radius * 1.75 or 1.0)
+    # Distances are rounded to doubles, so a pair at the radius can lie a little further apart than it says.
+    reach = radius * 1.0000001 + 1e-150
+    here = with_cells(points.select(F.col(id_col).alias("id"), "x", "y"), size)
+    probe = here.select(F.col("id").alias("p_id"), F.col("x").alias("px"), F.col("y").alias("py"), "cx", "cy")
+    last_y = F.when(F.col("cx") == F.col("home_x"), F.col("home_y")).otherwise(grid_cell(F.col("qy") + reach, size))
+    copied = (here.select(F.col("id").alias("q_id"), F.col("x").alias("qx"), F.col("y").alias("qy"),
+                          F.col("cx").alias("home_x"), F.col("cy").alias("home_y"))
+              .withColumn("cx", F.explode(F.sequence(grid_cell(F.col("qx") - reach, size), "home_x")))
+              .withColumn("cy", F.explode(F.sequence(grid_cell(F.col("qy") - reach, size), last_y)))
+              .drop("home_x", "home_y"))
     keys = ["cx", "cy"]
     if hot_cell_rows is not None:
-        hot = (cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") > hot_cell_rows).select("cx", "cy", F.lit(True).alias("_hot")))
+        # Written first: Spark then knows how few these cells are, and marks points without moving them.
+        hot = written(here.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("_n"))
+                      .filter(F.col("_n") > hot_cell_rows).select("cx", "cy", F.lit(True).alias("_hot")), "pairs", "hot")
         probe = probe.join(hot, keys, "left").withColumn(
-            "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("id_a"), F.lit(salt_buckets))).otherwise(0)
+            "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("p_id"), F.lit(salt_buckets))).otherwise(0)
         ).drop("_hot")
         copied = copied.join(hot, keys, "left").withColumn(
             "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                                .otherwise(F.array(F.lit(0))))).drop("_hot")
         keys = keys + ["_salt"]
-    joined = probe.join(copied, keys).filter(F.col("id_a") < F.col("id_b"))
-    dist = _distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    return joined.select("id_a", "id_b", dist.alias("distance")).filter(F.col("distance") <= F.lit(float(radius)))
+    # Points of one cell meet twice, once from each side.
+    same_cell = (grid_cell("qx", size) == F.col("cx")) & (grid_cell("qy", size) == F.col("cy"))
+    once = F.when(same_cell, F.col("p_id") < F.col("q_id")).otherwise(F.col("p_id") != F.col("q_id"))
+    distance = _distance(F.col("px"), F.col("py"), F.col("qx"), F.col("qy"))
+    return probe.join(copied, keys).filter((distance <= F.lit(float(radius))) & once).select(
+        F.least("p_id", "q_id").alias("id_a"), F.greatest("p_id", "q_id").alias("id_b"), distance.alias("distance"))
 
 
 def neighbour_counts(points: DataFrame, pairs: DataFrame, id_col: str = "point_id") -> DataFrame:

@@ -90,3 +90,15 @@ def test_each_part_of_a_cell_is_copied_to_few_tiles(spark, monkeypatch):
     monkeypatch.setattr(spatial, "written", noted)
     assert spatial.point_clusters(points, 0.75).select("cluster_id").distinct().count() == 1
     assert 400 <= max(copies) <= 4 * 400
+
+
+def test_points_are_copied_to_few_cells_to_find_pairs(spark):
+    points = spark.range(2_500).selectExpr("concat('p', id) AS point_id", "(id % 50) * 0.7D AS x", "floor(id / 50) * 0.7D AS y")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then stays as it is while it runs
+    try:
+        pairs = spatial.close_pairs(points, 0.75)
+        assert len(pairs.collect()) == 2 * 50 * 49
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert 2_500 <= max(_generated_rows(pairs._jdf.queryExecution().executedPlan())) <= 3.5 * 2_500

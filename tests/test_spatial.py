@@ -64,6 +64,21 @@ def test_plan_has_no_pairwise_join(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_points_move_once_and_only_to_meet(spark):
+    df = spark.createDataFrame(sample_points(), "point_id string, x double, y double")
+    plan = spatial.close_pairs(df, 0.75)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 2 and all("_salt" in line for line in moves)
+
+
+def test_repeated_and_null_ids_and_distances_rounded_to_zero(spark):
+    pts = [("a", 0.0, 0.0), ("a", -0.1, 0.0), ("b", 0.1, 0.1), (None, 0.0, 0.1), ("c", None, 0.0)]
+    df = spark.createDataFrame(pts, "point_id string, x double, y double")
+    assert [(r.id_a, r.id_b) for r in spatial.close_pairs(df, 0.75).collect()] == [("a", "b")] * 2
+    tiny = spark.createDataFrame([("a", 1e-200, 0.0), ("b", -1e-200, -0.0)], "point_id string, x double, y double")
+    assert [tuple(r) for r in spatial.close_pairs(tiny, 0.0).collect()] == [("a", "b", 0.0)]
+
+
 def test_points_by_cell(spark):
     pts = [("a", 0.1, 0.1), ("b", 0.8, 0.1), ("c", -0.1, 5.0)]
     df = spark.createDataFrame(pts, "point_id string, x double, y double")

@@ -71,6 +71,13 @@ def test_points_move_once_and_only_to_meet(spark):
     assert len(moves) == 2 and all("_salt" in line for line in moves)
 
 
+def test_counting_neighbours_moves_points_once_to_meet_and_once_to_be_counted(spark):
+    df = spark.createDataFrame(sample_points(), "point_id string, x double, y double")
+    plan = spatial.neighbour_counts(df, spatial.close_pairs(df, 0.75))._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 4 and sum("_salt" in line for line in moves) == 2
+
+
 def test_repeated_and_null_ids_and_distances_rounded_to_zero(spark):
     pts = [("a", 0.0, 0.0), ("a", -0.1, 0.0), ("b", 0.1, 0.1), (None, 0.0, 0.1), ("c", None, 0.0)]
     df = spark.createDataFrame(pts, "point_id string, x double, y double")

@@ -157,40 +157,49 @@ def build_dimensions(typed: DataFrame, buckets: int = 64) -> DataFrame:
                                  buckets=buckets)
 
 
-def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256) -> DataFrame:
+def title_spellings(typed: DataFrame) -> DataFrame:
+    """Every spelling of a name and genre with ``title``, the least spelling of the same game under the collation.
+
+    It is written, so that names are collated once: games and releases then meet by this plain text."""
+    same_game = Window.partitionBy(fold_key("name"), fold_key("genre"))
+    return written(typed.select("name", "genre").distinct().withColumn("title", F.min(strip_ws("name")).over(same_game)),
+                   "spellings")
+
+
+def build_games(typed: DataFrame, genres: DataFrame, buckets: int = 256, titles: DataFrame | None = None) -> DataFrame:
     """One game per distinct (title, genre) under the collation, linked to its genre id.
 
-    As for the dimensions, the distinct spellings are written before they are collated."""
-    spellings = written(typed.select("name", "genre").distinct(), "spellings")
-    pairs = spellings.groupBy(fold_key("name").alias("_kn"), fold_key("genre").alias("_kg")).agg(
-        F.min(strip_ws("name")).alias("name"))
+    ``titles`` are the ``title_spellings`` of the typed rows, if they are there already."""
+    titles = title_spellings(typed) if titles is None else titles
     g = genres.select(fold_key("genre").alias("_kg"), "genre_id", "genre")
-    games = pairs.join(g, "_kg").select("name", "genre", "genre_id")
+    games = (titles.select(F.col("title").alias("name"), fold_key("genre").alias("_kg")).join(g, "_kg")
+             .select("name", "genre", "genre_id").distinct())
     return assign_surrogate_keys(games, ["name", "genre_id"], "game_id", buckets=buckets).select(
         "game_id", "name", "genre", "genre_id")
 
 
 def build_releases(typed: DataFrame, genres: DataFrame, platforms: DataFrame, publishers: DataFrame,
-                   games: DataFrame, buckets: int = 1024) -> DataFrame:
+                   games: DataFrame, buckets: int = 1024, titles: DataFrame | None = None) -> DataFrame:
     """The fact table: one release per accepted row, every reference resolved.
 
+    ``games`` are those built from the same rows, and ``titles`` their ``title_spellings``, if they are there already.
     The ids of the distinct spellings are written first: Spark then knows how
-    small these tables are and joins them without moving the releases, which
-    are moved once, without their texts, to be numbered."""
-
-    def spelling_ids(table: DataFrame, col: str, id_col: str) -> DataFrame:
-        spellings = typed.select(col).distinct().withColumn("_k", fold_key(col))
-        return spellings.join(table.select(fold_key(col).alias("_k"), id_col), "_k").select(col, id_col)
-
-    titles = (typed.select("name", "genre").distinct().join(spelling_ids(genres, "genre", "genre_id"), "genre")
-              .withColumn("_kn", fold_key("name"))
-              .join(games.select(fold_key("name").alias("_kn"), "genre_id", "game_id"), ["_kn", "genre_id"])
-              .select("name", "genre", "genre_id", "game_id"))
-    joined = (typed.join(written(titles, "spellings"), ["name", "genre"])
-              .join(written(spelling_ids(platforms, "platform", "platform_id"), "spellings"), "platform")
-              .join(written(spelling_ids(publishers, "publisher", "publisher_id"), "spellings"), "publisher")
+    small these tables are and joins the small ones without moving the releases; games, of which there may be
+    many, come last.  Releases are written without their texts before they are numbered, which reads them twice."""
+
+    def spelling_ids(rows: DataFrame, table: DataFrame, col: str, id_col: str) -> DataFrame:
+        spellings = rows.select(col).distinct().withColumn("_k", fold_key(col))
+        return written(spellings.join(table.select(fold_key(col).alias("_k"), id_col), "_k").select(col, id_col), "spellings")
+
+    titles = title_spellings(typed) if titles is None else titles
+    game_ids = (titles.join(spelling_ids(titles, genres, "genre", "genre_id"), "genre")
+                .join(games.select(F.col("name").alias("title"), "genre_id", "game_id"), ["title", "genre_id"])
+                .select("name", "genre", "genre_id", "game_id"))
+    joined = (typed.join(spelling_ids(typed, platforms, "platform", "platform_id"), "platform")
+              .join(spelling_ids(typed, publishers, "publisher", "publisher_id"), "publisher")
+              .join(written(game_ids, "spellings"), ["name", "genre"])
               .select("ranking", "game_id", "genre_id", "platform_id", "publisher_id", "year", *SALES_COLUMNS))
-    return assign_surrogate_keys(joined, ["ranking"], "release_id", buckets=buckets).select(
+    return assign_surrogate_keys(written(joined, "releases"), ["ranking"], "release_id", buckets=buckets).select(
         "ranking", "release_id", "game_id", "genre_id", "platform_id", "publisher_id", "year", *SALES_COLUMNS)
 
 
@@ -238,14 +247,15 @@ def normalize_sales(staging: DataFrame, root: str) -> Warehouse:
         dims.filter(F.col("dimension") == dim).select(F.col("id").alias(id_col), F.col("value").alias(col)) \
             .write.parquet(f"{root}/{table}")
     genres = spark.read.parquet(f"{root}/genres")
-    build_games(typed, genres).select("game_id", "name", "genre_id") \
+    titles = title_spellings(typed)
+    build_games(typed, genres, titles=titles).select("game_id", "name", "genre_id") \
         .write.parquet(f"{root}/games")
     platforms = spark.read.parquet(f"{root}/platforms")
     publishers = spark.read.parquet(f"{root}/publishers")
     games = spark.read.parquet(f"{root}/games")
     # Enough id buckets that each numbering window holds at most ~2M releases.
     buckets = max(1024, typed.count() // ROWS_PER_ID_BUCKET + 1)
-    build_releases(typed, genres, platforms, publishers, games, buckets=buckets) \
+    build_releases(typed, genres, platforms, publishers, games, buckets=buckets, titles=titles) \
         .write.parquet(f"{root}/releases")
     return Warehouse.load(spark, root)
 
@@ -607,10 +617,12 @@ def grown_release_detail(wh: Warehouse) -> DataFrame:
     ranking, added ones by request_id.  ``game_genre`` is the genre of its game,
     ``genre`` the one that the release itself was given."""
     games = games_with_genre(wh).select("game_id", "name", F.col("genre").alias("game_genre"))
-    return (wh.releases.join(games, "game_id").join(wh.genres, "genre_id").join(wh.platforms, "platform_id")
+    # Summed before the join, so that one amount moves with a release instead of four.
+    releases = wh.releases.select("ranking", "request_id", "game_id", "genre_id", "platform_id", "publisher_id", "year",
+                                  region_measure(WORLD).cast(SALES_DECIMAL).alias("world_sales"))
+    return (releases.join(games, "game_id").join(wh.genres, "genre_id").join(wh.platforms, "platform_id")
             .join(wh.publishers, "publisher_id")
-            .select("ranking", "request_id", "name", "game_genre", "genre", "platform", "publisher", "year",
-                    region_measure(WORLD).cast(SALES_DECIMAL).alias("world_sales")))
+            .select("ranking", "request_id", "name", "game_genre", "genre", "platform", "publisher", "year", "world_sales"))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -55,6 +55,16 @@ def test_releases_move_only_to_be_numbered(spark, data_dir):
     assert moves and all("hashpartitioning(_bucket" in line for line in moves)
 
 
+def test_releases_find_their_games_by_plain_text_and_are_joined_once(spark, data_dir, monkeypatch):
+    wh = wj.warehouse(spark, f"{data_dir}/sf0.001")
+    typed = wp.accepted(spark.read.parquet(f"{wh.root}/_classified"))
+    titles, plans, usual = wp.title_spellings(typed), [], wp.written
+    monkeypatch.setattr(wp, "written", lambda df, *parts: plans.append(plan_of(df)) or usual(df, *parts))
+    releases = wp.build_releases(typed, wh.genres, wh.platforms, wh.publishers, wh.games, titles=titles)
+    assert any("trim(genre" in plan for plan in plans) and not any("trim(name" in plan for plan in plans)
+    assert "_classified" not in plan_of(releases) and releases.count() == typed.count()
+
+
 def test_only_distinct_spellings_are_collated(spark, data_dir):
     wh = wj.warehouse(spark, f"{data_dir}/sf0.001")
     typed = wp.accepted(spark.read.parquet(f"{wh.root}/_classified"))
